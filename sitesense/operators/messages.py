@@ -18,7 +18,13 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message identity (copies are identical, so any one is kept)."""
+    """One row per message identity (copies are identical, so any one is kept).
+
+    Streams are de-duplicated once at their source, within a re-delivery
+    horizon, so no unbounded state is kept here for them.
+    """
+    if df.isStreaming:
+        return df
     return df.dropDuplicates(MESSAGE_KEY)
 
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesense.config import use_utc
+from sitesense.config import ship_package, use_utc
 from sitesense.operators import validate as V
 from sitesense.operators.messages import decode_events, topic_route
 from sitesense.sources.tables import Tables
@@ -21,6 +21,7 @@ from sitesense.sources.tables import Tables
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         use_utc(spark)
+        ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)

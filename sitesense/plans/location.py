@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitesense.config import run_folder
 from sitesense.operators import analytics as A
+from sitesense.operators import sequences as S
 from sitesense.plans.inputs import Inputs
+from sitesense.sources import topics
 
 # Tenant shown by the visit matrix when none is given.
 DEFAULT_MATRIX_TENANT = "alder_house"
@@ -55,9 +61,10 @@ def current_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading that places a person in a watched room."""
+    """Every reading that places a person in a watched room, published to the tenant's results topic."""
     inp = Inputs(spark, data_dir)
-    return A.room_alert(inp.room_readings(), inp.rooms)
+    alerts = A.room_alert(inp.room_readings(), inp.rooms)
+    return _published(spark, alerts, "room-alert", F.concat(F.lit("results-"), F.col("tenant")))
 
 
 def approx_room_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +80,46 @@ def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def likely_room(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's most frequent room per hour of the day."""
     return A.likely_room(Inputs(spark, data_dir).room_readings())
+
+
+def room_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive readings of a person in one room merged into numbered visits."""
+    return S.room_visits(Inputs(spark, data_dir).room_readings())
+
+
+def dwell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds each person spends in each room per day."""
+    return S.dwell_profile(Inputs(spark, data_dir).room_readings())
+
+
+def room_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between rooms per person and day."""
+    return S.room_transitions(Inputs(spark, data_dir).room_readings())
+
+
+def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People in each room at every entry or exit instant."""
+    return S.room_occupancy(Inputs(spark, data_dir).room_readings())
+
+
+def overcrowding_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants when a room holds more people than its capacity, also published to the monitors' topic."""
+    inp = Inputs(spark, data_dir)
+    alerts = S.overcrowding_alert(S.room_occupancy(inp.room_readings()), inp.rooms)
+    return _published(spark, alerts, "overcrowding", F.lit("monitors"))
+
+
+def room_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's daily peak headcount and when it was first reached."""
+    inp = Inputs(spark, data_dir)
+    return S.room_peak_occupancy(S.room_occupancy(inp.room_readings()), inp.rooms)
+
+
+def _published(spark: SparkSession, rows: DataFrame, name: str, topic: F.Column) -> DataFrame:
+    """Write rows as JSON messages to ``topic``, then return the rows parsed back."""
+    root = run_folder(spark, name)
+    path = os.path.join(root, "topics")
+    topics.publish(topics.as_messages(rows, topic, F.to_json(F.struct(*rows.columns))), path)
+    back = topics.read_topic(spark, path)
+    parsed = back.select(F.from_json(back["value"].cast("string"), rows.schema).alias("r"))
+    return parsed.select("r.*")
