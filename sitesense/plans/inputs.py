@@ -76,6 +76,20 @@ class Inputs:
     def room_readings(self) -> DataFrame:
         return V.room_readings(self.validated())
 
+    def room_readings_once(self) -> DataFrame:
+        """Room readings validated once and written to the checkpoint folder.
+
+        For queries that pass over the readings several times (ordered
+        analytics): the payloads are parsed once, and the lineage is cut at a
+        copy that survives the loss of executors.
+        """
+        cols = ["tenant", "part_id", "event_ts", "ingest_ts", "topic", "partition", "offset", "room"]
+        return self.room_readings().select(*cols).checkpoint(eager=True)
+
+    def readings_once(self) -> DataFrame:
+        """All readings validated once and written to the checkpoint folder (see ``room_readings_once``)."""
+        return self.readings().checkpoint(eager=True)
+
     def tenant_rooms(self, tenant: str) -> list[str]:
         """A tenant's room names in table order (a fixed, small list used as column names)."""
         rows = self.rooms.filter(F.col("tenant") == tenant).select("room").collect()

@@ -84,35 +84,35 @@ def likely_room(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive readings of a person in one room merged into numbered visits."""
-    return S.room_visits(Inputs(spark, data_dir).room_readings())
+    return S.room_visits(Inputs(spark, data_dir).room_readings_once())
 
 
 def dwell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds each person spends in each room per day."""
-    return S.dwell_profile(Inputs(spark, data_dir).room_readings())
+    return S.dwell_profile(Inputs(spark, data_dir).room_readings_once())
 
 
 def room_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between rooms per person and day."""
-    return S.room_transitions(Inputs(spark, data_dir).room_readings())
+    return S.room_transitions(Inputs(spark, data_dir).room_readings_once())
 
 
 def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """People in each room at every entry or exit instant."""
-    return S.room_occupancy(Inputs(spark, data_dir).room_readings())
+    return S.room_occupancy(Inputs(spark, data_dir).room_readings_once())
 
 
 def overcrowding_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instants when a room holds more people than its capacity, also published to the monitors' topic."""
     inp = Inputs(spark, data_dir)
-    alerts = S.overcrowding_alert(S.room_occupancy(inp.room_readings()), inp.rooms)
+    alerts = S.overcrowding_alert(S.room_occupancy(inp.room_readings_once()), inp.rooms)
     return _published(spark, alerts, "overcrowding", F.lit("monitors"))
 
 
 def room_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's daily peak headcount and when it was first reached."""
     inp = Inputs(spark, data_dir)
-    return S.room_peak_occupancy(S.room_occupancy(inp.room_readings()), inp.rooms)
+    return S.room_peak_occupancy(S.room_occupancy(inp.room_readings_once()), inp.rooms)
 
 
 def _published(spark: SparkSession, rows: DataFrame, name: str, topic: F.Column) -> DataFrame:

@@ -14,19 +14,19 @@ WHEREABOUTS_SPLIT_DAY = "2026-02-23"
 
 def room_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant, the probability of moving from each room to each other room."""
-    return Md.room_transition_matrix(S.room_transitions(Inputs(spark, data_dir).room_readings()))
+    return Md.room_transition_matrix(S.room_transitions(Inputs(spark, data_dir).room_readings_once()))
 
 
 def stationary_room_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's long-run share of presence from the movement probabilities, with damping."""
     inp = Inputs(spark, data_dir)
-    matrix = Md.room_transition_matrix(S.room_transitions(inp.room_readings()))
+    matrix = Md.room_transition_matrix(S.room_transitions(inp.room_readings_once()))
     return Md.stationary_room_share(matrix, inp.rooms)
 
 
 def whereabouts_model(spark: SparkSession, data_dir: str, split_day: str = WHEREABOUTS_SPLIT_DAY) -> DataFrame:
     """Where a person is likely to be at a given time, scored on later days against a baseline."""
-    return Md.whereabouts_scores(Inputs(spark, data_dir).room_readings(), split_day)
+    return Md.whereabouts_scores(Inputs(spark, data_dir).room_readings_once(), split_day)
 
 
 def room_usage_model(spark: SparkSession, data_dir: str) -> DataFrame:

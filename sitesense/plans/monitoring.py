@@ -85,7 +85,7 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_silence(
     spark: SparkSession, data_dir: str, gap_seconds: int = SILENCE_GAP_SECONDS, as_of: str = SILENCE_AS_OF
 ) -> DataFrame:
-    return S.sensor_silence(Inputs(spark, data_dir).readings(), gap_seconds, as_of)
+    return S.sensor_silence(Inputs(spark, data_dir).readings_once(), gap_seconds, as_of)
 
 
 def tenant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,8 @@ def touched_values(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
-def append_new(
-    batch: DataFrame, path: str, key: list[str], partition_by: list[str]
-) -> int:
-    """Append rows whose key is not stored yet; returns the number of rows appended.
+def append_new(batch: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
+    """Append rows whose key is not stored yet.
 
     Only the store partitions whose values occur in the batch are read. The
     batch itself is de-duplicated on the key.
@@ -52,12 +50,7 @@ def append_new(
             values = touched_values(batch, col)
             stored = stored.filter(F.col(col).isin(values))
         fresh = batch.join(stored.select(*key, *partition_by), key + partition_by, "left_anti")
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
-    fresh.unpersist()
-    return n
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

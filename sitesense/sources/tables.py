@@ -32,6 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the default parallelism when it has fewer partitions."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 class Tables:
     """The platform's inputs under one folder, read lazily and column-pruned."""
 
@@ -43,7 +51,12 @@ class Tables:
         return read_table(self.spark, self.data_dir, name, *columns)
 
     def messages(self, *columns: str) -> DataFrame:
-        return self.read("messages", *(columns or MESSAGE_SCHEMA.fieldNames()))
+        """The broker log, spread over at least the cluster's default parallelism.
+
+        A large log is read in many splits already; a log held in a few big
+        row groups would otherwise validate in a few tasks only.
+        """
+        return spread(self.read("messages", *(columns or MESSAGE_SCHEMA.fieldNames())))
 
     def sensors(self) -> DataFrame:
         return self.read("sensors", "topic", "tenant", "part_id", "kind", "registered_at")

@@ -20,6 +20,7 @@ from sitesense.config import STREAM_STORE_PREFIX
 from sitesense.operators.messages import MESSAGE_KEY, decode_events, topic_route
 from sitesense.operators.validate import require_fields
 from sitesense.sources.stores import append_new
+from sitesense.sources.tables import spread
 
 STORE_COLUMNS = [
     "store", "tenant", "event_date", "topic", "partition", "offset", "ingest_ts",
@@ -59,7 +60,7 @@ class IngestPaths:
 
 def ingest_batch(batch: DataFrame, sensors: DataFrame, lookup: DataFrame, paths: IngestPaths) -> None:
     """Validate one micro-batch and write the store, the quarantine and the report ledger."""
-    v = require_fields(batch, sensors, lookup, keep_value=True, extra=("n_bytes", "n_fields")).persist()
+    v = require_fields(spread(batch), sensors, lookup, keep_value=True, extra=("n_bytes", "n_fields")).persist()
     try:
         good = v.filter(F.col("reason").isNull()).select(
             F.concat(F.lit(STREAM_STORE_PREFIX), F.col("tenant")).alias("store"),
@@ -101,7 +102,7 @@ def start_stream_ingest(
 
 def raw_batch(batch: DataFrame, sensors: DataFrame, path: str) -> None:
     """Decode one micro-batch of messages into the raw (unvalidated) store."""
-    routed = topic_route(batch, sensors)
+    routed = topic_route(spread(batch), sensors)
     decoded = decode_events(routed.select("topic", "partition", "offset", "ingest_ts", "value", "tenant"))
     ingest = routed.select(*MESSAGE_KEY, "ingest_ts").dropDuplicates(MESSAGE_KEY)
     rows = decoded.join(ingest, MESSAGE_KEY).withColumn("ingest_date", F.to_date("ingest_ts"))
