@@ -105,3 +105,12 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "store", "topic", "partition", "offset", "copies", "first_stored_at", "last_stored_at", "first_consumer"
     )
+
+
+def arrival_closed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest reports closed by arrivals: a period ends when a message comes a full period after its start."""
+    from sitesense.operators.arrival_reports import arrival_closed_reports
+
+    inp = Inputs(spark, data_dir)
+    msgs = inp.validated(extra=("n_fields",)).select("tenant", "topic", "partition", "offset", "ingest_ts", "n_fields")
+    return arrival_closed_reports(msgs, inp.tenants)
