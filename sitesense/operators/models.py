@@ -85,35 +85,77 @@ def conditional_mode(room_readings: DataFrame, keys: list[str], name: str) -> Da
     return best.select(*keys, F.col("m.room").alias(name))
 
 
-def whereabouts_scores(room_readings: DataFrame, split_day: str) -> DataFrame:
-    """Train on readings before ``split_day``, score on later ones; per tenant accuracy.
+def smoothed_mode(train: DataFrame, name: str, neighbour: float = 0.5, overall: float = 0.05) -> DataFrame:
+    """Per person and hour, the room with the best smoothed score (ties to the smallest name).
 
-    The model predicts the person's most frequent training room for the hour
-    of the day and the kind of day (weekday or weekend), backing off to the
-    hour alone and then to the person's most frequent room. The baseline uses
-    the hour and the person's overall room only.
+    score = count in the hour + ``neighbour`` x counts in the two adjacent hours
+    + ``overall`` x the person's count in that room over the whole day.
     """
-    r = room_readings.withColumn("hour", F.hour("event_ts")).withColumn(
-        "weekend", F.dayofweek("event_ts").isin(1, 7)
-    )
-    split = F.to_date(F.lit(split_day))
-    train = r.filter(F.to_date("event_ts") < split)
-    people = train.select("tenant", "part_id").distinct()
-    test = r.filter(F.to_date("event_ts") >= split).join(people, ["tenant", "part_id"], "left_semi")
-    by_kind = conditional_mode(train, ["tenant", "part_id", "hour", "weekend"], "by_kind")
+    c = train.groupBy("tenant", "part_id", "hour", "room").agg(F.count("*").cast("double").alias("c"))
+    spread = c.select(
+        "tenant", "part_id", "room", "c",
+        F.explode(F.array(
+            F.struct(F.col("hour").alias("h"), F.lit(1.0).alias("w")),
+            F.struct(F.pmod(F.col("hour") + 1, F.lit(24)).alias("h"), F.lit(neighbour).alias("w")),
+            F.struct(F.pmod(F.col("hour") - 1, F.lit(24)).alias("h"), F.lit(neighbour).alias("w")),
+        )).alias("e"),
+    ).select("tenant", "part_id", "room", F.col("e.h").alias("hour"), (F.col("c") * F.col("e.w")).alias("s"))
+    total = c.groupBy("tenant", "part_id", "room").agg((F.sum("c") * overall).alias("o"))
+    hours = spread.groupBy("tenant", "part_id", "hour", "room").agg(F.sum("s").alias("s"))
+    scored = hours.join(total, ["tenant", "part_id", "room"]).withColumn("score", F.col("s") + F.col("o"))
+    best = scored.groupBy("tenant", "part_id", "hour").agg(F.min(F.struct((-F.col("score")).alias("neg"), "room")).alias("m"))
+    return best.select("tenant", "part_id", "hour", F.col("m.room").alias(name))
+
+
+def _accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per tenant accuracy of the hourly mode (baseline) and of the smoothed mode, trained on ``train``."""
     by_hour = conditional_mode(train, ["tenant", "part_id", "hour"], "by_hour")
+    smooth = smoothed_mode(train, "smooth")
     overall = conditional_mode(train, ["tenant", "part_id"], "overall")
     scored = (
-        test.join(by_kind, ["tenant", "part_id", "hour", "weekend"], "left")
-        .join(by_hour, ["tenant", "part_id", "hour"], "left")
+        test.join(by_hour, ["tenant", "part_id", "hour"], "left")
+        .join(smooth, ["tenant", "part_id", "hour"], "left")
         .join(overall, ["tenant", "part_id"], "left")
     )
     base = F.coalesce("by_hour", "overall")
-    model = F.coalesce("by_kind", "by_hour", "overall")
+    model = F.coalesce("smooth", "overall")
     return scored.groupBy("tenant").agg(
         F.count("*").alias("test_readings"),
         F.avg((base == F.col("room")).cast("double")).alias("baseline_accuracy"),
-        F.avg((model == F.col("room")).cast("double")).alias("accuracy"),
+        F.avg((model == F.col("room")).cast("double")).alias("smoothed_accuracy"),
+    )
+
+
+def whereabouts_scores(room_readings: DataFrame, split_day: str, validation_days: int = 7) -> DataFrame:
+    """Train on readings before ``split_day``, score on later ones; per tenant accuracy.
+
+    Two candidate models predict a person's room from the hour of the day: the
+    hourly mode, and a smoothed mode that also weighs adjacent hours and the
+    person's overall habits. Per tenant, the candidate that does better on the
+    last ``validation_days`` of the training period is refitted on all
+    training data and scored on the test days. The baseline is the hourly mode
+    with the person's most frequent room when the hour is empty.
+    """
+    r = room_readings.withColumn("hour", F.hour("event_ts")).withColumn("day", F.to_date("event_ts"))
+    split = F.to_date(F.lit(split_day))
+    train = r.filter(F.col("day") < split)
+    people = train.select("tenant", "part_id").distinct()
+    test = r.filter(F.col("day") >= split).join(people, ["tenant", "part_id"], "left_semi")
+    fit = train.filter(F.col("day") < F.date_sub(split, validation_days))
+    val = train.filter(F.col("day") >= F.date_sub(split, validation_days)).join(
+        fit.select("tenant", "part_id").distinct(), ["tenant", "part_id"], "left_semi"
+    )
+    choice = _accuracy(fit, val).select(
+        "tenant", (F.col("smoothed_accuracy") > F.col("baseline_accuracy")).alias("use_smoothed")
+    )
+    scores = _accuracy(train, test).join(choice, ["tenant"], "left")
+    return scores.select(
+        "tenant",
+        "test_readings",
+        "baseline_accuracy",
+        F.when(F.coalesce("use_smoothed", F.lit(False)), F.col("smoothed_accuracy"))
+        .otherwise(F.col("baseline_accuracy"))
+        .alias("accuracy"),
     )
 
 
