@@ -19,7 +19,9 @@ from sitesense.sources.tables import Tables
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, tenants: list[str] | None = None):
+        """``tenants`` limits the inputs to those tenants' sensors, before any payload is parsed."""
+        self.only = tenants
         use_utc(spark)
         ship_package(spark)
         self.spark = spark
@@ -32,7 +34,8 @@ class Inputs:
 
     @property
     def sensors(self) -> DataFrame:
-        return self.tables.sensors()
+        s = self.tables.sensors()
+        return s if self.only is None else s.filter(F.col("tenant").isin(self.only))
 
     @property
     def tenants(self) -> DataFrame:

@@ -22,7 +22,7 @@ TREND_LAST_DAY = "2026-03-01"
 
 def daily_room_matrix(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_MATRIX_TENANT) -> DataFrame:
     """How many times each person visited each room of ``tenant`` per day; one column per room."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, tenants=[tenant])
     return A.daily_room_matrix(inp.room_readings(), tenant, inp.tenant_rooms(tenant))
 
 

@@ -111,17 +111,23 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading sent to its person's own topic, keyed by the person id."""
+    """Each reading published to its person's own topic, keyed by the person id; read back."""
     r = Inputs(spark, data_dir).readings()
-    out = r.select(
+    out_topic = F.concat(F.col("tenant"), F.lit("."), F.col("part_id").cast("string"))
+    msgs = r.select(
+        out_topic.alias("topic"),
         F.col("topic").alias("src_topic"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
-        F.concat(F.col("tenant"), F.lit("."), F.col("part_id").cast("string")).alias("out_topic"),
-        F.col("part_id").cast("string").alias("key"),
-        _encoded(r).alias("value"),
+        F.col("part_id").cast("string").cast("binary").alias("key"),
+        _encoded(r).cast("binary").alias("value"),
+    )
+    path = os.path.join(run_folder(spark, "keyed-split"), "topics")
+    msgs.write.mode("append").partitionBy("topic").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(
+        "src_topic", "src_partition", "src_offset", F.col("topic").alias("out_topic"), F.col("key").cast("string").alias("key")
     )
-    return out.select("src_topic", "src_partition", "src_offset", "out_topic", "key")
 
 
 def unknown_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
