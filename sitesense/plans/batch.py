@@ -158,7 +158,48 @@ def split_oversize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate file's data lines as JSON messages on the tenant's backfill topic."""
+    """Every candidate file's data lines published as JSON messages on the tenant's backfill topic.
+
+    The files bypass the quota. They are laid out one per folder and read as a
+    file stream with ``maxFilesPerTrigger=1``, so no micro-batch holds more
+    than one file; each micro-batch publishes its lines, keyed by
+    ``<source path>#<line number>``, and the topic is read back.
+    """
+    inp = Inputs(spark, data_dir)
+    files = Fi.with_content(_candidates(inp).select("path", "tenant"), _landing(inp))
+    root = run_folder(spark, "csv-backfill")
+    landing_dir = os.path.join(root, "landing")
+    topic_dir = os.path.join(root, "topics")
+    file_id = F.xxhash64("path")
+    files.withColumn("file_id", file_id).repartition("file_id").write.partitionBy("file_id").parquet(landing_dir)
+
+    def publish(batch: DataFrame, _id: int) -> None:
+        msgs = Fi.backfill_messages(Fi.split_lines(batch.withColumnRenamed("path", "source_path")))
+        key = F.concat(F.col("source_path"), F.lit("#"), F.col("line_no").cast("string"))
+        topics.publish(topics.as_messages(msgs, F.col("topic"), F.col("value"), key), topic_dir)
+
+    q = (
+        spark.readStream.schema("path string, tenant string, content binary, file_id long")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(landing_dir)
+        .writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    back = topics.read_topic(spark, topic_dir)
+    key = back["key"].cast("string")
+    return back.select(
+        "topic",
+        F.regexp_extract(key, r"^(.*)#[0-9]+$", 1).alias("source_path"),
+        F.regexp_extract(key, r"#([0-9]+)$", 1).cast("long").alias("line_no"),
+        back["value"].cast("string").alias("value"),
+    )
+
+
+def backfill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill messages computed in one batch pass (no publishing)."""
     inp = Inputs(spark, data_dir)
     files = Fi.with_content(_candidates(inp).select("path", "tenant"), _landing(inp)).withColumnRenamed("path", "source_path")
     return Fi.backfill_messages(Fi.split_lines(files))
@@ -193,7 +234,3 @@ def read_batch_store(spark: SparkSession, root: str) -> DataFrame:
     return stores.read_store(spark, store_path(root))
 
 
-def publish_backfill(spark: SparkSession, data_dir: str, topic_dir: str) -> None:
-    """Publish backfill messages to their topics."""
-    msgs = csv_backfill(spark, data_dir)
-    topics.publish(topics.as_messages(msgs, F.col("topic"), F.col("value")), topic_dir)

@@ -54,7 +54,14 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_ingest(spark: SparkSession, data_dir: str, paths: SI.IngestPaths, source: DataFrame | None = None) -> None:
     inp = Inputs(spark, data_dir)
     src = source if source is not None else topics.subscribe(spark, data_dir, file_name="messages.parquet")
-    _await(SI.start_stream_ingest(src, inp.sensors, inp.lookup, paths))
+    _await(SI.start_stream_ingest(src, inp.sensors, inp.lookup, paths, tenants=inp.tenants))
+
+
+def stream_ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-period reports the stream ingest job keeps (with advice), read back from its report table."""
+    paths = SI.IngestPaths(run_folder(spark, "stream-ingest-reports"))
+    run_stream_ingest(spark, data_dir, paths)
+    return SI.read_reports(spark, paths)
 
 
 def read_stream_store(spark: SparkSession, paths: SI.IngestPaths) -> DataFrame:

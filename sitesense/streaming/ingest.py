@@ -54,11 +54,75 @@ class IngestPaths:
     def raw(self) -> str:
         return os.path.join(self.root, "raw")
 
+    @property
+    def reports(self) -> str:
+        return os.path.join(self.root, "reports")
+
+    @property
+    def advice(self) -> str:
+        return os.path.join(self.root, "advice")
+
+    @property
+    def topics(self) -> str:
+        return os.path.join(self.root, "topics")
+
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "checkpoints", name)
 
 
-def ingest_batch(batch: DataFrame, sensors: DataFrame, lookup: DataFrame, paths: IngestPaths) -> None:
+def update_reports(batch_ledger: DataFrame, tenants: DataFrame, paths: IngestPaths, batch_id: int) -> None:
+    """Recount the report periods a micro-batch touched and publish them with their advice.
+
+    Only ledger partitions of the touched ingestion days are read; each touched
+    period is recounted from the ledger (so a replayed batch gives the same
+    rows) and replaces its previous version. Reports go to the report table,
+    to the REPORT topic and, as advice rows, to the advice table.
+    """
+    from sitesense.operators.monitoring import advice, ingest_periods, period_start
+    from sitesense.sources import topics
+    from sitesense.streaming.analytics import merge_keyed
+
+    spark = batch_ledger.sparkSession
+    keyed = batch_ledger.join(F.broadcast(tenants.select("tenant", "report_period_s")), ["tenant"])
+    touched = keyed.select("tenant", period_start(F.col("ingest_ts"), F.col("report_period_s")).alias("period_start")).distinct()
+    days = [r[0] for r in batch_ledger.select("ingest_date").distinct().collect()]
+    ledger = spark.read.parquet(paths.ledger).filter(F.col("ingest_date").isin(days))
+    periods = ingest_periods(ledger, tenants).join(touched, ["tenant", "period_start"], "left_semi")
+    periods = periods.withColumn("advice", advice(F.col("messages"), F.col("scale_out_below"), F.col("scale_in_at")))
+    periods = periods.withColumn("average_ingestion_time", F.col("report_period_s") / F.col("messages"))
+    periods = periods.checkpoint(eager=True)
+    merge_keyed(spark, periods, paths.reports, ["tenant", "period_start"], ["tenant"])
+    merge_keyed(spark, periods.select("tenant", "period_start", "messages", "advice"), paths.advice, ["tenant", "period_start"], ["tenant"])
+    value = F.to_json(F.struct(
+        F.col("tenant"),
+        F.date_format("period_start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("period_start"),
+        F.col("messages").cast("string").alias("messages"),
+        F.col("period_fields").cast("string").alias("period_fields"),
+        F.col("average_ingestion_time").cast("string").alias("average_ingestion_time"),
+    ))
+    msgs = periods.select(
+        F.lit("REPORT").alias("topic"), F.lit(0).alias("partition"), F.lit(batch_id).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"),
+    )
+    topics.publish(msgs, paths.topics)
+
+
+def read_reports(spark, paths: IngestPaths) -> DataFrame:
+    """The report table with the running total_size of each tenant (computed on read)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("tenant").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    df = spark.read.parquet(paths.reports)
+    return df.select(
+        "tenant", "period_start", "messages", F.sum("period_fields").over(w).cast("long").alias("total_size"),
+        "period_bytes", "average_ingestion_time", (F.col("messages") / F.col("report_period_s")).alias("rate"), "advice",
+    )
+
+
+def ingest_batch(
+    batch: DataFrame, sensors: DataFrame, lookup: DataFrame, paths: IngestPaths,
+    tenants: DataFrame | None = None, batch_id: int = 0,
+) -> None:
     """Validate one micro-batch and write the store, the quarantine and the report ledger."""
     v = require_fields(spread(batch), sensors, lookup, keep_value=True, extra=("n_bytes", "n_fields")).persist()
     try:
@@ -78,6 +142,8 @@ def ingest_batch(batch: DataFrame, sensors: DataFrame, lookup: DataFrame, paths:
             F.to_date("ingest_ts").alias("ingest_date"),
         )
         append_new(ledger, paths.ledger, MESSAGE_KEY, ["ingest_date"])
+        if tenants is not None:
+            update_reports(ledger, tenants, paths, batch_id)
     finally:
         v.unpersist()
 
@@ -88,13 +154,14 @@ def start_stream_ingest(
     lookup: DataFrame,
     paths: IngestPaths,
     *,
+    tenants: DataFrame | None = None,
     available_now: bool = True,
     processing_time: str = "6 seconds",
 ) -> StreamingQuery:
     """Start the checkpointed ingest query over a stream of messages."""
     writer = (
         messages.writeStream.option("checkpointLocation", paths.checkpoint("ingest"))
-        .foreachBatch(lambda df, _id: ingest_batch(df, sensors, lookup, paths))
+        .foreachBatch(lambda df, bid: ingest_batch(df, sensors, lookup, paths, tenants, bid))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
