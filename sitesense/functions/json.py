@@ -21,6 +21,8 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NOT_BRACKET = r"[^\[\]{}]"
 _STARTS_WITH_BRACE = r"^[ \t\n\r]*\{"
 _ENDS_WITH_BRACE = r"\}[ \t\n\r]*\z"
+# One brace pair and no other bracket anywhere: the root object is the whole text.
+_FLAT_OBJECT = r"^[ \t\n\r]*\{[^\[\]{}]*\}[ \t\n\r]*\z"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -36,7 +38,16 @@ def parse(value_text: Column) -> Column:
 
 
 def single_root_object(value_text: Column) -> Column:
-    """True when the text is one JSON object and nothing else but white space."""
+    """True when the text is one JSON object and nothing else but white space.
+
+    Must be combined with a successful parse of the text as an object. Texts
+    with a single brace pair (most payloads) are decided by one regex; only
+    nested ones walk their brackets.
+    """
+    return F.when(value_text.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(_bracket_walk(value_text))
+
+
+def _bracket_walk(value_text: Column) -> Column:
     brackets = F.regexp_replace(F.regexp_replace(value_text, _STRING_LITERAL, '""'), _NOT_BRACKET, "")
     # Walk the brackets keeping depth d and the number z of returns to depth 0.
     walk = F.aggregate(
