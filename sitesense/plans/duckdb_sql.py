@@ -433,3 +433,218 @@ mv AS (SELECT tenant, prev_room AS from_room, room AS to_room, count(*) AS moves
        FROM d WHERE prev_room IS NOT NULL AND prev_room <> room GROUP BY ALL)
 SELECT tenant, from_room, to_room, moves, moves / sum(moves) OVER (PARTITION BY tenant, from_room) AS probability FROM mv"""
 )
+
+MESSAGE_QUARANTINE_SQL = (
+    VALIDATED_CTE
+    + """SELECT topic, "partition", "offset", tenant, ingest_ts, reason, value FROM validated WHERE reason IS NOT NULL"""
+)
+
+PROJECT_SENSOR_SQL = (
+    VALIDATED_CTE
+    + """SELECT topic, "partition", "offset", part_id, ts_time, ts_date, room FROM routed WHERE well_formed"""
+)
+
+PARSE_EVENT_TIME_SQL = (
+    VALIDATED_CTE
+    + """SELECT topic, "partition", "offset",
+  CASE WHEN regexp_full_match(ts_date, '[0-9]{8}') AND try_strptime(ts_date, '%Y%m%d') IS NOT NULL
+        AND regexp_full_match(ts_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+       THEN strptime(ts_date || ts_time, '%Y%m%d%H:%M:%S') END AS event_ts
+FROM routed WHERE well_formed"""
+)
+
+FORMAT_EVENT_TIME_SQL = (
+    VALIDATED_CTE
+    + """SELECT topic, "partition", "offset", strftime(event_ts, '%Y%m%d') AS ts_date, strftime(event_ts, '%H:%M:%S') AS ts_time
+FROM readings"""
+)
+
+TENANT_TRANSFORM_SQL = (
+    VALIDATED_CTE
+    + f"""SELECT DISTINCT r.tenant, r.room AS raw_room, l.canonical AS room
+FROM routed r LEFT JOIN lookup l ON l.tenant = r.tenant AND l.name_key = {_norm('r.room')}
+WHERE r.well_formed AND r.room IS NOT NULL"""
+)
+
+_STREAM_ROWS = """SELECT tenant, topic, "partition", "offset", ingest_ts, part_id, event_ts, room, x, y, z FROM readings"""
+STREAM_INGEST_SQL = VALIDATED_CTE + _STREAM_ROWS
+EXACTLY_ONCE_INGEST_SQL = VALIDATED_CTE + _STREAM_ROWS
+
+STREAM_APPEND_SQL = (
+    VALIDATED_CTE
+    + """SELECT tenant, topic, "partition", "offset", ingest_ts, CAST(ingest_ts AS DATE) AS ingest_date,
+  part_id, ts_date, ts_time, room, x, y, z FROM routed WHERE well_formed"""
+)
+
+STORE_DAY_REWRITE_SQL = (
+    VALIDATED_CTE
+    + """SELECT tenant, CAST(event_ts AS DATE) AS event_date, topic, "partition", "offset", ingest_ts, part_id, event_ts, room, x, y, z
+FROM readings WHERE CAST(event_ts AS DATE) = DATE '2026-02-10'"""
+)
+
+MULTI_TOPIC_STREAM_SQL = """SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+  timezone('UTC', "timestamp") AS "timestamp", key, value
+FROM messages WHERE topic IN (SELECT topic FROM sensors)"""
+
+TOPIC_SUBSCRIBE_SQL = """WITH busiest AS (
+  SELECT topic FROM messages GROUP BY topic ORDER BY count(*) DESC, topic LIMIT 1
+)
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+  timezone('UTC', "timestamp") AS "timestamp", key, value
+FROM messages WHERE topic = (SELECT topic FROM busiest)"""
+
+LOCATION_STATE_UPSERT_SQL = CURRENT_LOCATION_SQL
+
+LIVE_ROOM_HEADCOUNT_SQL = (
+    VALIDATED_CTE
+    + f""", cur AS (SELECT tenant, part_id, arg_max(room, ({_ORDER})) AS room FROM room_readings GROUP BY ALL)
+SELECT r.tenant, r.room, count(c.part_id) AS people
+FROM (SELECT DISTINCT tenant, room FROM rooms) r LEFT JOIN cur c USING (tenant, room) GROUP BY ALL"""
+)
+
+RESULTS_STORE_SQL = (
+    VALIDATED_CTE
+    + """SELECT tenant, CAST(event_ts AS DATE) AS event_date, part_id, room, count(*) AS visits FROM room_readings GROUP BY ALL"""
+)
+
+RESULTS_FEED_SQL = (
+    VALIDATED_CTE
+    + """, w AS (SELECT r.tenant, to_timestamp(floor(epoch(r.event_ts) / (t.window_hours * 3600)) * t.window_hours * 3600) AT TIME ZONE 'UTC' AS window_start,
+              t.window_hours FROM readings r JOIN tenants t USING (tenant))
+SELECT 'results-' || tenant AS topic, tenant, window_start, window_start + window_hours * INTERVAL 1 HOUR AS window_end, count(*) AS events
+FROM w GROUP BY ALL"""
+)
+
+INGEST_TOTAL_SIZE_SQL = (
+    VALIDATED_CTE
+    + _PERIODS
+    + """SELECT tenant, period_start, CAST(period_fields AS BIGINT) AS period_fields,
+  CAST(sum(period_fields) OVER (PARTITION BY tenant ORDER BY period_start ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_size,
+  CAST(period_bytes AS BIGINT) AS period_bytes
+FROM periods"""
+)
+
+INGEST_AVG_TIME_SQL = (
+    VALIDATED_CTE
+    + _PERIODS
+    + "SELECT tenant, period_start, report_period_s / messages AS average_ingestion_time, messages / report_period_s AS rate FROM periods"
+)
+
+KEYED_SPLIT_SQL = (
+    VALIDATED_CTE
+    + """SELECT topic AS src_topic, "partition" AS src_partition, "offset" AS src_offset,
+  tenant || '.' || CAST(part_id AS VARCHAR) AS out_topic, CAST(part_id AS VARCHAR) AS "key"
+FROM readings"""
+)
+
+COUNT_MALFORMED_PER_TOPIC_SQL = (
+    "WITH "
+    + DECODED_ALL_CTE
+    + """
+SELECT topic, count(*) FILTER (WHERE NOT well_formed) AS dropped, count(*) AS messages FROM wf GROUP BY topic"""
+)
+
+SENSOR_LINES_CTE = (
+    _ADMISSION
+    + r""", files AS (
+  SELECT a.path, a.tenant, a.status, l.content FROM a JOIN landing_files l USING (path)
+),
+txt AS (
+  SELECT path, tenant, status,
+    list_filter(string_split_regex(regexp_replace(decode(content), '^\x{FEFF}', ''), '\r?\n'), lambda x: x <> '') AS lines
+  FROM files
+),
+parsed AS (
+  SELECT path AS source_path, tenant, status,
+    list_transform(regexp_extract_all(lines[1], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND suffix(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS header,
+    unnest(range(2, len(lines) + 1)) AS pos, lines
+  FROM txt WHERE len(lines) >= 2
+),
+fields AS (
+  SELECT source_path, tenant, status, header, CAST(pos - 1 AS BIGINT) AS line_no,
+    list_transform(regexp_extract_all(lines[pos], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND suffix(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS flds
+  FROM parsed
+),
+scanned AS (
+  SELECT source_path, tenant, status, line_no,
+    CASE WHEN list_position(header, 'part_id') > 0 THEN flds[list_position(header, 'part_id')] END AS part_id,
+    CASE WHEN list_position(header, 'ts_date') > 0 THEN flds[list_position(header, 'ts_date')] END AS ts_date,
+    CASE WHEN list_position(header, 'ts_time') > 0 THEN flds[list_position(header, 'ts_time')] END AS ts_time,
+    CASE WHEN list_position(header, 'room') > 0 THEN flds[list_position(header, 'room')] END AS room,
+    CASE WHEN list_position(header, 'X') > 0 THEN flds[list_position(header, 'X')] END AS "X",
+    CASE WHEN list_position(header, 'Y') > 0 THEN flds[list_position(header, 'Y')] END AS "Y",
+    CASE WHEN list_position(header, 'Z') > 0 THEN flds[list_position(header, 'Z')] END AS "Z",
+    CASE WHEN list_position(header, 'battery') > 0 THEN flds[list_position(header, 'battery')] END AS battery
+  FROM fields
+)
+"""
+)
+
+CSV_SCAN_SQL = (
+    SENSOR_LINES_CTE
+    + """SELECT source_path, line_no, part_id, ts_date, ts_time, room, "X", "Y", "Z" FROM scanned WHERE status = 'SUCCESS'"""
+)
+
+UNION_BY_NAME_SQL = (
+    SENSOR_LINES_CTE
+    + """SELECT source_path, line_no, part_id, ts_date, ts_time, room, "X", "Y", "Z", battery FROM scanned"""
+)
+
+TENANT_ROUTE_SQL = (
+    SENSOR_LINES_CTE
+    + """SELECT source_path, line_no, tenant, 'batch_' || tenant AS store FROM scanned WHERE status = 'SUCCESS'"""
+)
+
+_CSV_CHECKED = (
+    SENSOR_LINES_CTE.replace("WITH m AS (", "WITH m AS (", 1)
+    + rf""", lookup AS (
+  SELECT tenant, name_key, arg_min(room, rnk || room) AS canonical FROM (
+    SELECT tenant, {_norm('room')} AS name_key, room, '0' AS rnk FROM rooms
+    UNION ALL
+    SELECT tenant, {_norm('alias')} AS name_key, room, '1' AS rnk FROM room_aliases
+  ) GROUP BY tenant, name_key
+),
+checked AS (
+  SELECT s.*, l.canonical,
+    coalesce(s.room IS NOT NULL AND s.room <> '', false) AS has_room,
+    CASE WHEN regexp_full_match(s.part_id, '-?[0-9]+') THEN try_cast(s.part_id AS BIGINT) END AS pid,
+    CASE
+      WHEN (CASE WHEN regexp_full_match(s.part_id, '-?[0-9]+') THEN try_cast(s.part_id AS BIGINT) END) IS NULL THEN 'bad_part_id'
+      WHEN NOT coalesce(regexp_full_match(s.ts_date, '[0-9]{{8}}') AND try_strptime(s.ts_date, '%Y%m%d') IS NOT NULL
+                        AND regexp_full_match(s.ts_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false) THEN 'bad_time'
+      WHEN coalesce(s.room IS NOT NULL AND s.room <> '', false) AND l.canonical IS NULL THEN 'bad_place'
+      WHEN NOT coalesce(s.room IS NOT NULL AND s.room <> '', false)
+           AND NOT coalesce(regexp_full_match(s."X", '[0-9]') AND regexp_full_match(s."Y", '[0-9]') AND regexp_full_match(s."Z", '[0-9]'), false)
+        THEN 'bad_place'
+    END AS reason
+  FROM scanned s LEFT JOIN lookup l ON l.tenant = s.tenant AND l.name_key = {_norm('s.room')}
+  WHERE s.status = 'SUCCESS'
+)
+"""
+)
+
+CSV_REJECT_ROWS_SQL = _CSV_CHECKED + "SELECT source_path, line_no, tenant, reason FROM checked WHERE reason IS NOT NULL"
+
+BATCH_INGEST_SQL = (
+    _CSV_CHECKED
+    + """SELECT tenant, source_path, line_no, pid AS part_id, strptime(ts_date || ts_time, '%Y%m%d%H:%M:%S') AS event_ts,
+  CAST(strptime(ts_date || ts_time, '%Y%m%d%H:%M:%S') AS DATE) AS event_date,
+  CASE WHEN has_room THEN canonical END AS room,
+  CASE WHEN NOT has_room THEN CAST("X" AS INTEGER) END AS x,
+  CASE WHEN NOT has_room THEN CAST("Y" AS INTEGER) END AS y,
+  CASE WHEN NOT has_room THEN CAST("Z" AS INTEGER) END AS z
+FROM checked WHERE reason IS NULL"""
+)
+
+BULK_APPEND_SQL = (
+    _CSV_CHECKED
+    + """SELECT 'batch_' || tenant AS store, tenant, CAST(strptime(ts_date || ts_time, '%Y%m%d%H:%M:%S') AS DATE) AS event_date,
+  source_path, line_no, pid AS part_id, strptime(ts_date || ts_time, '%Y%m%d%H:%M:%S') AS event_ts,
+  CASE WHEN has_room THEN canonical END AS room,
+  CASE WHEN NOT has_room THEN CAST("X" AS INTEGER) END AS x,
+  CASE WHEN NOT has_room THEN CAST("Y" AS INTEGER) END AS y,
+  CASE WHEN NOT has_room THEN CAST("Z" AS INTEGER) END AS z
+FROM checked WHERE reason IS NULL"""
+)

@@ -200,6 +200,5 @@ def _run_copy(spark: SparkSession, src: DataFrame, name: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    return stores.read_store(spark, out, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary").select(
-        *topics.ENVELOPE
-    )
+    # The explicit schema keeps topic names such as "00000042" as text.
+    return topics.read_topic(spark, out)

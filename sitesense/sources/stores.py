@@ -45,7 +45,8 @@ def append_new(batch: DataFrame, path: str, key: list[str], partition_by: list[s
     batch = batch.dropDuplicates(key)
     fresh = batch
     if exists(spark, path):
-        stored = spark.read.parquet(path)
+        # Read with the batch's schema so partition values keep their types (topic "007" stays text).
+        stored = spark.read.schema(batch.schema).parquet(path)
         for col in partition_by:
             values = touched_values(batch, col)
             stored = stored.filter(F.col(col).isin(values))

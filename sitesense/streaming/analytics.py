@@ -52,7 +52,7 @@ def merge_keyed(spark, updates: DataFrame, path: str, key: list[str], partition_
     first so the table is never read and overwritten by the same plan.
     """
     if stores.exists(spark, path):
-        current = spark.read.parquet(path)
+        current = spark.read.schema(updates.schema).parquet(path)
         for col in partition_by:
             current = current.filter(F.col(col).isin(stores.touched_values(updates, col)))
         kept = current.join(updates.select(*key), key, "left_anti")
