@@ -648,3 +648,17 @@ BULK_APPEND_SQL = (
   CASE WHEN NOT has_room THEN CAST("Z" AS INTEGER) END AS z
 FROM checked WHERE reason IS NULL"""
 )
+
+STREAM_ANALYTICS_SQL = (
+    VALIDATED_CTE
+    + """, latest AS (SELECT tenant, max(ingest_ts) AS t FROM validated GROUP BY tenant)
+SELECT r.tenant, r.topic, r."partition", r."offset", r.ingest_ts, r.part_id, r.event_ts, r.room, r.x, r.y, r.z
+FROM readings r JOIN latest l USING (tenant) JOIN tenants c USING (tenant)
+WHERE r.ingest_ts > l.t - c.window_hours * INTERVAL 1 HOUR AND r.ingest_ts <= l.t"""
+)
+
+HISTORY_CSV_EXPORT_SQL = (
+    VALIDATED_CTE
+    + """SELECT tenant, part_id, strftime(event_ts, '%Y%m%d') AS ts_date, strftime(event_ts, '%H:%M:%S') AS ts_time, room
+FROM room_readings"""
+)

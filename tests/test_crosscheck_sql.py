@@ -34,6 +34,18 @@ CASES = {
     "admission_summary": (batch.admission_summary, duckdb_sql.ADMISSION_SUMMARY_SQL),
     "file_count_quota": (batch.file_count_quota, duckdb_sql.FILE_COUNT_QUOTA_SQL),
     "room_transition_matrix": (models.room_transition_matrix, duckdb_sql.ROOM_TRANSITION_MATRIX_SQL),
+    "message_quarantine": (messages.message_quarantine, duckdb_sql.MESSAGE_QUARANTINE_SQL),
+    "project_sensor": (messages.project_sensor, duckdb_sql.PROJECT_SENSOR_SQL),
+    "parse_event_time": (messages.parse_event_time, duckdb_sql.PARSE_EVENT_TIME_SQL),
+    "format_event_time": (messages.format_event_time, duckdb_sql.FORMAT_EVENT_TIME_SQL),
+    "tenant_transform": (messages.tenant_transform, duckdb_sql.TENANT_TRANSFORM_SQL),
+    "keyed_split": (messages.keyed_split, duckdb_sql.KEYED_SPLIT_SQL),
+    "malformed_per_topic": (messages.malformed_per_topic, duckdb_sql.COUNT_MALFORMED_PER_TOPIC_SQL),
+    "ingest_total_size": (monitoring.ingest_total_size, duckdb_sql.INGEST_TOTAL_SIZE_SQL),
+    "csv_scan": (batch.csv_scan, duckdb_sql.CSV_SCAN_SQL),
+    "union_by_name": (batch.union_by_name, duckdb_sql.UNION_BY_NAME_SQL),
+    "csv_reject_rows": (batch.csv_reject_rows, duckdb_sql.CSV_REJECT_ROWS_SQL),
+    "batch_ingest": (batch.batch_ingest, duckdb_sql.BATCH_INGEST_SQL),
 }
 
 
