@@ -24,6 +24,9 @@ JOIN_SALT_BUCKETS = 32
 # computation: one task never sorts more than one bucket of one key.
 ORDER_BUCKET_SECONDS = 3600
 
+# Most rows one key may have in one ordering bucket; busier data gets narrower buckets.
+ORDER_BUCKET_MAX_ROWS = 2_000_000
+
 # Store prefixes.
 BATCH_STORE_PREFIX = "batch_"
 STREAM_STORE_PREFIX = "stream_"

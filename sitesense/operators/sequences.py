@@ -7,7 +7,9 @@ Every ordered computation here is therefore cut into epoch-aligned time buckets
 just across a bucket edge are brought in as sentinel rows taken from per-bucket
 first/last aggregates (one row per key and bucket). Running totals carry the
 sums of earlier buckets the same way. A task then sorts at most one bucket of
-one key, whatever the key's share of the data.
+one key, whatever the key's share of the data. The bucket width starts at one
+hour and narrows (``bucket_width``) when the busiest key-hour holds more than
+``ORDER_BUCKET_MAX_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesense.config import ORDER_BUCKET_SECONDS
+from sitesense.config import ORDER_BUCKET_MAX_ROWS, ORDER_BUCKET_SECONDS
 from sitesense.functions.time import epoch_bucket
 
 ORDER = ["event_ts", "ingest_ts", "topic", "partition", "offset"]
@@ -26,6 +28,26 @@ _B = "_bucket"
 _S = "_sentinel"
 
 
+def bucket_width(
+    df: DataFrame, keys: Sequence[str], ts_col: str = "event_ts", max_rows: int = ORDER_BUCKET_MAX_ROWS
+) -> int:
+    """Bucket width in seconds so that no key has more than ``max_rows`` rows in one bucket.
+
+    Starts from ``ORDER_BUCKET_SECONDS`` and divides it by the busiest
+    key-bucket's excess (one aggregate over the input, returning one number).
+    """
+    busiest = (
+        df.groupBy(*keys, epoch_bucket(F.col(ts_col), ORDER_BUCKET_SECONDS).alias("_b"))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    if not busiest or busiest <= max_rows:
+        return ORDER_BUCKET_SECONDS
+    factor = -(-busiest // max_rows)
+    return max(1, ORDER_BUCKET_SECONDS // factor)
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -33,7 +55,7 @@ def with_neighbours(
     carry: Sequence[str],
     *,
     ts_col: str = "event_ts",
-    bucket_seconds: int = ORDER_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each ``c`` in ``carry``.
 
@@ -42,6 +64,7 @@ def with_neighbours(
     at the ends.
     """
     keys, order, carry = list(keys), list(order), list(carry)
+    bucket_seconds = bucket_seconds or bucket_width(df, keys, ts_col)
     fields = list(dict.fromkeys(order + carry))
     df = df.withColumn(_B, epoch_bucket(F.col(ts_col), bucket_seconds))
     edges = df.groupBy(*keys, _B).agg(
@@ -83,10 +106,11 @@ def running_sum(
     out: str,
     *,
     ts_col: str,
-    bucket_seconds: int = ORDER_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows of the same keys up to and including this one."""
     keys, order = list(keys), list(order)
+    bucket_seconds = bucket_seconds or bucket_width(df, keys, ts_col)
     df = df.withColumn(_B, epoch_bucket(F.col(ts_col), bucket_seconds))
     totals = df.groupBy(*keys, _B).agg(F.sum(value).alias("_t"))
     w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -97,17 +121,18 @@ def running_sum(
     return joined.withColumn(out, (F.col("_carried") + F.col("_local")).cast("long")).drop(_B, "_carried", "_local")
 
 
-def stays(room_readings: DataFrame) -> DataFrame:
+def stays(room_readings: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Room readings with ``left_ts``: the person's next room reading's event time (null for the last)."""
-    df = with_neighbours(room_readings, PERSON, ORDER, ["event_ts", "room"])
+    df = with_neighbours(room_readings, PERSON, ORDER, ["event_ts", "room"], bucket_seconds=bucket_seconds)
     return df.withColumnRenamed("next_event_ts", "left_ts")
 
 
 def room_visits(room_readings: DataFrame) -> DataFrame:
     """Maximal runs of a person's consecutive readings in one room, numbered from 1."""
-    df = stays(room_readings)
+    width = bucket_width(room_readings, PERSON)
+    df = stays(room_readings, width)
     df = df.withColumn("_start", (F.col("prev_room").isNull() | (F.col("prev_room") != F.col("room"))).cast("long"))
-    df = running_sum(df, PERSON, ORDER, "_start", "visit_no", ts_col="event_ts")
+    df = running_sum(df, PERSON, ORDER, "_start", "visit_no", ts_col="event_ts", bucket_seconds=width)
     return df.groupBy(*PERSON, "visit_no").agg(
         F.min(F.struct(*ORDER, "room")).alias("_f"),
         F.max(F.struct(*ORDER, "left_ts")).alias("_l"),
@@ -148,11 +173,12 @@ def room_transitions(room_readings: DataFrame) -> DataFrame:
 
 def room_occupancy(room_readings: DataFrame) -> DataFrame:
     """People in each room at every instant a stay in it opens or exits."""
+    room_width = bucket_width(room_readings, ["tenant", "room"])
     s = stays(room_readings)
     entries = s.select("tenant", "room", F.col("event_ts").alias("ts"), F.lit(1).alias("delta"))
     exits = s.filter(F.col("left_ts").isNotNull()).select("tenant", "room", F.col("left_ts").alias("ts"), F.lit(-1).alias("delta"))
     net = entries.unionByName(exits).groupBy("tenant", "room", "ts").agg(F.sum("delta").cast("long").alias("net"))
-    occ = running_sum(net, ["tenant", "room"], ["ts"], "net", "people", ts_col="ts")
+    occ = running_sum(net, ["tenant", "room"], ["ts"], "net", "people", ts_col="ts", bucket_seconds=room_width)
     return occ.select("tenant", "room", "ts", "people")
 
 

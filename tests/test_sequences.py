@@ -97,3 +97,17 @@ def test_sequences_match_brute_force_across_bucket_edges(spark):
     for _, r in occ.sample(30, random_state=1).iterrows():
         inside = df[(df["room"] == r["room"]) & (df["event_ts"] <= r["ts"]) & (df["next_ts"].isna() | (df["next_ts"] > r["ts"]))]
         assert len(inside) == r["people"]
+
+
+def test_narrow_buckets_give_the_same_answer(spark):
+    rnd = random.Random(3)
+    rows, t = [], dt.datetime(2026, 2, 10, 8, 0)
+    for _ in range(200):
+        t = t + dt.timedelta(seconds=rnd.choice([0, 1, 7, 45]))
+        rows.append(("A", 1, t, rnd.choice(["hall", "kitchen"])))
+    df = readings(spark, rows)
+    assert S.bucket_width(df, ["tenant", "part_id"], max_rows=10) < 3600
+    wide = S.with_neighbours(df, S.PERSON, S.ORDER, ["event_ts"], bucket_seconds=3600)
+    narrow = S.with_neighbours(df, S.PERSON, S.ORDER, ["event_ts"], bucket_seconds=13)
+    cols = ["offset", "prev_event_ts", "next_event_ts"]
+    assert sorted(map(tuple, wide.select(*cols).collect())) == sorted(map(tuple, narrow.select(*cols).collect()))
