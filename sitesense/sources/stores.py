@@ -35,14 +35,17 @@ def touched_values(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
-def append_new(batch: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
+def append_new(
+    batch: DataFrame, path: str, key: list[str], partition_by: list[str], *, distinct: bool = False
+) -> None:
     """Append rows whose key is not stored yet.
 
     Only the store partitions whose values occur in the batch are read. The
-    batch itself is de-duplicated on the key.
+    batch is de-duplicated on the key unless ``distinct`` says it already is.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(key)
+    if not distinct:
+        batch = batch.dropDuplicates(key)
     fresh = batch
     if exists(spark, path):
         # Read with the batch's schema so partition values keep their types (topic "007" stays text).

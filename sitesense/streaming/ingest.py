@@ -58,10 +58,6 @@ class IngestPaths:
     def reports(self) -> str:
         return os.path.join(self.root, "reports")
 
-    @property
-    def advice(self) -> str:
-        return os.path.join(self.root, "advice")
-
     @property
     def topics(self) -> str:
         return os.path.join(self.root, "topics")
@@ -75,8 +71,9 @@ def update_reports(batch_ledger: DataFrame, tenants: DataFrame, paths: IngestPat
 
     Only ledger partitions of the touched ingestion days are read; each touched
     period is recounted from the ledger (so a replayed batch gives the same
-    rows) and replaces its previous version. Reports go to the report table,
-    to the REPORT topic and, as advice rows, to the advice table.
+    rows) and replaces its previous version in the report table, whose rows
+    carry the load advice (``read_advice``). Updated reports are also published
+    on the REPORT topic.
     """
     from sitesense.operators.monitoring import advice, ingest_periods, period_start
     from sitesense.sources import topics
@@ -92,7 +89,6 @@ def update_reports(batch_ledger: DataFrame, tenants: DataFrame, paths: IngestPat
     periods = periods.withColumn("average_ingestion_time", F.col("report_period_s") / F.col("messages"))
     periods = periods.checkpoint(eager=True)
     merge_keyed(spark, periods, paths.reports, ["tenant", "period_start"], ["tenant"])
-    merge_keyed(spark, periods.select("tenant", "period_start", "messages", "advice"), paths.advice, ["tenant", "period_start"], ["tenant"])
     value = F.to_json(F.struct(
         F.col("tenant"),
         F.date_format("period_start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("period_start"),
@@ -119,6 +115,11 @@ def read_reports(spark, paths: IngestPaths) -> DataFrame:
     )
 
 
+def read_advice(spark, paths: IngestPaths) -> DataFrame:
+    """Load advice rows: one per tenant and report period."""
+    return spark.read.parquet(paths.reports).select("tenant", "period_start", "messages", "advice")
+
+
 def ingest_batch(
     batch: DataFrame, sensors: DataFrame, lookup: DataFrame, paths: IngestPaths,
     tenants: DataFrame | None = None, batch_id: int = 0,
@@ -131,17 +132,17 @@ def ingest_batch(
             F.to_date("event_ts").alias("event_date"),
             *[c for c in STORE_COLUMNS if c not in ("store", "event_date")],
         )
-        append_new(good, paths.store, MESSAGE_KEY, ["store", "event_date"])
+        append_new(good, paths.store, MESSAGE_KEY, ["store", "event_date"], distinct=True)
         bad = v.filter(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "tenant", "ingest_ts", "reason", "value",
             F.to_date("ingest_ts").alias("ingest_date"),
         )
-        append_new(bad, paths.quarantine, MESSAGE_KEY, ["ingest_date"])
+        append_new(bad, paths.quarantine, MESSAGE_KEY, ["ingest_date"], distinct=True)
         ledger = v.select(
             "tenant", "topic", "partition", "offset", "ingest_ts", "reason", "n_fields", "n_bytes",
             F.to_date("ingest_ts").alias("ingest_date"),
         )
-        append_new(ledger, paths.ledger, MESSAGE_KEY, ["ingest_date"])
+        append_new(ledger, paths.ledger, MESSAGE_KEY, ["ingest_date"], distinct=True)
         if tenants is not None:
             update_reports(ledger, tenants, paths, batch_id)
     finally:
