@@ -25,9 +25,15 @@ def subscribe(
     *,
     file_name: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Stream the messages stored under ``path``; only ``topics`` when given (exact match)."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
+    """Stream the messages stored under ``path``; only ``topics`` when given (exact match).
+
+    ``fmt`` and ``options`` select another source with the same envelope
+    columns (a broker connector, for instance).
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt).options(**(options or {}))
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
