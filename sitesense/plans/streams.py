@@ -105,11 +105,15 @@ def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int = 4) -> D
     return read_stream_store(spark, paths)
 
 
-def stream_analytics(spark: SparkSession, data_dir: str, tenants: list[str] | None = None) -> DataFrame:
+def stream_analytics(
+    spark: SparkSession, data_dir: str, tenants: list[str] | None = None, trigger: str | None = None
+) -> DataFrame:
     """Each tenant's readings received within its trailing window (by ingestion time) at the end of the stream.
 
     Per micro-batch the readings are stored, the window's first ten readings
     are printed, and window counts are published to ``results-<tenant>``.
+    ``trigger`` (for example ``ANALYTICS_TRIGGER``) runs it live on a
+    processing-time trigger; by default it consumes what is available and stops.
     """
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "stream-analytics")
@@ -136,13 +140,9 @@ def stream_analytics(spark: SparkSession, data_dir: str, tenants: list[str] | No
         finally:
             v.unpersist()
 
-    q = (
-        src.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
+    writer = src.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(batch)
+    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
+    _await(writer.start())
     return _window_rows(spark, store, latest, tenant_cfg).select(*STREAM_COLUMNS)
 
 

@@ -71,17 +71,22 @@ def versioned_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version:012d}")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version under ``root`` (folders ``v=N`` holding ``_SUCCESS``)."""
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions under ``root`` (folders ``v=N`` holding ``_SUCCESS``), ascending."""
     if not exists(spark, root):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     hroot = jvm.org.apache.hadoop.fs.Path(root)
     fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
+    found = []
     for st in fs.listStatus(hroot):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            best = v if best is None or v > best else best
-    return best
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version under ``root``."""
+    found = versions(spark, root)
+    return found[-1] if found else None

@@ -22,19 +22,8 @@ STATE_SCHEMA = (
 
 
 def _version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    if not stores.exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for st in fs.listStatus(hroot):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if v < batch_id and (best is None or v > best):
-                best = v
-    return best
+    earlier = [v for v in stores.versions(spark, root) if v < batch_id]
+    return earlier[-1] if earlier else None
 
 
 def upsert_latest(spark: SparkSession, room_readings: DataFrame, root: str, batch_id: int) -> None:
