@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from sitesense.plans import batch, duckdb_sql, location, messages, models, monitoring
+from sitesense.plans import batch, duckdb_sql, location, messages, models, monitoring, streams
 
 TABLES = ["messages", "sensors", "rooms", "room_aliases", "tenants", "landing_files", "store_receipts"]
 
@@ -46,6 +46,10 @@ CASES = {
     "union_by_name": (batch.union_by_name, duckdb_sql.UNION_BY_NAME_SQL),
     "csv_reject_rows": (batch.csv_reject_rows, duckdb_sql.CSV_REJECT_ROWS_SQL),
     "batch_ingest": (batch.batch_ingest, duckdb_sql.BATCH_INGEST_SQL),
+    "tenant_window_counts": (streams.tenant_window_counts, duckdb_sql.TENANT_WINDOW_COUNTS_SQL),
+    "window_distinct_rooms": (streams.window_distinct_rooms, duckdb_sql.WINDOW_DISTINCT_ROOMS_SQL),
+    "results_feed": (streams.results_feed, duckdb_sql.RESULTS_FEED_SQL),
+    "stream_analytics": (streams.stream_analytics, duckdb_sql.STREAM_ANALYTICS_SQL),
 }
 
 
