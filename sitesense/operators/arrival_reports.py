@@ -13,6 +13,10 @@ that). Pass 1 computes, per chunk, where the chain leaves the chunk for each
 such entry; a small per-topic table of these answers is stitched in order;
 pass 2 replays the chosen entry of each chunk and emits its closes. Counts and
 running field totals come from ranks computed with the bucketed running sums.
+
+When the busiest topic-day exceeds ``DAY_CHUNK_MAX_ROWS``, the boundaries come
+instead from ``arrival_chain.arrival_closes``, which never holds more than a
+few report periods of a topic in one task (at the price of many small groups).
 """
 
 from __future__ import annotations
@@ -22,9 +26,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesense.operators.arrival_chain import arrival_closes
 from sitesense.operators.sequences import running_sum
 
 CHUNK_SECONDS = 86_400
+# Largest topic-day handled as one group; busier data uses the period-map fold.
+DAY_CHUNK_MAX_ROWS = 5_000_000
 _ORDER = ["ts_us", "partition", "offset"]
 
 
@@ -92,7 +99,9 @@ def _closes(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"topic": out["topic"], "rank": out["rank"], "ts_us": out["ts_us"], "cum_fields": out["cum_fields"]})
 
 
-def arrival_closed_reports(messages: DataFrame, tenants: DataFrame) -> DataFrame:
+def arrival_closed_reports(
+    messages: DataFrame, tenants: DataFrame, max_chunk_rows: int = DAY_CHUNK_MAX_ROWS
+) -> DataFrame:
     """Reports per topic in arrival-closed periods of the tenant's ``report_period_s``.
 
     ``messages`` holds one row per distinct message of a registered topic with
@@ -109,18 +118,12 @@ def arrival_closed_reports(messages: DataFrame, tenants: DataFrame) -> DataFrame
     df = running_sum(df, ["topic"], _ORDER, "n_fields", "cum_fields", ts_col="ingest_ts")
     df = df.withColumn("chunk", F.floor(F.col("ts_us") / F.lit(CHUNK_SECONDS * 1_000_000)).cast("long"))
     df = df.checkpoint(eager=True)
-    slim = df.select("topic", "chunk", "rank", "ts_us", "period_us")
-    cands = slim.groupBy("topic", "chunk").applyInPandas(
-        _entries, "topic string, chunk long, cand_rank long, cand_us long, exit_rank long, exit_us long"
-    )
-    periods = df.select("topic", "period_us").distinct()
-    entries = cands.join(periods, ["topic"]).groupBy("topic").applyInPandas(
-        _stitch, "topic string, chunk long, entry_rank long, is_start boolean"
-    )
-    chosen = df.select("topic", "chunk", "rank", "ts_us", "period_us", "cum_fields").join(entries, ["topic", "chunk"])
-    closes = chosen.groupBy("topic", "chunk").applyInPandas(
-        _closes, "topic string, rank long, ts_us long, cum_fields long"
-    )
+    busiest = df.groupBy("topic", "chunk").count().agg(F.max("count")).first()[0] or 0
+    if busiest > max_chunk_rows:
+        close_ranks = arrival_closes(df.select("topic", "rank", "ts_us", "period_us"))
+        closes = df.select("topic", "rank", "ts_us", "cum_fields").join(close_ranks, ["topic", "rank"])
+    else:
+        closes = _day_chunk_closes(df)
     owners = df.select("topic", "tenant", "period_us").distinct()
     w = Window.partitionBy("topic").orderBy("rank")
     rep = closes.join(owners, ["topic"]).select(
@@ -136,3 +139,20 @@ def arrival_closed_reports(messages: DataFrame, tenants: DataFrame) -> DataFrame
         "tenant", "topic", "report_no", "closed_at", "messages", "total_size",
         ((F.col("period_us") / 1_000_000.0) / F.col("messages")).alias("average_ingestion_time"),
     )
+
+
+def _day_chunk_closes(df: DataFrame) -> DataFrame:
+    """Closing messages by day chunks: pass 1, stitch, pass 2 (see the module notes)."""
+    slim = df.select("topic", "chunk", "rank", "ts_us", "period_us")
+    cands = slim.groupBy("topic", "chunk").applyInPandas(
+        _entries, "topic string, chunk long, cand_rank long, cand_us long, exit_rank long, exit_us long"
+    )
+    periods = df.select("topic", "period_us").distinct()
+    entries = cands.join(periods, ["topic"]).groupBy("topic").applyInPandas(
+        _stitch, "topic string, chunk long, entry_rank long, is_start boolean"
+    )
+    chosen = df.select("topic", "chunk", "rank", "ts_us", "period_us", "cum_fields").join(entries, ["topic", "chunk"])
+    closes = chosen.groupBy("topic", "chunk").applyInPandas(
+        _closes, "topic string, rank long, ts_us long, cum_fields long"
+    )
+    return closes

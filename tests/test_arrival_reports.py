@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from sitesense.operators.arrival_reports import arrival_closed_reports
 
 SCHEMA = "tenant string, topic string, partition int, offset long, ingest_ts timestamp, n_fields int"
@@ -52,3 +54,25 @@ def test_matches_sequential_rule_across_day_edges(spark):
         assert r.closed_at == base + dt.timedelta(seconds=tt)
         assert (r.messages, r.total_size) == (count, total)
         assert abs(r.average_ingestion_time - avg) < 1e-9
+
+
+@pytest.mark.parametrize("max_chunk_rows", [5_000_000, 0])
+def test_many_topics_equal_times_and_long_jumps(spark, max_chunk_rows):
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 2, 10, 23, 58, 0)
+    rows, expected = [], {}
+    for k in range(4):
+        t, times = 0.0, []
+        for _ in range(300):
+            t += rnd.choice([0, 0, 0.5, 1, 59.999, 60, 60.001, 120, 5000, 3 * 365 * 86400 if rnd.random() < 0.01 else 2])
+            times.append(t)
+        topic = f"0000{k}"
+        rows += [("A", topic, 0, i, base + dt.timedelta(seconds=s), 3) for i, s in enumerate(times)]
+        expected[topic] = sequential(times, 60, fields=3)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = arrival_closed_reports(df, tenants(spark), max_chunk_rows=max_chunk_rows).collect()
+    for topic, want in expected.items():
+        mine = sorted((r for r in got if r.topic == topic), key=lambda r: r.report_no)
+        assert [(r.closed_at, r.messages, r.total_size) for r in mine] == [
+            (base + dt.timedelta(seconds=tt), c, tot) for tt, c, tot, _ in want
+        ]
