@@ -111,3 +111,19 @@ def test_narrow_buckets_give_the_same_answer(spark):
     narrow = S.with_neighbours(df, S.PERSON, S.ORDER, ["event_ts"], bucket_seconds=13)
     cols = ["offset", "prev_event_ts", "next_event_ts"]
     assert sorted(map(tuple, wide.select(*cols).collect())) == sorted(map(tuple, narrow.select(*cols).collect()))
+
+
+def test_sensor_silence_gaps_and_tail(spark):
+    t0 = dt.datetime(2026, 2, 1, 12, 0)
+    times = [t0, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=30),
+             t0 + dt.timedelta(hours=30, minutes=5)]
+    rows = [("A", 7, t, t + dt.timedelta(seconds=1), "0001", 0, i, "hall") for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((r.silent_from, r.silent_until, r.silent_seconds) for r in S.sensor_silence(df, 24 * 3600, "2026-02-05 00:00:00").collect())
+    gap_end = t0 + dt.timedelta(hours=30)
+    tail_from = t0 + dt.timedelta(hours=30, minutes=5)
+    as_of = dt.datetime(2026, 2, 5)
+    assert got == [
+        (t0 + dt.timedelta(hours=1), gap_end, 29 * 3600),
+        (tail_from, as_of, int((as_of - tail_from).total_seconds())),
+    ]
