@@ -41,23 +41,24 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas UDFs), once per context.
+    """Make this package importable in Python workers, once per context.
 
-    Where the package is installed on the executors this is harmless; otherwise
-    a zip of it is placed in the work root and added to the context.
+    The archive is built in a folder of the driver's own and handed to the
+    context, which serves it to the executors; the shared work root may be a
+    store that only Spark can write to.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_root(spark), "python", f"sitesense-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="sitesense-package-"))
+    target = os.path.join(folder, f"sitesense-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as archive:
         for folder, _dirs, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
 
