@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesense.config import work_root
-from sitesense.llm import decontamination, fingerprints, language, licenses, mixing, surrogates, toxicity
+from sitesense.llm import decontamination, fingerprints, language, licenses, mixing, repeated_bytes, repeated_phrases, surrogates, toxicity
 from sitesense.llm.neighbours import with_next
 from sitesense.sources.tables import read_table
 
@@ -143,3 +143,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("named")), "left").select(
         "doc_id", "size", "source_size", "target", "taken", "source"
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return repeated_phrases.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long strings that occur more than once."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    kept = repeated_bytes.remove_repeated_bytes(docs)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,6 +7,7 @@ polynomial hashes, computed for a whole column at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -73,12 +74,17 @@ def _power_tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(np.uint64(base), size), _powers(np.uint64(pow(base, -1, 1 << 64)), size)
 
 
-def _run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: np.uint64) -> np.ndarray:
-    """Polynomial hash of ``values[start:end]`` for many ranges at once."""
-    up, down = _power_tables(int(base), 1 << max(10, (len(values)).bit_length()))
+def _range_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives polynomial hashes of ``values[start:end]`` for many ranges at once."""
+    up, down = _power_tables(int(_BYTE_BASE), 1 << max(10, (len(values)).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    return lambda start, end: mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def range_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes ``data[start:end]`` for many ranges at once."""
+    return _range_hashes(_byte_values(False)[data])
 
 
 @lru_cache(maxsize=4)
@@ -129,7 +135,7 @@ def split_words(text: Text, separators: bytes, lowercase: bool = False, stem: in
         last[:-1] &= ~here[1:] | cut[1:]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
         hashed_end = _stem_ends(text.data[a:b], start, end, stem) if stem else end
-        hashes.append(_run_hashes(values[text.data[a:b]], start, hashed_end, _BYTE_BASE))
+        hashes.append(_range_hashes(values[text.data[a:b]])(start, hashed_end))
         starts.append(start + a)
         ends.append(end + a)
     start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
