@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesense.config import ship_package
@@ -72,9 +72,13 @@ class Chunks:
 
     def __init__(self, docs: DataFrame, doc_id: str):
         ship_package(docs.sparkSession)
-        count = max(1, -(-docs.count() // CHUNK_DOCUMENTS))
-        self.parts = max(1, count // CHUNKS_PER_PART)
-        self.docs = docs.withColumn("chunk", F.pmod(F.xxhash64(doc_id), F.lit(count)).cast("int"))
+        self.count = max(1, -(-docs.count() // CHUNK_DOCUMENTS))
+        self.parts = max(1, self.count // CHUNKS_PER_PART)
+        self.docs = docs.withColumn("chunk", self.chunk_of(doc_id))
+
+    def chunk_of(self, doc_id: str) -> Column:
+        """The chunk that a document is in."""
+        return F.pmod(F.xxhash64(doc_id), F.lit(self.count)).cast("int")
 
     def ask(self, question: Callable[[int, pa.Table, int], pa.Table]) -> DataFrame:
         """Messages that ``question`` makes of each chunk's documents."""

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesense.llm.expressions import let
+
 # Words in a block, blocks in a shard.
 BLOCK_WORDS = 256
 SHARD_SLOTS = 1_024
@@ -151,10 +153,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.5, doc_id
     or rows that share one also share their pieces.
     """
     _, pieces = plan_mix(docs, weights, epochs, doc_id, text, source, seed)
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("all words"))
-    whole = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "source", "first_word", "words")).alias("piece"))
-    cut = texts.join(whole, "doc_id").select("doc_id", "all words", F.explode("piece").alias("piece"))
-    part = cut.select("piece.*", "doc_id", F.array_join(F.slice("all words", (F.col("piece.first_word") + 1).cast("int"), F.col("piece.words").cast("int")), " ").alias("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    whole = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "source", "first_word", "words")).alias("pieces"))
+
+    def cut(words: Column) -> Column:
+        part = lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), " ")
+        return F.transform("pieces", lambda p: p.withField("text", part(p)))
+
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    part = texts.join(whole, "doc_id").select("doc_id", F.explode(let(words, cut)).alias("piece")).select("doc_id", "piece.*")
     parts = F.array_sort(F.collect_list(F.struct(F.col("first_word") > 0, "doc_id", "first_word", "words", "text")))
     blocks = part.groupBy("shard", "source", "slot").agg(parts.alias("parts"))
     return blocks.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesense.config import work_root
-from sitesense.llm import decontamination, fingerprints, language, licenses, mixing, repeated_bytes, repeated_phrases, surrogates, toxicity
+from sitesense.llm import decontamination, fingerprints, language, licenses, mixing, repeated_bytes, repeated_phrases, similarity_join, surrogates, toxicity
 from sitesense.llm.neighbours import with_next
 from sitesense.sources.tables import read_table
 
@@ -156,3 +156,9 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     kept = repeated_bytes.remove_repeated_bytes(docs)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    work_root(spark)
+    return similarity_join.group_near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
