@@ -22,8 +22,9 @@ WINDOW_WORDS = 13
 # Words of a phrase; every window holds at least one phrase that stands for it.
 PHRASE_WORDS = 5
 
-# Phrases compiled into one automaton.
+# Phrases compiled into one automaton, and characters that tell their words apart.
 AUTOMATON_PHRASES = 200_000
+LETTERS = 4
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -65,22 +66,33 @@ def _recurring(sent: Packed) -> pa.Table:
     return sent.reply(((counts > 1) | several)[which], sent.values)
 
 
+def _spell(codes: np.ndarray) -> str:
+    """Each code as LETTERS characters, each from an alphabet of its own.
+
+    An automaton searches the branches of a node one by one, so few must leave it.
+    """
+    digits = (codes[:, None] >> (5 * np.arange(LETTERS))) & 31
+    return (digits + 32 * np.arange(1, LETTERS + 1)).astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _locate(words: Words, phrases: np.ndarray) -> np.ndarray:
     """Every place where one of the phrases starts; ``phrases`` has their word hashes in rows."""
-    found = []
+    found = [np.zeros(0, np.int64)]
     for at in range(0, len(phrases), AUTOMATON_PHRASES):
-        some = phrases[at : at + AUTOMATON_PHRASES]
-        alphabet = np.unique(some)
-        # A character for each word of the phrases, past the surrogates; 1 stands for any other word.
-        letters = lambda hashes: np.where(alphabet[np.minimum(np.searchsorted(alphabet, hashes), len(alphabet) - 1)] == hashes, np.searchsorted(alphabet, hashes) + 0xE000, 1)
-        as_text = lambda codes: codes.astype("<u4").tobytes().decode("utf-32-le")
+        known, codes = np.unique(phrases[at : at + AUTOMATON_PHRASES], return_inverse=True)
+        patterns = _spell(codes.ravel() + 1)
+        size = LETTERS * PHRASE_WORDS
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        text = as_text(letters(some.ravel()))
-        for i in range(0, len(text), PHRASE_WORDS):
-            automaton.add_word(text[i : i + PHRASE_WORDS])
+        for i in range(0, len(patterns), size):
+            automaton.add_word(patterns[i : i + size])
         automaton.make_automaton()
-        found += [end for end, _ in automaton.iter(as_text(letters(words.hash)))]
-    return np.array(found, np.int64) - (PHRASE_WORDS - 1)
+        slot = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
+        code = np.where(known[slot] == words.hash, slot + 1, 0)
+        # Of words that no phrase has, one in a row is enough to keep its neighbours apart.
+        read = np.flatnonzero((code > 0) | np.append(True, code[:-1] > 0))
+        ends = np.fromiter((end for end, _ in automaton.iter(_spell(code[read]))), np.int64)
+        found.append(read[ends // LETTERS] - (PHRASE_WORDS - 1))
+    return np.concatenate(found)
 
 
 def _windows_of(docs: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
@@ -90,8 +102,8 @@ def _windows_of(docs: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
     words, row, smallest = _scan(docs)
     recurring = np.unique(Packed(replies).keys)
     phrase = window_hashes(words.hash, PHRASE_WORDS)
-    different, at = np.unique(phrase, return_index=True)
-    at = at[np.isin(different, recurring, assume_unique=True)]
+    at = np.flatnonzero(recurring[np.minimum(np.searchsorted(recurring, phrase), len(recurring) - 1)] == phrase)
+    at = at[np.unique(phrase[at], return_index=True)[1]]
     starts = _locate(words, words.hash[at[:, None] + np.arange(PHRASE_WORDS)])
     # A window holds the phrase if it starts at most so many words before it.
     before = WINDOW_WORDS - PHRASE_WORDS
