@@ -166,9 +166,8 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = filled.groupBy("part").applyInArrow(_compare, "a binary, b binary, links long").checkpoint()
     labels = connected_components(links)
     counts = links.groupBy(F.col("a").alias("node")).agg(F.max("links").alias("links"))
-    grouped = described.drop("samples").join(labels.join(counts, "node", "left"), "node", "left")
-    # A text without words stands for itself.
-    own = F.coalesce("label", "node", F.encode(F.concat(F.lit("id "), F.col("doc_id").cast("string")), "utf-8"))
-    named = grouped.withColumn("class", own)
-    first = named.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return named.join(first, "class", "left").select("doc_id", "class_id", F.coalesce("links", F.lit(0)).alias("n_links"))
+    named = sets.select("node", "doc_id").join(labels.join(counts, "node", "left"), "node", "left").withColumn("class", F.coalesce("label", "node"))
+    # Written out, so that Spark can split the joins where a class or a text has very many documents.
+    first = named.groupBy("class").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    classes = named.join(first, "class").select("node", "class_id", "links").checkpoint()
+    return described.join(classes, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
