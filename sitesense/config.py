@@ -63,6 +63,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+# Scratch folders of local sessions without a shared one, by application.
+_SCRATCH: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stores, checkpoints and result tables.
 
@@ -70,13 +74,13 @@ def work_root(spark: SparkSession) -> str:
     storage. Only a local session without that setting gets a fresh scratch
     folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    app = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _SCRATCH.get(app)
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="sitesense-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _SCRATCH[app] = tempfile.mkdtemp(prefix="sitesense-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
     return root

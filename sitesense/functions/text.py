@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 _WS_EDGES = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 _WS_RUN = r"\p{IsWhite_Space}+"
 
-# One CSV field: a double-quoted field with "" escapes, or an unquoted run without commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One CSV field after its comma: a double-quoted field with "" escapes, or an unquoted run without commas.
+_CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 _LINE_BREAK = r"\r?\n"
 _BOM = "﻿"
 
@@ -30,7 +30,7 @@ def column_name(room: str) -> str:
 
 def strip_bom(c: Column) -> Column:
     """Drop one leading UTF-8 byte-order mark."""
-    return F.when(c.startswith(_BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.regexp_replace(c, f"^{_BOM}", "")
 
 
 def file_lines(content: Column) -> Column:
@@ -41,7 +41,7 @@ def file_lines(content: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, undoing RFC 4180 double-quote quoting."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

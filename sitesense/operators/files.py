@@ -11,13 +11,13 @@ positions.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitesense.functions.text import csv_fields, field_by_name, file_lines
 from sitesense.functions.time import parse_event_time, valid_date_text, valid_time_text
-from sitesense.operators.joins import lookup_join
+from sitesense.operators.joins import fits_broadcast
 from sitesense.operators.validate import canonical_rooms
 
 SENSOR_COLUMNS = ["part_id", "ts_date", "ts_time", "room", "X", "Y", "Z"]
@@ -86,8 +86,13 @@ def admission_summary(log: DataFrame) -> DataFrame:
 
 
 def with_content(paths: DataFrame, landing: DataFrame) -> DataFrame:
-    """Join file content back onto selected paths (a one-to-one join on the unique path)."""
-    return lookup_join(paths, landing.select("path", "content"), ["path"])
+    """The content of selected files; only the paths are broadcast or looked up, never the bytes."""
+    chosen = F.broadcast(paths) if fits_broadcast(paths) else paths
+    return landing.select("path", "content").join(chosen, ["path"])
+
+
+def _after_first(lines: Column) -> Column:
+    return F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 1, F.lit(0)))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     lines = lines.withColumn("header", csv_fields(F.try_element_at("_lines", F.lit(1))))
     data = lines.select(
         *[c for c in lines.columns if c not in ("_lines",)],
-        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"),
+        F.posexplode(_after_first(F.col("_lines"))).alias("_pos", "_line"),
     )
     return data.withColumn("line_no", (F.col("_pos") + 1).cast("long")).withColumn(
         "fields", csv_fields(F.col("_line"))
@@ -120,12 +125,13 @@ def csv_scan(admitted: DataFrame, landing: DataFrame) -> DataFrame:
     return by_header(lines, SENSOR_COLUMNS)
 
 
-def header_names(lines: DataFrame) -> list[str]:
-    """Distinct header names over all files: sensor columns first, then others by name.
+def header_names(files: DataFrame) -> list[str]:
+    """Distinct header names over all files, also those without data: sensor columns first, then others by name.
 
     The result is the set of column names, which is small whatever the data size.
     """
-    seen = {r[0] for r in lines.select(F.explode(F.array_distinct("header"))).distinct().collect()}
+    header = csv_fields(F.try_element_at(file_lines(F.col("content")), F.lit(1)))
+    seen = {r[0] for r in files.select(F.explode(header)).distinct().collect()}
     return [c for c in SENSOR_COLUMNS if c in seen] + sorted(seen - set(SENSOR_COLUMNS))
 
 
@@ -133,7 +139,7 @@ def union_by_name(candidates: DataFrame, landing: DataFrame) -> DataFrame:
     """All candidate files, aligned by header name, with every column seen in any header."""
     files = with_content(candidates.select("path", "tenant"), landing).withColumnRenamed("path", "source_path")
     lines = split_lines(files)
-    names = header_names(lines)
+    names = header_names(files)
     return by_header(lines, names).select("source_path", "line_no", *names)
 
 
@@ -224,7 +230,7 @@ def split_oversize(candidates: DataFrame, landing: DataFrame) -> DataFrame:
         "tenant",
         "max_file_bytes",
         F.try_element_at("_lines", F.lit(1)).alias("header_line"),
-        F.slice("_lines", 2, 1 << 30).alias("_data"),
+        _after_first(F.col("_lines")).alias("_data"),
     )
     sizes = F.transform("_data", lambda s: F.octet_length(s) + 1)
     files = files.withColumn(
@@ -256,9 +262,10 @@ def piece_summary(piece_lines: DataFrame) -> DataFrame:
 
 def backfill_messages(lines: DataFrame, prefix: str = "backfill_") -> DataFrame:
     """Each data line as a JSON object of its header's columns (string values, null when short)."""
-    idx = F.sequence(F.lit(1), F.size("header"))
-    values = F.transform(idx, lambda i: F.try_element_at(F.col("fields"), i))
-    value = F.to_json(F.map_from_arrays(F.col("header"), values))
+    # Of header columns with one name, the first counts.
+    names = F.array_distinct("header")
+    values = F.transform(names, lambda n: F.try_element_at(F.col("fields"), F.array_position(F.col("header"), n).cast("int")))
+    value = F.to_json(F.map_from_arrays(names, values))
     return lines.select(
         F.concat(F.lit(prefix), F.col("tenant")).alias("topic"), "source_path", "line_no", value.alias("value")
     )

@@ -113,10 +113,12 @@ def run_batch_ingest(spark: SparkSession, data_dir: str, root: str) -> dict[str,
     log = _admission(inp)
     log.write.mode("append").partitionBy("tenant").parquet(paths["admission_log"])
     admitted = spark.read.parquet(paths["admission_log"]).filter(F.col("status") == "SUCCESS").select("path", "tenant")
-    lines = Fi.validate_lines(Fi.csv_scan(admitted, _landing(inp)), inp.lookup)
+    # Both the rejects and the rows come from one pass over the files.
+    lines = Fi.validate_lines(Fi.csv_scan(admitted, _landing(inp)), inp.lookup).persist()
     Fi.csv_reject_rows(lines).write.mode("append").partitionBy("tenant").parquet(paths["quarantine"])
     rows = Fi.batch_rows(lines).withColumn("store", F.concat(F.lit(BATCH_STORE_PREFIX), F.col("tenant")))
     rows.write.mode("append").partitionBy("store", "event_date").parquet(paths["store"])
+    lines.unpersist()
     return paths
 
 
@@ -142,7 +144,7 @@ def split_oversize(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     lines = Fi.split_oversize(_candidates(inp), _landing(inp))
     path = os.path.join(run_folder(spark, "split-oversize"), "pieces")
-    piece_key = F.concat(F.regexp_replace("source_path", "[/.]", "_"), F.lit("_part"), F.col("piece_no").cast("string"))
+    piece_key = F.concat(F.substring(F.sha2("source_path", 256), 1, 32), F.lit("_part"), F.col("piece_no").cast("string"))
     header = lines.select("source_path", "piece_no", F.lit(0).cast("long").alias("line_no"), F.col("header_line").alias("line")).distinct()
     body = lines.select("source_path", "piece_no", "line_no", "line")
     out = header.unionByName(body).withColumn("piece", piece_key)
@@ -173,10 +175,12 @@ def csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     file_id = F.xxhash64("path")
     files.withColumn("file_id", file_id).repartition("file_id").write.partitionBy("file_id").parquet(landing_dir)
 
-    def publish(batch: DataFrame, _id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch has a folder of its own, so a repeated one replaces its messages.
         msgs = Fi.backfill_messages(Fi.split_lines(batch.withColumnRenamed("path", "source_path")))
         key = F.concat(F.col("source_path"), F.lit("#"), F.col("line_no").cast("string"))
-        topics.publish(topics.as_messages(msgs, F.col("topic"), F.col("value"), key), topic_dir)
+        messages = topics.as_messages(msgs, F.col("topic"), F.col("value"), key)
+        messages.write.mode("overwrite").partitionBy("topic").parquet(os.path.join(topic_dir, f"batch={batch_id}"))
 
     q = (
         spark.readStream.schema("path string, tenant string, content binary, file_id long")

@@ -556,14 +556,14 @@ txt AS (
 ),
 parsed AS (
   SELECT path AS source_path, tenant, status,
-    list_transform(regexp_extract_all(lines[1], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+    list_transform(regexp_extract_all(',' || lines[1], ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND suffix(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS header,
     unnest(range(2, len(lines) + 1)) AS pos, lines
   FROM txt WHERE len(lines) >= 2
 ),
 fields AS (
   SELECT source_path, tenant, status, header, CAST(pos - 1 AS BIGINT) AS line_no,
-    list_transform(regexp_extract_all(lines[pos], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+    list_transform(regexp_extract_all(',' || lines[pos], ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND suffix(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS flds
   FROM parsed
 ),

@@ -180,13 +180,13 @@ def multi_topic_stream(spark: SparkSession, data_dir: str, tenants: list[str] |
     owners = M.topic_owners(inp.sensors)
     if tenants is not None:
         owners = owners.filter(F.col("tenant").isin(tenants))
-    src = topics.subscribe(spark, data_dir, file_name="messages.parquet")
+    src = topics.subscribe_table(spark, data_dir, "messages")
     src = lookup_join(src, owners.select("topic"), ["topic"], "left_semi")
     return _run_copy(spark, src, "multi-topic")
 
 
 def _stream_copy(spark: SparkSession, data_dir: str, topic_list: list[str], name: str) -> DataFrame:
-    src = topics.subscribe(spark, data_dir, topic_list, file_name="messages.parquet")
+    src = topics.subscribe_table(spark, data_dir, "messages", topic_list)
     return _run_copy(spark, src, name)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesense.config import STREAM_STORE_PREFIX, run_folder
@@ -19,24 +19,21 @@ from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
 from sitesense.streaming import analytics as SA
 from sitesense.streaming import ingest as SI
+from sitesense.streaming.state import read_latest, upsert_latest
 
-# How long after a message a re-delivered copy may still arrive on a stream.
-REDELIVERY_HORIZON = "7 days"
 # Event date rebuilt by ``store_day_rewrite`` when none is given.
 REWRITE_DAY = "2026-02-10"
 # Micro-batch trigger of the analytics stream and its partitions.
 ANALYTICS_TRIGGER = "6 seconds"
 ANALYTICS_PARTITIONS = 8
+# Files of the log in one micro-batch of the result streams; none for all there are.
+FILES_PER_BATCH: int | None = None
+# Readings of each tenant's window that the analytics stream shows.
+PREVIEW_ROWS = 10
 
 STREAM_COLUMNS = ["tenant", "topic", "partition", "offset", "ingest_ts", "part_id", "event_ts", "room", "x", "y", "z"]
 
 
-def message_stream(spark: SparkSession, data_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log as a stream, re-delivered copies dropped within the re-delivery horizon."""
-    src = topics.subscribe(spark, data_dir, file_name="messages.parquet", max_files_per_trigger=max_files_per_trigger)
-    return src.withWatermark("timestamp", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def _await(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -47,13 +44,13 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw stream store: every well-formed tenant message, decoded, partitioned by ingest date."""
     inp = Inputs(spark, data_dir)
     paths = SI.IngestPaths(run_folder(spark, "stream-append"))
-    _await(SI.start_stream_append(topics.subscribe(spark, data_dir, file_name="messages.parquet"), inp.sensors, paths))
+    _await(SI.start_stream_append(topics.subscribe_table(spark, data_dir, "messages"), inp.sensors, paths))
     return stores.read_store(spark, paths.raw).select(*SI.RAW_COLUMNS)
 
 
 def run_stream_ingest(spark: SparkSession, data_dir: str, paths: SI.IngestPaths, source: DataFrame | None = None) -> None:
     inp = Inputs(spark, data_dir)
-    src = source if source is not None else topics.subscribe(spark, data_dir, file_name="messages.parquet")
+    src = source if source is not None else topics.subscribe_table(spark, data_dir, "messages")
     _await(SI.start_stream_ingest(src, inp.sensors, inp.lookup, paths, tenants=inp.tenants))
 
 
@@ -106,14 +103,19 @@ def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int = 4) -> D
 
 
 def stream_analytics(
-    spark: SparkSession, data_dir: str, tenants: list[str] | None = None, trigger: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tenants: list[str] | None = None,
+    trigger: str | None = None,
+    partitions: int = ANALYTICS_PARTITIONS,
 ) -> DataFrame:
     """Each tenant's readings received within its trailing window (by ingestion time) at the end of the stream.
 
-    Per micro-batch the readings are stored, the window's first ten readings
-    are printed, and window counts are published to ``results-<tenant>``.
-    ``trigger`` (for example ``ANALYTICS_TRIGGER``) runs it live on a
-    processing-time trigger; by default it consumes what is available and stops.
+    Per micro-batch the readings are stored, the first ten readings of each
+    tenant's window are printed, and window counts are published to
+    ``results-<tenant>``. The stream is dealt to ``partitions`` tasks. ``trigger``
+    (for example ``ANALYTICS_TRIGGER``) runs micro-batches at that pace; either
+    way the stream stops when it has read what is there.
     """
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "stream-analytics")
@@ -122,18 +124,20 @@ def stream_analytics(
     topic_dir = os.path.join(root, "topics")
     tenant_cfg = inp.tenants if tenants is None else inp.tenants.filter(F.col("tenant").isin(tenants))
     owners = inp.sensors.join(F.broadcast(tenant_cfg.select("tenant")), ["tenant"], "left_semi")
-    src = topics.subscribe(spark, data_dir, file_name="messages.parquet").repartition(ANALYTICS_PARTITIONS)
+    src = topics.subscribe_table(spark, data_dir, "messages").repartition(partitions)
     lookup = inp.lookup
 
     def batch(df: DataFrame, batch_id: int) -> None:
         v = V.require_fields(df, owners, lookup).persist()
         try:
             seen = v.groupBy("tenant").agg(F.max("ingest_ts").alias("t"))
-            _keep_max(spark, seen, latest)
+            _keep_max(spark, seen, latest, batch_id)
             good = V.readings(v).withColumn("ingest_date", F.to_date("ingest_ts"))
             stores.append_new(good.select(*STREAM_COLUMNS, "ingest_date"), store, MESSAGE_KEY, ["tenant", "ingest_date"])
             window = _window_rows(spark, store, latest, tenant_cfg)
-            for row in window.orderBy("ingest_ts", "topic", "partition", "offset").limit(10).collect():
+            order = Window.partitionBy("tenant").orderBy("ingest_ts", "topic", "partition", "offset")
+            first = window.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PREVIEW_ROWS)
+            for row in first.orderBy("tenant", "place").collect():
                 print(f"[{batch_id}] {row['tenant']} {row['ingest_ts']} {row['part_id']} {row['room']}")
             counts = SA.window_counts(window.select("tenant", "event_ts"), tenant_cfg)
             SA.publish_updates(counts, topic_dir, batch_id)
@@ -141,145 +145,148 @@ def stream_analytics(
             v.unpersist()
 
     writer = src.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(batch)
-    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    _await(writer.start())
+    if trigger:
+        query = writer.trigger(processingTime=trigger).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        _await(writer.trigger(availableNow=True).start())
     return _window_rows(spark, store, latest, tenant_cfg).select(*STREAM_COLUMNS)
 
 
-def _keep_max(spark: SparkSession, seen: DataFrame, path: str) -> None:
-    """Keep the latest broker time seen per tenant (a row per tenant)."""
-    if stores.exists(spark, path):
-        seen = seen.unionByName(spark.read.parquet(path)).groupBy("tenant").agg(F.max("t").alias("t"))
-    seen = seen.checkpoint(eager=True)
-    seen.write.mode("overwrite").parquet(path)
+def _keep_max(spark: SparkSession, seen: DataFrame, path: str, batch_id: int) -> None:
+    """Keep the latest broker time seen per tenant, as a new version for each micro-batch."""
+    earlier = [v for v in stores.versions(spark, path) if v < batch_id]
+    if earlier:
+        old = spark.read.parquet(stores.versioned_path(path, earlier[-1]))
+        seen = seen.unionByName(old).groupBy("tenant").agg(F.max("t").alias("t"))
+    seen.write.mode("overwrite").parquet(stores.versioned_path(path, batch_id))
 
 
 def _window_rows(spark: SparkSession, store: str, latest: str, tenant_cfg: DataFrame) -> DataFrame:
     rows = stores.read_store(spark, store)
-    t = spark.read.parquet(latest).join(F.broadcast(tenant_cfg.select("tenant", "window_hours")), ["tenant"])
-    start = F.col("t") - F.make_interval(hours=F.col("window_hours"))
-    j = rows.join(F.broadcast(t), ["tenant"])
-    return j.filter((F.col("ingest_ts") > start) & (F.col("ingest_ts") <= F.col("t")))
+    seen = spark.read.parquet(stores.versioned_path(latest, stores.latest_version(spark, latest)))
+    t = seen.join(F.broadcast(tenant_cfg.select("tenant", "window_hours")), ["tenant"])
+    t = t.withColumn("start", F.col("t") - F.make_interval(hours=F.col("window_hours")))
+    earliest = t.agg(F.to_date(F.min("start")).alias("day")).first()["day"]
+    j = rows.filter(F.col("ingest_date") >= F.lit(earliest)).join(F.broadcast(t), ["tenant"])
+    return j.filter((F.col("ingest_ts") > F.col("start")) & (F.col("ingest_ts") <= F.col("t")))
+
+
+def _run_batches(spark: SparkSession, data_dir: str, root: str, batch, *, replay: bool = False) -> None:
+    """Give every micro-batch of the log to ``batch``; with ``replay``, the last one twice."""
+    from sitesense.streaming.recovery import replay_last_batch
+
+    checkpoint = os.path.join(root, "checkpoint")
 
+    def run() -> None:
+        source = topics.subscribe_table(spark, data_dir, "messages", max_files_per_trigger=FILES_PER_BATCH)
+        writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
+        _await(writer.trigger(availableNow=True).start())
+
+    run()
+    if replay:
+        replay_last_batch(spark, checkpoint)
+        run()
 
-def _readings_stream(spark: SparkSession, data_dir: str) -> tuple[Inputs, DataFrame]:
+
+def _keep_counts(
+    spark: SparkSession, data_dir: str, name: str, rows_of, key: list[str], count: Column, *, replay: bool = False
+) -> DataFrame:
+    """A result table of counts by ``key``, kept up to date by every micro-batch.
+
+    ``rows_of`` takes readings and gives the rows to count, with the key and a ``day``.
+    """
     inp = Inputs(spark, data_dir)
-    v = V.require_fields(message_stream(spark, data_dir), inp.sensors, inp.lookup)
-    return inp, V.readings(v)
+    root = run_folder(spark, name)
+    table = os.path.join(root, "table")
+
+    def batch(df: DataFrame, _id: int) -> None:
+        readings = V.readings(V.require_fields(df, inp.sensors, inp.lookup))
+        rows = rows_of(readings, inp.tenants).persist()
+        try:
+            updates = SA.recount(rows, os.path.join(root, "rows"), key, count)
+            SA.merge_keyed(spark, updates, table, key, ["day"])
+        finally:
+            rows.unpersist()
+
+    _run_batches(spark, data_dir, root, batch, replay=replay)
+    return spark.read.parquet(table).drop("day")
+
+
+def _windowed(readings: DataFrame, tenants: DataFrame) -> DataFrame:
+    rows = SA.in_windows(readings, tenants).withColumn("day", F.to_date("window_start"))
+    return rows.select(*MESSAGE_KEY, "tenant", "window_start", "window_end", "part_id", "room", "day")
 
 
 def tenant_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per tenant and event-time window of the tenant's length, computed as a stream."""
-    inp, r = _readings_stream(spark, data_dir)
-    return _run_keyed(spark, SA.window_counts(r, inp.tenants), "window-counts", ["tenant", "window_start"], ["tenant"])
+    key = ["tenant", "window_start", "window_end"]
+    return _keep_counts(spark, data_dir, "window-counts", _windowed, key, F.count("*").alias("events"))
 
 
 def window_distinct_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms each person used in each of the tenant's event-time windows, computed as a stream."""
-    inp, r = _readings_stream(spark, data_dir)
-    rooms = r.filter(F.col("room").isNotNull())
-    out = SA.window_distinct_rooms(rooms, inp.tenants)
-    return _run_keyed(spark, out, "window-rooms", ["tenant", "window_start", "part_id"], ["tenant"])
+    rows_of = lambda readings, tenants: _windowed(readings.filter(F.col("room").isNotNull()), tenants)
+    key = ["tenant", "window_start", "part_id"]
+    return _keep_counts(spark, data_dir, "window-rooms", rows_of, key, F.count_distinct("room").alias("n_rooms"))
 
 
 def results_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per person, room and day kept in a result table by idempotent per-batch merges."""
-    _, r = _readings_stream(spark, data_dir)
-    counts = (
-        r.filter(F.col("room").isNotNull())
-        .groupBy("tenant", F.to_date("event_ts").alias("event_date"), "part_id", "room")
-        .agg(F.count("*").alias("visits"))
-    )
-    return _run_keyed(spark, counts, "results-store", ["tenant", "event_date", "part_id", "room"], ["event_date"], replay=True)
 
+    def rows_of(readings: DataFrame, _tenants: DataFrame) -> DataFrame:
+        day = F.to_date("event_ts")
+        return readings.filter(F.col("room").isNotNull()).select(*MESSAGE_KEY, "tenant", day.alias("event_date"), "part_id", "room", day.alias("day"))
 
-def _run_keyed(
-    spark: SparkSession, agg: DataFrame, name: str, key: list[str], partition_by: list[str], *, replay: bool = False
-) -> DataFrame:
-    """Run an updating aggregate into a keyed result table; with ``replay``, re-run the last batch."""
-    root = run_folder(spark, name)
-    table = os.path.join(root, "table")
-    checkpoint = os.path.join(root, "checkpoint")
-
-    def start():
-        return (
-            agg.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, _id: SA.merge_keyed(spark, df, table, key, partition_by))
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    _await(start())
-    if replay:
-        from sitesense.streaming.recovery import replay_last_batch
-
-        replay_last_batch(spark, checkpoint)
-        _await(start())
-    return spark.read.parquet(table).select(*agg.columns)
+    key = ["tenant", "event_date", "part_id", "room"]
+    return _keep_counts(spark, data_dir, "results-store", rows_of, key, F.count("*").alias("visits"), replay=True)
 
 
 def results_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts published to each tenant's results topic, as the subscriber reads them back."""
-    inp, r = _readings_stream(spark, data_dir)
+    inp = Inputs(spark, data_dir)
     root = run_folder(spark, "results-feed")
-    _await(SA.start_results_feed(r, inp.tenants, root))
+    key = ["tenant", "window_start", "window_end"]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = _windowed(V.readings(V.require_fields(df, inp.sensors, inp.lookup)), inp.tenants)
+        updates = SA.recount(rows, os.path.join(root, "rows"), key, F.count("*").alias("events"))
+        SA.publish_updates(updates, os.path.join(root, "topics"), batch_id)
+
+    _run_batches(spark, data_dir, root, batch)
     return SA.read_results_feed(spark, os.path.join(root, "topics"))
 
 
 def live_room_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People per room from each person's latest reading, kept live by a streaming aggregate."""
-    inp, r = _readings_stream(spark, data_dir)
-    latest = SA.latest_per_person(r.filter(F.col("room").isNotNull()))
+    """People per room from each person's latest reading, kept live by every micro-batch."""
+    inp = Inputs(spark, data_dir)
     root = run_folder(spark, "headcount")
-    table = os.path.join(root, "headcount")
+    state, table = os.path.join(root, "state"), os.path.join(root, "headcount")
     rooms = inp.rooms.select("tenant", "room").distinct()
 
-    def batch(df: DataFrame, _id: int) -> None:
-        counts = df.groupBy("tenant", F.col("latest.room").alias("room")).agg(F.count("*").alias("people"))
+    def batch(df: DataFrame, batch_id: int) -> None:
+        upsert_latest(spark, V.room_readings(V.require_fields(df, inp.sensors, inp.lookup)), state, batch_id)
+        counts = read_latest(spark, state).groupBy("tenant", "room").agg(F.count("*").alias("people"))
         out = rooms.join(counts, ["tenant", "room"], "left").withColumn("people", F.coalesce("people", F.lit(0)))
         out.write.mode("overwrite").parquet(table)
 
-    q = (
-        latest.writeStream.outputMode("complete")
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
+    _run_batches(spark, data_dir, root, batch)
     return spark.read.parquet(table).select("tenant", "room", F.col("people").cast("long").alias("people"))
 
 
 def location_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-location table upserted from each micro-batch's latest readings per person."""
-    from sitesense.streaming.recovery import replay_last_batch
-    from sitesense.streaming.state import upsert_latest
-
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "location-state")
     state = os.path.join(root, "state")
-    checkpoint = os.path.join(root, "checkpoint")
-    lookup = inp.lookup
-    sensors = inp.sensors
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        r = V.room_readings(V.require_fields(df, sensors, lookup))
-        upsert_latest(spark, r, state, batch_id)
-
-    def start():
-        return (
-            message_stream(spark, data_dir).writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(batch)
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    _await(start())
-    replay_last_batch(spark, checkpoint)
-    _await(start())
-    from sitesense.streaming.state import read_latest
+        upsert_latest(spark, V.room_readings(V.require_fields(df, inp.sensors, inp.lookup)), state, batch_id)
 
+    _run_batches(spark, data_dir, root, batch, replay=True)
     return read_latest(spark, state)
 
 

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesense.sources.tables import MESSAGE_SCHEMA
+from sitesense.sources.stores import is_folder
+from sitesense.sources.tables import MESSAGE_SCHEMA, table_path
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -44,6 +45,18 @@ def subscribe(
     return df
 
 
+def subscribe_table(
+    spark: SparkSession, data_dir: str, name: str, topics: Sequence[str] | None = None, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a message table, which is one parquet file or a folder of them."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return subscribe(spark, path, topics, max_files_per_trigger=max_files_per_trigger)
+    # A file stream takes folders only: read the one file out of its folder.
+    folder, file_name = path.rsplit("/", 1)
+    return subscribe(spark, folder, topics, file_name=file_name, max_files_per_trigger=max_files_per_trigger)
+
+
 def read_topic(spark: SparkSession, path: str, topics: Sequence[str] | None = None) -> DataFrame:
     """Batch read of a topic folder."""
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*ENVELOPE)

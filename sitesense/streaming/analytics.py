@@ -1,48 +1,44 @@
 """Streaming analytics: event-time windows, live location, result tables and result topics.
 
-Aggregating streams run in update mode into ``foreachBatch`` sinks that write
+Micro-batches store the messages they bring and recount what those touch, and write
 idempotently (a result row is keyed and replaced, never appended twice), so a
 replayed micro-batch leaves the result tables unchanged.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from sitesense.operators.messages import MESSAGE_KEY
 from sitesense.operators.monitoring import period_start
 from sitesense.sources import stores, topics
 
-ORDER = ["event_ts", "ingest_ts", "topic", "partition", "offset"]
-
-
-def window_counts(readings: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Events per tenant and epoch-aligned tumbling event-time window of the tenant's length."""
+def in_windows(readings: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Readings with the start and end of their tenant's epoch-aligned event-time window."""
     df = readings.join(F.broadcast(tenants.select("tenant", "window_hours")), ["tenant"])
     start = period_start(F.col("event_ts"), F.col("window_hours") * F.lit(3600))
-    df = df.withColumn("window_start", start).withColumn(
-        "window_end", F.col("window_start") + F.make_interval(hours=F.col("window_hours"))
-    )
-    return df.groupBy("tenant", "window_start", "window_end").agg(F.count("*").alias("events"))
+    df = df.withColumn("window_start", start)
+    return df.withColumn("window_end", F.col("window_start") + F.make_interval(hours=F.col("window_hours"))).drop("window_hours")
 
 
-def window_distinct_rooms(room_readings: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Distinct rooms per person in each of the tenant's event-time windows.
+def window_counts(readings: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Events per tenant and event-time window of the tenant's length."""
+    return in_windows(readings, tenants).groupBy("tenant", "window_start", "window_end").agg(F.count("*").alias("events"))
 
-    ``size(collect_set(...))`` is used because it is accepted by streaming
-    aggregations as well as batch ones.
-    """
-    df = room_readings.join(F.broadcast(tenants.select("tenant", "window_hours")), ["tenant"])
-    df = df.withColumn("window_start", period_start(F.col("event_ts"), F.col("window_hours") * F.lit(3600)))
-    return df.groupBy("tenant", "window_start", "part_id").agg(F.size(F.collect_set("room")).cast("long").alias("n_rooms"))
 
+def recount(batch: DataFrame, path: str, key: list[str], count: Column) -> DataFrame:
+    """Store a batch's new rows and count the keys that it touches again, over all rows stored.
 
-def latest_per_person(room_readings: DataFrame) -> DataFrame:
-    """Latest room reading per tenant and person, as a struct ordered by event time then identity."""
-    return room_readings.groupBy("tenant", "part_id").agg(F.max(F.struct(*ORDER, "room")).alias("latest"))
+    ``batch`` has the message identity, the ``key`` columns and ``day``, a date
+    that the key determines. Only the days that the batch touches are read. A
+    message counts once however late or often it comes, so neither the order of
+    batches nor a repeated batch changes the result.
+    """
+    stores.append_new(batch, path, MESSAGE_KEY, ["day"])
+    days = stores.touched_values(batch, "day")
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(path).filter(F.col("day").isin(days))
+    return stored.join(batch.select(*key).distinct(), key, "left_semi").groupBy("day", *key).agg(count)
 
 
 def merge_keyed(spark, updates: DataFrame, path: str, key: list[str], partition_by: list[str]) -> None:
@@ -84,18 +80,6 @@ def publish_updates(updates: DataFrame, topic_dir: str, batch_id: int, prefix: s
     topics.publish(msgs, topic_dir)
 
 
-def start_results_feed(readings: DataFrame, tenants: DataFrame, root: str) -> StreamingQuery:
-    counts = window_counts(readings, tenants)
-    topic_dir = os.path.join(root, "topics")
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(lambda df, bid: publish_updates(df, topic_dir, bid))
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def read_results_feed(spark, topic_dir: str) -> DataFrame:
     """What each tenant's subscriber ends with: the last message per window, parsed back."""
     msgs = topics.read_topic(spark, topic_dir)

@@ -75,32 +75,27 @@ def update_reports(batch_ledger: DataFrame, tenants: DataFrame, paths: IngestPat
     carry the load advice (``read_advice``). Updated reports are also published
     on the REPORT topic.
     """
-    from sitesense.operators.monitoring import advice, ingest_periods, period_start
+    from sitesense.operators.monitoring import advice, ingest_periods, period_start, report_messages
     from sitesense.sources import topics
     from sitesense.streaming.analytics import merge_keyed
 
     spark = batch_ledger.sparkSession
     keyed = batch_ledger.join(F.broadcast(tenants.select("tenant", "report_period_s")), ["tenant"])
-    touched = keyed.select("tenant", period_start(F.col("ingest_ts"), F.col("report_period_s")).alias("period_start")).distinct()
-    days = [r[0] for r in batch_ledger.select("ingest_date").distinct().collect()]
+    start = period_start(F.col("ingest_ts"), F.col("report_period_s"))
+    touched = keyed.select("tenant", "report_period_s", start.alias("period_start")).distinct().checkpoint()
+    # A period may begin or end on another day than the batch's own messages.
+    end = F.col("period_start") + F.make_interval(secs=F.col("report_period_s") - 1)
+    spans = touched.select(F.explode(F.sequence(F.to_date("period_start"), F.to_date(end))).alias("day"))
+    days = [r["day"] for r in spans.distinct().collect()]
     ledger = spark.read.parquet(paths.ledger).filter(F.col("ingest_date").isin(days))
-    periods = ingest_periods(ledger, tenants).join(touched, ["tenant", "period_start"], "left_semi")
+    periods = ingest_periods(ledger, tenants).join(touched.drop("report_period_s"), ["tenant", "period_start"], "left_semi")
     periods = periods.withColumn("advice", advice(F.col("messages"), F.col("scale_out_below"), F.col("scale_in_at")))
     periods = periods.withColumn("average_ingestion_time", F.col("report_period_s") / F.col("messages"))
-    periods = periods.checkpoint(eager=True)
-    merge_keyed(spark, periods, paths.reports, ["tenant", "period_start"], ["tenant"])
-    value = F.to_json(F.struct(
-        F.col("tenant"),
-        F.date_format("period_start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("period_start"),
-        F.col("messages").cast("string").alias("messages"),
-        F.col("period_fields").cast("string").alias("period_fields"),
-        F.col("average_ingestion_time").cast("string").alias("average_ingestion_time"),
-    ))
-    msgs = periods.select(
-        F.lit("REPORT").alias("topic"), F.lit(0).alias("partition"), F.lit(batch_id).cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"),
-    )
-    topics.publish(msgs, paths.topics)
+    periods = periods.withColumn("report_date", F.to_date("period_start")).checkpoint(eager=True)
+    merge_keyed(spark, periods, paths.reports, ["tenant", "period_start"], ["report_date"])
+    reports = read_reports(spark, paths).join(touched.drop("report_period_s"), ["tenant", "period_start"], "left_semi")
+    messages = report_messages(reports)
+    topics.publish(topics.as_messages(messages, F.col("topic"), F.col("value")).withColumn("offset", F.lit(batch_id).cast("long")), paths.topics)
 
 
 def read_reports(spark, paths: IngestPaths) -> DataFrame:
