@@ -96,10 +96,10 @@ def decoded_columns(df: DataFrame) -> DataFrame:
 DECODED = ["topic", "partition", "offset", "tenant", "part_id", "ts_date", "ts_time", "room", "x", "y", "z"]
 
 
-def decode_events(routed: DataFrame) -> DataFrame:
-    """Well-formed messages of tenant topics as typed, unvalidated records."""
+def decode_events(routed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Well-formed messages of tenant topics as typed, unvalidated records, with ``extra`` columns kept."""
     df = decoded_columns(with_payload(routed).filter("well_formed"))
-    return distinct_messages(df.select(*DECODED))
+    return distinct_messages(df.select(*DECODED, *extra))
 
 
 def unknown_topic_report(messages: DataFrame, sensors: DataFrame) -> DataFrame:

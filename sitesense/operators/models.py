@@ -159,19 +159,19 @@ def whereabouts_scores(room_readings: DataFrame, split_day: str, validation_days
     )
 
 
-def room_demand_forecast(room_readings: DataFrame, rooms: DataFrame, horizon_days: int = 7, history_days: int = 28) -> DataFrame:
+def room_demand_forecast(room_readings: DataFrame, rooms: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Expected visits per room and hour for the days after the last reading.
 
-    Seasonal average: the mean visits of the same weekday and hour over the
-    last ``history_days`` days of history.
+    The mean of the same weekday and hour over all full days of history. A day
+    counts for a tenant when any of its rooms was used; the last day, which may
+    still be going on, doesn't.
     """
-    last_day = room_readings.agg(F.max(F.to_date("event_ts")).alias("d")).first()["d"]
-    last = F.lit(last_day)
-    hist = room_readings.filter(F.to_date("event_ts") > F.date_sub(last, history_days))
-    counts = hist.groupBy("tenant", "room", F.dayofweek("event_ts").alias("dow"), F.hour("event_ts").alias("hour")).agg(
-        F.count("*").alias("visits")
-    )
-    rate = counts.withColumn("expected_visits", F.col("visits") / F.lit(history_days / 7.0))
+    dated = room_readings.withColumn("date", F.to_date("event_ts")).withColumn("dow", F.dayofweek("date"))
+    last = F.lit(dated.agg(F.max("date").alias("d")).first()["d"])
+    history = dated.filter(F.col("date") < last)
+    days = history.groupBy("tenant", "dow").agg(F.count_distinct("date").alias("days"))
+    counts = history.groupBy("tenant", "room", "dow", F.hour("event_ts").alias("hour")).agg(F.count("*").alias("visits"))
+    rate = counts.join(days, ["tenant", "dow"]).withColumn("expected_visits", F.col("visits") / F.col("days")).drop("days")
     grid = (
         rooms.select("tenant", "room").distinct()
         .withColumn("day", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))))

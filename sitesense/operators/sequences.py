@@ -173,12 +173,12 @@ def room_transitions(room_readings: DataFrame) -> DataFrame:
 
 def room_occupancy(room_readings: DataFrame) -> DataFrame:
     """People in each room at every instant a stay in it opens or exits."""
-    room_width = bucket_width(room_readings, ["tenant", "room"])
     s = stays(room_readings)
     entries = s.select("tenant", "room", F.col("event_ts").alias("ts"), F.lit(1).alias("delta"))
     exits = s.filter(F.col("left_ts").isNotNull()).select("tenant", "room", F.col("left_ts").alias("ts"), F.lit(-1).alias("delta"))
+    # One row a second at most, so an hour of a room stays small however busy it is.
     net = entries.unionByName(exits).groupBy("tenant", "room", "ts").agg(F.sum("delta").cast("long").alias("net"))
-    occ = running_sum(net, ["tenant", "room"], ["ts"], "net", "people", ts_col="ts", bucket_seconds=room_width)
+    occ = running_sum(net, ["tenant", "room"], ["ts"], "net", "people", ts_col="ts", bucket_seconds=ORDER_BUCKET_SECONDS)
     return occ.select("tenant", "room", "ts", "people")
 
 
@@ -221,3 +221,28 @@ def sensor_silence(readings: DataFrame, gap_seconds: int, as_of: str) -> DataFra
     )
     out = gaps.unionByName(tail)
     return out.withColumn("silent_seconds", (F.unix_seconds("silent_until") - F.unix_seconds("silent_from")).cast("long"))
+
+
+def contact_trace(room_readings: DataFrame, tenant: str, person: int, start: str, end: str) -> DataFrame:
+    """Everyone who was in a room together with ``person`` between ``start`` and ``end``.
+
+    Stays are cut at full hours, and pieces meet by room and hour, so no task holds
+    more than an hour of one room. Stays that never end don't count.
+    """
+    low, high = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    closed = stays(room_readings.filter(F.col("tenant") == tenant)).filter(F.col("left_ts").isNotNull())
+    cut = closed.select("part_id", "room", F.greatest("event_ts", low).alias("a"), F.least("left_ts", high).alias("b")).filter(F.col("a") < F.col("b"))
+    hour = F.explode(F.sequence(F.date_trunc("hour", "a"), F.date_trunc("hour", "b"), F.expr("interval 1 hour")))
+    piece = cut.withColumn("hour", hour).withColumns({
+        "a": F.greatest("a", "hour"),
+        "b": F.least(F.col("b"), F.col("hour") + F.expr("interval 1 hour")),
+    }).checkpoint()
+    index = piece.filter(F.col("part_id") == person).select("room", "hour", F.col("a").alias("from"), F.col("b").alias("until"))
+    met = piece.filter(F.col("part_id") != person).join(index, ["room", "hour"])
+    met = met.select("part_id", "room", F.greatest("a", "from").alias("a"), F.least("b", "until").alias("b")).filter(F.col("a") < F.col("b"))
+    return met.groupBy("part_id").agg(
+        F.sum(F.unix_seconds("b") - F.unix_seconds("a")).cast("long").alias("seconds"),
+        F.min("a").alias("first_ts"),
+        F.max("b").alias("last_ts"),
+        F.count_distinct("room").alias("rooms"),
+    )

@@ -19,6 +19,11 @@ DEFAULT_MATRIX_TENANT = "alder_house"
 TREND_FIRST_DAY = "2026-02-02"
 TREND_LAST_DAY = "2026-03-01"
 
+# Whom and when ``contact_trace`` looks at when not told otherwise.
+TRACED_PERSON = 1000000
+TRACE_START = "2026-02-09 00:00:00"
+TRACE_END = "2026-02-23 00:00:00"
+
 
 def daily_room_matrix(spark: SparkSession, data_dir: str, tenant: str = DEFAULT_MATRIX_TENANT) -> DataFrame:
     """How many times each person visited each room of ``tenant`` per day; one column per room."""
@@ -123,3 +128,21 @@ def _published(spark: SparkSession, rows: DataFrame, name: str, topic: F.Column)
     back = topics.read_topic(spark, path)
     parsed = back.select(F.from_json(back["value"].cast("string"), rows.schema).alias("r"))
     return parsed.select("r.*")
+
+
+def contact_trace(
+    spark: SparkSession,
+    data_dir: str,
+    tenant: str = DEFAULT_MATRIX_TENANT,
+    person: int = TRACED_PERSON,
+    start: str = TRACE_START,
+    end: str = TRACE_END,
+) -> DataFrame:
+    """Everyone who shared a room with a person in a period: for how long, when and in how many rooms."""
+    readings = Inputs(spark, data_dir, tenants=[tenant]).room_readings_once()
+    return S.contact_trace(readings, tenant, person, start, end)
+
+
+def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the published figures of each room and day changed as late readings came in."""
+    return A.daily_restatement(Inputs(spark, data_dir).room_readings())

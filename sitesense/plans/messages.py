@@ -17,6 +17,10 @@ from sitesense.sources import stores, topics
 
 # End of the trailing window served by ``sliding_window``.
 SLIDING_WINDOW_END = "2026-02-20 12:00:00"
+# Folders that the per-person topics of a tenant share.
+KEYED_BUCKETS = 16
+# Tasks that ``repartition_stream`` deals the stream to.
+STREAM_PARTS = 5
 
 
 def topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,24 +114,60 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("topic", "key", back["value"].cast("string").alias("value"))
 
 
-def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading published to its person's own topic, keyed by the person id; read back."""
+def _publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each reading on its person's topic, keyed by the person, and read the topics back.
+
+    People are many, so their topics share a folder for each tenant and bucket of people.
+    """
     r = Inputs(spark, data_dir).readings()
-    out_topic = F.concat(F.col("tenant"), F.lit("."), F.col("part_id").cast("string"))
     msgs = r.select(
-        out_topic.alias("topic"),
+        F.concat(F.col("tenant"), F.lit("."), F.col("part_id").cast("string")).alias("out_topic"),
         F.col("topic").alias("src_topic"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
         F.col("part_id").cast("string").cast("binary").alias("key"),
         _encoded(r).cast("binary").alias("value"),
+        "tenant",
+        F.pmod(F.xxhash64("part_id"), F.lit(KEYED_BUCKETS)).alias("bucket"),
     )
     path = os.path.join(run_folder(spark, "keyed-split"), "topics")
-    msgs.write.mode("append").partitionBy("topic").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(
-        "src_topic", "src_partition", "src_offset", F.col("topic").alias("out_topic"), F.col("key").cast("string").alias("key")
-    )
+    msgs.write.mode("append").partitionBy("tenant", "bucket").parquet(path)
+    return spark.read.parquet(path)
+
+
+def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading published to its person's own topic, keyed by the person id; read back."""
+    back = _publish_keyed(spark, data_dir)
+    return back.select("src_topic", "src_partition", "src_offset", "out_topic", F.col("key").cast("string").alias("key"))
+
+
+def keyed_split_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the per-person topics with their values parsed, to check keys and contents."""
+    back = _publish_keyed(spark, data_dir)
+    members = "part_id long, ts_date string, ts_time string, room string, X int, Y int, Z int"
+    value = F.from_json(back["value"].cast("string"), members).alias("v")
+    read = back.select(F.col("out_topic").alias("topic"), F.col("key").cast("string").alias("key"), value)
+    return read.select("topic", "key", "v.part_id", "v.ts_date", "v.ts_time", "v.room", F.col("v.X").alias("x"), F.col("v.Y").alias("y"), F.col("v.Z").alias("z"))
+
+
+def repartition_stream(spark: SparkSession, data_dir: str, parts: int = STREAM_PARTS) -> DataFrame:
+    """The tenants' messages dealt evenly to ``parts`` tasks, with the part that handled each.
+
+    Messages are dealt by identity, so a busy sensor's messages go to all parts.
+    """
+    inp = Inputs(spark, data_dir)
+    source = topics.subscribe_table(spark, data_dir, "messages")
+    root = run_folder(spark, "repartition")
+    out = os.path.join(root, "handled")
+
+    def batch(df: DataFrame, _id: int) -> None:
+        routed = M.topic_route(df, inp.sensors).select(*M.MESSAGE_KEY, "tenant")
+        dealt = routed.repartition(parts, *M.MESSAGE_KEY).withColumn("part", F.spark_partition_id())
+        stores.append_new(dealt, out, M.MESSAGE_KEY, ["tenant"])
+
+    query = source.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint")).foreachBatch(batch)
+    query.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema("topic string, partition int, offset long, part int, tenant string").parquet(out).select(*M.MESSAGE_KEY, "tenant", "part")
 
 
 def unknown_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:

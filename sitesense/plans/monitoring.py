@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesense.config import run_folder
+from sitesense.config import STREAM_STORE_PREFIX, run_folder
 from sitesense.operators import monitoring as Mo
 from sitesense.operators import sequences as S
-from sitesense.operators.messages import topic_owners
+from sitesense.operators.messages import MESSAGE_KEY, decode_events, topic_owners
 from sitesense.plans.inputs import Inputs
-from sitesense.sources import topics
+from sitesense.sources import stores, topics
 
 # Gap and as-of time of the silence report.
 SILENCE_GAP_SECONDS = 24 * 3600
@@ -114,3 +114,28 @@ def arrival_closed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     msgs = inp.validated(extra=("n_fields",)).select("tenant", "topic", "partition", "offset", "ingest_ts", "n_fields")
     return arrival_closed_reports(msgs, inp.tenants)
+
+
+def lost_message_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the messages that the stream stores lost once more, and return them.
+
+    Each message written gets a receipt. A second pass runs over the old and the new
+    receipts and must find nothing left.
+    """
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "recovery")
+    store, written = os.path.join(root, "stores"), os.path.join(root, "receipts")
+    received = decode_events(inp.routed(), extra=("ingest_ts",)).withColumn("store", F.concat(F.lit(STREAM_STORE_PREFIX), F.col("tenant")))
+    columns = ["store", "tenant", "topic", "partition", "offset", "ingest_ts", "part_id", "ts_date", "ts_time", "room", "x", "y", "z"]
+    receipts = inp.store_receipts.select(*Mo.STORE_KEY)
+    for number in range(2):
+        lost = received.join(receipts, Mo.STORE_KEY, "left_anti").select(*columns)
+        stores.append_new(lost, store, MESSAGE_KEY, ["store"], distinct=True)
+        kept = spark.read.schema(lost.schema).parquet(store)
+        if number == 0:
+            found = kept.count()
+            kept.select(*Mo.STORE_KEY).write.parquet(written)
+            receipts = receipts.unionByName(spark.read.schema("store string, topic string, partition int, offset long").parquet(written))
+    if kept.count() != found:
+        raise RuntimeError("messages were still missing after they had been written again")
+    return kept.select(*columns)

@@ -72,10 +72,11 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream_store(spark, paths)
 
 
-def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stream ingest stopped midway, restarted from its checkpoint with its last batch replayed.
 
-    The message log is laid out as ``files`` files (rows unchanged) and the
+    The message log is laid out as ``files`` files (rows unchanged; by default as
+    many as the log is read in, four at least) and the
     first half is published; the query runs, its last commit is withdrawn as if
     it had crashed before committing, the rest of the log is published and the
     query restarts from the checkpoint. The store must hold every valid message
@@ -87,13 +88,14 @@ def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int = 4) -> D
     log_dir = os.path.join(root, "log")
     paths = SI.IngestPaths(os.path.join(root, "ingest"))
     msgs = Inputs(spark, data_dir).messages()
+    files = files or max(4, msgs.rdd.getNumPartitions())
     cut = msgs.select(F.percentile_approx(F.unix_micros("timestamp"), 0.5).alias("m")).first()["m"]
     first = msgs.filter(F.unix_micros("timestamp") <= cut)
     rest = msgs.filter(F.unix_micros("timestamp") > cut)
     topics.publish_log(first, os.path.join(log_dir, "part=1"), max(1, files // 2))
 
     def source():
-        return topics.subscribe(spark, log_dir, max_files_per_trigger=1)
+        return topics.subscribe(spark, log_dir, max_files_per_trigger=max(1, files // 4))
 
     run_stream_ingest(spark, data_dir, paths, source())
     replay_last_batch(spark, paths.checkpoint("ingest"))

@@ -166,10 +166,8 @@ def start_stream_ingest(
 def raw_batch(batch: DataFrame, sensors: DataFrame, path: str) -> None:
     """Decode one micro-batch of messages into the raw (unvalidated) store."""
     routed = topic_route(spread(batch), sensors)
-    decoded = decode_events(routed.select("topic", "partition", "offset", "ingest_ts", "value", "tenant"))
-    ingest = routed.select(*MESSAGE_KEY, "ingest_ts").dropDuplicates(MESSAGE_KEY)
-    rows = decoded.join(ingest, MESSAGE_KEY).withColumn("ingest_date", F.to_date("ingest_ts"))
-    append_new(rows.select(*RAW_COLUMNS), path, MESSAGE_KEY, ["ingest_date"])
+    rows = decode_events(routed, extra=("ingest_ts",)).withColumn("ingest_date", F.to_date("ingest_ts"))
+    append_new(rows.select(*RAW_COLUMNS), path, MESSAGE_KEY, ["ingest_date"], distinct=True)
 
 
 def start_stream_append(messages: DataFrame, sensors: DataFrame, paths: IngestPaths) -> StreamingQuery:
