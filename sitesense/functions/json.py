@@ -120,3 +120,29 @@ def string_member(parsed: Column, name: str) -> Column:
 def member_count(value_text: Column) -> Column:
     """Number of top-level members of an object payload (null for other values)."""
     return F.size(F.json_object_keys(value_text))
+
+
+def members(value_text: Column) -> Column:
+    """``name`` and ``json_type`` of each top-level member of an object payload.
+
+    The types are string, boolean, null, object, array, integer (a number written
+    without fraction and exponent, of any size) and number.
+    """
+    texts = F.from_json(value_text, "map<string,string>")
+
+    def describe(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        json_type = (
+            F.when(kind.isin(*_INTEGER_TYPES), "integer")
+            .when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean")
+            .when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            # Only the written number tells 1.0 from 1 once it doesn't fit 64 bits.
+            .when(F.element_at(texts, entry["key"]).rlike("^-?[0-9]+$"), "integer")
+            .otherwise("number")
+        )
+        return F.struct(entry["key"].alias("name"), json_type.alias("json_type"))
+
+    return F.transform(F.map_entries(F.from_json(value_text, "map<string,variant>")), describe)

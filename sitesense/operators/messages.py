@@ -8,7 +8,7 @@ de-duplicating shuffle carries a few narrow columns instead of raw payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesense.functions import json as J
@@ -127,3 +127,31 @@ def duplicate_delivery_audit(messages: DataFrame) -> DataFrame:
         (F.sum("copies") - F.count("*")).cast("long").alias("redelivered"),
         F.max("copies").cast("long").alias("max_copies"),
     )
+
+
+def payload_schema_profile(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Top-level members that each tenant's sensors send, by JSON type, with how often and since when.
+
+    ``share`` is the part of the tenant's well-formed messages that have the member
+    with that type. Members inside nested objects aren't listed.
+    """
+    sent = with_payload(topic_route(messages, sensors)).filter("well_formed")
+    once = distinct_messages(sent.select(*MESSAGE_KEY, "tenant", "ingest_ts", J.members(F.col("_text")).alias("members")))
+    # The message itself counts as a member without a name, which gives the tenant's total in the same pass.
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("json_type")))
+    each = once.select("tenant", "topic", "ingest_ts", F.explode(F.concat("members", whole)).alias("m"))
+    by_topic = each.groupBy("tenant", "topic", F.col("m.name").alias("member"), F.col("m.json_type").alias("json_type")).agg(
+        F.count("*").alias("messages"), F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen")
+    )
+    profile = by_topic.groupBy("tenant", "member", "json_type").agg(
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("topics"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    total = F.max(F.when(F.col("member").isNull(), F.col("messages"))).over(Window.partitionBy("tenant"))
+    return (
+        profile.withColumn("share", F.col("messages") / total)
+        .filter(F.col("member").isNotNull())
+        .select("tenant", "member", "json_type", "messages", "topics", "share", "first_seen", "last_seen")
+    )

@@ -40,6 +40,12 @@ def malformed_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.malformed_per_topic(Inputs(spark, data_dir).messages("topic", "partition", "offset", "value"))
 
 
+def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that each tenant's sensors send, with JSON types and frequency, to notice changed payloads."""
+    inp = Inputs(spark, data_dir)
+    return M.payload_schema_profile(inp.messages("topic", "partition", "offset", "timestamp", "value"), inp.sensors)
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed room or position records of well-formed tenant messages, not validated."""
     return Inputs(spark, data_dir).decoded()

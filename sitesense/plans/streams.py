@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitesense.config import STREAM_STORE_PREFIX, run_folder
+from sitesense.config import BATCH_STORE_PREFIX, STREAM_STORE_PREFIX, run_folder
 from sitesense.operators import validate as V
 from sitesense.operators.messages import MESSAGE_KEY
 from sitesense.plans.inputs import Inputs
@@ -23,6 +23,8 @@ from sitesense.streaming.state import read_latest, upsert_latest
 
 # Event date rebuilt by ``store_day_rewrite`` when none is given.
 REWRITE_DAY = "2026-02-10"
+# Tenant and person that ``person_erasure`` erases when none is given.
+ERASED_PERSON = ("alder_house", 1000001)
 # Micro-batch trigger of the analytics stream and its partitions.
 ANALYTICS_TRIGGER = "6 seconds"
 ANALYTICS_PARTITIONS = 8
@@ -309,6 +311,24 @@ def store_day_rewrite(spark: SparkSession, data_dir: str, day: str = REWRITE_DAY
     return out.select("tenant", "event_date", *[c for c in STREAM_COLUMNS if c != "tenant"])
 
 
+def person_erasure(spark: SparkSession, data_dir: str, tenant: str = ERASED_PERSON[0], part_id: int = ERASED_PERSON[1]) -> DataFrame:
+    """Erase a person's readings from a tenant's stream and batch stores, and report what was removed.
+
+    Both ingest jobs fill the stores of all tenants first; other tenants' stores stay as they are.
+    """
+    from sitesense.plans.batch import run_batch_ingest
+
+    root = run_folder(spark, "person-erasure")
+    stream_paths = SI.IngestPaths(os.path.join(root, "stream"))
+    run_stream_ingest(spark, data_dir, stream_paths)
+    batch_store = run_batch_ingest(spark, data_dir, os.path.join(root, "batch"))["store"]
+    reports = [
+        stores.erase_person(spark, path, prefix + tenant, part_id, run_folder(spark, "erasure"))
+        for path, prefix in ((stream_paths.store, STREAM_STORE_PREFIX), (batch_store, BATCH_STORE_PREFIX))
+    ]
+    return reports[0].unionByName(reports[1])
+
+
 def unify_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from file ingest and from stream ingest in one dataset with their origin."""
     from sitesense.plans.batch import run_batch_ingest

@@ -73,6 +73,39 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def erase_person(spark: SparkSession, path: str, store: str, part_id: int, work: str) -> DataFrame:
+    """Delete a person's rows from one store; report each date that held some.
+
+    ``path`` holds stores partitioned by ``store`` and ``event_date``. Only the dates
+    that hold the person are rewritten. Their other rows are first written to
+    ``work``, a new folder, so a run that breaks off can be finished from there.
+    The result has ``store, event_date, rows_before, removed, rows_after``, the last
+    counted in the store afterwards.
+    """
+    is_person = F.coalesce(F.col("part_id") == part_id, F.lit(False))
+
+    def rows() -> DataFrame:
+        return spark.read.parquet(path).filter(F.col("store") == store)
+
+    per_date = rows().groupBy("event_date").agg(F.count("*").alias("rows_before"), F.count_if(is_person).alias("removed"))
+    held = per_date.filter("removed > 0").checkpoint()
+    kept_on = {r["event_date"]: r["rows_before"] - r["removed"] for r in held.collect()}
+    if kept_on:
+        staged = os.path.join(work, "kept")
+        rows().filter(F.col("event_date").isin(list(kept_on)) & ~is_person).write.partitionBy("store", "event_date").parquet(staged)
+        schema = rows().schema
+        if any(kept_on.values()):
+            overwrite_partitions(spark.read.schema(schema).parquet(staged), path, ["store", "event_date"])
+        nothing = spark.createDataFrame([], schema).drop("store", "event_date")
+        for date in (d for d, kept in kept_on.items() if not kept):
+            # A partition without rows can't be part of a dynamic overwrite.
+            nothing.write.mode("overwrite").parquet(os.path.join(path, f"store={store}", f"event_date={date}"))
+    left = rows().groupBy("event_date").agg(F.count("*").alias("rows_after"))
+    return held.join(left, "event_date", "left").select(
+        F.lit(store).alias("store"), "event_date", "rows_before", "removed", F.coalesce("rows_after", F.lit(0)).alias("rows_after")
+    )
+
+
 def versioned_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version:012d}")
 
