@@ -53,29 +53,43 @@ def stationary_room_share(matrix: DataFrame, rooms: DataFrame) -> DataFrame:
     return nodes.unionByName(edges).groupBy("tenant").applyInPandas(_stationary, "tenant string, room string, share double")
 
 
-def hourly_profile(room_readings: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per room, its share of visits in each hour of the day (24 values, zero for unused hours)."""
-    per_hour = room_readings.groupBy("tenant", "room", F.hour("event_ts").alias("hour")).agg(F.count("*").alias("c"))
-    grid = rooms.select("tenant", "room").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    full = grid.join(per_hour, ["tenant", "room", "hour"], "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    total = F.sum("c").over(Window.partitionBy("tenant", "room"))
-    full = full.withColumn("share", F.when(total > 0, F.col("c") / total).otherwise(F.lit(0.0)))
-    return full.groupBy("tenant", "room").agg(
-        F.sum("c").cast("long").alias("visits"),
-        F.transform(F.array_sort(F.collect_list(F.struct("hour", "share"))), lambda s: s["share"]).alias("profile"),
-    )
+def usage_profile(room_use: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each room's ``visits`` and how they spread over the hours of working days and of weekends.
+
+    ``profile`` has 48 shares, 24 for Monday to Friday first; it is all zero for an unused room.
+    """
+    hour = F.hour("event_ts") + F.when(F.dayofweek("event_ts").isin(1, 7), 24).otherwise(0)
+    per_hour = room_use.groupBy("tenant", "room", hour.alias("hour")).agg(F.count("*").alias("n"))
+    used = per_hour.groupBy("tenant", "room").agg(F.sum("n").alias("visits"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("by_hour"))
+    every = rooms.select("tenant", "room").distinct().join(used, ["tenant", "room"], "left")
+    share = lambda h: F.coalesce(F.try_element_at("by_hour", h) / F.col("visits"), F.lit(0.0))
+    return every.select("tenant", "room", F.coalesce("visits", F.lit(0)).alias("visits"), F.transform(F.sequence(F.lit(0), F.lit(47)), share).alias("profile"))
 
 
-def room_usage_clusters(profiles: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
-    """Group rooms whose hourly use looks alike (k-means on the 24-hour profile)."""
+def room_usage_clusters(profiles: DataFrame, most: int = 6, seed: int = 7) -> DataFrame:
+    """Group rooms whose use through the day and week looks alike (k-means on the profile).
+
+    The number of groups, at most ``most``, is the one that separates the rooms best by
+    silhouette. Clusters are numbered from 0; unused rooms have none. ``peak_hour`` is the
+    busiest hour of the day.
+    """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.evaluation import ClusteringEvaluator
     from pyspark.ml.functions import array_to_vector
 
-    data = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    out = model.transform(data)
-    peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
-    return out.select("tenant", "room", F.col("cluster").cast("int").alias("cluster"), "visits", peak.cast("int").alias("peak_hour"))
+    # One row for each room; every fit reads this copy instead of counting all readings again.
+    known = profiles.checkpoint()
+    used = known.filter("visits > 0").withColumn("features", array_to_vector("profile")).orderBy("tenant", "room").coalesce(1)
+    different = used.select("profile").distinct().count()
+    best, found = -2.0, used.select("tenant", "room", F.lit(0).alias("cluster"))
+    for k in range(2, min(most, different - 1) + 1):
+        grouped = KMeans(k=k, seed=seed, predictionCol="cluster").fit(used).transform(used)
+        score = ClusteringEvaluator(predictionCol="cluster").evaluate(grouped)
+        if score > best:
+            best, found = score, grouped.select("tenant", "room", "cluster")
+    by_hour = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.get("profile", h) + F.get("profile", h + 24))
+    peak = F.when(F.col("visits") > 0, F.array_position(by_hour, F.array_max(by_hour)) - 1)
+    return known.join(found, ["tenant", "room"], "left").select("tenant", "room", "cluster", "visits", peak.cast("int").alias("peak_hour"))
 
 
 def conditional_mode(room_readings: DataFrame, keys: list[str], name: str) -> DataFrame:

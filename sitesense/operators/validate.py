@@ -122,11 +122,21 @@ def room_readings(validated: DataFrame) -> DataFrame:
     return readings(validated).filter(F.col("room").isNotNull())
 
 
+def history_readings(history: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Room readings of old exports: rows with a person, a valid time and a known room, repeated rows once."""
+    timed = history.filter(
+        F.col("part_id").isNotNull() & F.coalesce(valid_date_text(F.col("ts_date")) & valid_time_text(F.col("ts_time")), F.lit(False))
+    ).withColumn("event_ts", parse_event_time(F.col("ts_date"), F.col("ts_time")))
+    known = canonical_rooms(timed, lookup).filter(F.col("canonical").isNotNull())
+    return known.select("tenant", "part_id", "event_ts", F.col("canonical").alias("room")).distinct()
+
+
 __all__ = [
     "MESSAGE_KEY",
     "REASONS",
     "VALIDATED",
     "canonical_rooms",
+    "history_readings",
     "readings",
     "require_fields",
     "room_lookup",

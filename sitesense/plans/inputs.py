@@ -89,6 +89,10 @@ class Inputs:
         cols = ["tenant", "part_id", "event_ts", "ingest_ts", "topic", "partition", "offset", "room"]
         return self.room_readings().select(*cols).checkpoint(eager=True)
 
+    def past_room_readings(self) -> DataFrame:
+        """Room readings of the weeks before the message log, from old exports."""
+        return V.history_readings(self.tables.room_history(), self.lookup)
+
     def readings_once(self) -> DataFrame:
         """All readings validated once and written to the checkpoint folder (see ``room_readings_once``)."""
         return self.readings().checkpoint(eager=True)

@@ -30,9 +30,12 @@ def whereabouts_model(spark: SparkSession, data_dir: str, split_day: str = WHERE
 
 
 def room_usage_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rooms grouped by how alike their use through the day is, to guide lighting and ventilation."""
+    """Rooms grouped by how alike their use through day and week is, to guide lighting and ventilation.
+
+    Learned from the exports of earlier weeks, which show long-run habits.
+    """
     inp = Inputs(spark, data_dir)
-    return Md.room_usage_clusters(Md.hourly_profile(inp.room_readings(), inp.rooms))
+    return Md.room_usage_clusters(Md.usage_profile(inp.past_room_readings(), inp.rooms))
 
 
 def room_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,6 @@ class Tables:
 
     def store_receipts(self) -> DataFrame:
         return self.read("store_receipts", "store", "topic", "partition", "offset", "stored_at", "consumer")
+
+    def room_history(self) -> DataFrame:
+        return self.read("room_history", "tenant", "part_id", "ts_date", "ts_time", "room")
