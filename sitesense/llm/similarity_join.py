@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ BUCKET_SETS = 200
 
 # Sets of a bucket that can't be split further that all its blocks are compared with.
 PIVOTS = 16
+EVERY_BLOCK = -1
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,12 @@ def _sample_sets(texts: pa.Array) -> list[pa.Array]:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """``node``, ``doc_id`` and ``bucket`` for all sets that share a bucket with others."""
+    """A row for each set and bucket that it shares with others: ``node, doc_id, bucket, run, block, met``.
+
+    ``met`` says where the set is in every run: first each run's undivided bucket, then its
+    block there, EVERY_BLOCK for one that all blocks have. So two sets tell by themselves
+    whether an earlier run has compared them.
+    """
     runs = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("samples", r * MAX_DEPTH + 1, MAX_DEPTH)))
     rest = sets.select("node", "doc_id", runs.alias("run", "path")).withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
     done = []
@@ -87,12 +94,20 @@ def _buckets(sets: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("size") / BUCKET_SETS).cast("int")
     place = F.xxhash64("bucket", "node")
     is_pivot = (blocks > 1) & (F.pmod(place, F.lit(1_000_003)) < F.lit(1_000_003.0 * PIVOTS) / F.col("size"))
-    own = F.pmod(F.shiftrightunsigned(place, 20), blocks).cast("int")
-    block = F.explode(F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own)))
-    return out.withColumn("block", block).select("node", "doc_id", F.xxhash64("bucket", "block").alias("bucket"))
+    own = F.when(is_pivot, EVERY_BLOCK).otherwise(F.pmod(F.shiftrightunsigned(place, 20), blocks)).cast("int")
+    spot = F.struct("run", "bucket", own.alias("own"), blocks.alias("blocks"))
+    spots = out.groupBy("node", "doc_id").agg(*[F.max(F.when(F.col("run") == r, spot)).alias(f"in_{r}") for r in range(RUNS)])
+    whole = [F.coalesce(F.col(f"in_{r}.bucket"), F.xxhash64("node", F.lit(r))) for r in range(RUNS)]
+    part = [F.coalesce(F.col(f"in_{r}.own"), F.lit(0)).cast("long") for r in range(RUNS)]
+    each = spots.select("node", "doc_id", F.array(*whole, *part).alias("met"), F.explode(F.array_compact(F.array(*[f"in_{r}" for r in range(RUNS)]))).alias("at"))
+    every = F.sequence(F.lit(0), F.col("at.blocks") - 1)
+    block = F.explode(F.when(F.col("at.own") == EVERY_BLOCK, every).otherwise(F.array("at.own")))
+    return each.withColumn("block", block).select("node", "doc_id", F.xxhash64("at.bucket", "block").alias("bucket"), "at.run", "block", "met")
 
 
-_MEMBER = pa.schema([("part", pa.int32()), ("bucket", pa.int64()), ("node", pa.binary()), ("shingles", pa.binary())])
+_MEMBER = pa.schema(
+    [("part", pa.int32()), ("bucket", pa.int64()), ("run", pa.int32()), ("block", pa.int32()), ("node", pa.binary()), ("met", pa.binary()), ("shingles", pa.binary())]
+)
 
 
 def _with_shingles(docs: pa.Table, members: pa.Table, parts: int) -> pa.Table:
@@ -106,7 +121,9 @@ def _with_shingles(docs: pa.Table, members: pa.Table, parts: int) -> pa.Table:
     hashes, starts = _shingles(texts)
     small = (hashes >> np.uint64(32)).astype(np.uint32)
     sets = {doc: small[a:b].tobytes() for doc, a, b in zip(chosen, starts[:-1], starts[1:], strict=True)}
-    return pa.table([members.column("part"), members.column("bucket"), members.column("node"), pa.array([sets[d] for d in members.column("doc_id").to_pylist()], pa.binary())], schema=_MEMBER)
+    met = pc.list_flatten(members.column("met")).to_numpy().reshape(-1, 2 * RUNS)
+    packed = [pa.array([row.tobytes() for row in met], pa.binary()), pa.array([sets[d] for d in members.column("doc_id").to_pylist()], pa.binary())]
+    return pa.table([*(members.column(c) for c in ("part", "bucket", "run", "block", "node")), *packed], schema=_MEMBER)
 
 
 def similar_pairs(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -122,14 +139,28 @@ def similar_pairs(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
+def _first_meetings(whole: np.ndarray, part: np.ndarray, run: int, block: int) -> np.ndarray:
+    """A square table: which members of a block no earlier run or block has brought together."""
+    new = ~np.eye(len(whole), dtype=bool)
+    everywhere = part == EVERY_BLOCK
+    for r in range(run):
+        together = (part[:, None, r] == part[None, :, r]) | everywhere[:, None, r] | everywhere[None, :, r]
+        new &= ~(together & (whole[:, None, r] == whole[None, :, r]))
+    if block:
+        new &= ~(everywhere[:, None, run] & everywhere[None, :, run])
+    return new
+
+
 _LINK = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("links", pa.int64())])
 
 
 def _compare(members: pa.Table) -> pa.Table:
-    """Each member that is similar to others, with the first of them it is connected to."""
+    """Each member that is similar to others, with the first of them it is connected to and how many are new to it."""
     members = members.sort_by([("bucket", "ascending"), ("node", "ascending")])
     bucket, nodes = members.column("bucket").to_numpy(), members.column("node").to_pylist()
     sets = [np.unique(np.frombuffer(s, np.uint32)) for s in members.column("shingles").to_pylist()]
+    met = np.frombuffer(b"".join(members.column("met").to_pylist()), np.int64).reshape(-1, 2 * RUNS)
+    run, block = members.column("run").to_numpy(), members.column("block").to_numpy()
     edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
     a, b, links = [], [], []
     for start, end in zip(edges[:-1], edges[1:], strict=True):
@@ -139,10 +170,11 @@ def _compare(members: pa.Table) -> pa.Table:
         label, before = np.arange(end - start), None
         while before is None or (label != before).any():
             before, label = label, np.where(similar, label, end).min(1)
+        new = similar & _first_meetings(met[start:end, :RUNS], met[start:end, RUNS:], int(run[start]), int(block[start]))
         for i in np.flatnonzero(similar.sum(1) > 1).tolist():
             a.append(nodes[start + i])
             b.append(nodes[start + int(label[i])])
-            links.append(int(similar[i].sum()) - 1)
+            links.append(int(new[i].sum()))
     return pa.table([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(links, pa.int64())], schema=_LINK)
 
 
@@ -151,7 +183,7 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Documents of one class are connected by pairs of at least MIN_SIMILARITY. The
     class id is its smallest document id. ``n_links`` counts the different texts that
-    one bucket showed to be similar to the document, and is 0 when there is none.
+    the join found to be similar to the document, each once, and is 0 when there is none.
     Texts that differ only in case, punctuation or repeated passages are one text.
     A text without words, null ones included, is a class of its own. Other columns are left out.
     """
@@ -161,11 +193,11 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = described.filter("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("samples").alias("samples"))
     chunks = Chunks(texts, "doc_id")
     parts = chunks.count
-    members = _buckets(sets).select(chunks.chunk_of("doc_id").alias("chunk"), "doc_id", "node", "bucket", F.pmod("bucket", F.lit(parts)).cast("int").alias("part"))
-    filled = chunks.then(members, _with_shingles, "part int, bucket long, node binary, shingles binary")
+    members = _buckets(sets).select(chunks.chunk_of("doc_id").alias("chunk"), "doc_id", "node", "bucket", "run", "block", "met", F.pmod("bucket", F.lit(parts)).cast("int").alias("part"))
+    filled = chunks.then(members, _with_shingles, "part int, bucket long, run int, block int, node binary, met binary, shingles binary")
     links = filled.groupBy("part").applyInArrow(_compare, "a binary, b binary, links long").checkpoint()
     labels = connected_components(links)
-    counts = links.groupBy(F.col("a").alias("node")).agg(F.max("links").alias("links"))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = sets.select("node", "doc_id").join(labels.join(counts, "node", "left"), "node", "left").withColumn("class", F.coalesce("label", "node"))
     # Written out, so that Spark can split the joins where a class or a text has very many documents.
     first = named.groupBy("class").agg(F.min("doc_id").alias("class_id")).checkpoint()

@@ -57,7 +57,10 @@ def test_near_copies_share_a_class(spark, docs, rows):
     base = [(900, " ".join(long).upper() + "!")]
     found = {r.doc_id: r for r in group_near_duplicates(docs.select("doc_id", "text").union(spark.createDataFrame(changed + base, "doc_id long, text string"))).collect()}
     assert len({found[900 + i].class_id for i in range(8)}) == 1
-    assert all(found[900 + i].n_links >= 1 for i in range(8))
+    texts = {900: " ".join(long), **dict(changed)}
+    runs = {i: {tuple(w[a : a + 5]) for a in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    for i, own in runs.items():
+        assert found[i].n_links == sum(len(own & other) >= 0.8 * len(own | other) for k, other in runs.items() if k != i)
     assert {found[200 + i].class_id for i in range(4)} == {3}
     assert [(found[i].class_id, found[i].n_links) for i in (300, 301, 302)] == [(300, 0), (301, 0), (302, 0)]
 
@@ -67,6 +70,7 @@ def test_more_near_copies_than_a_bucket_holds(spark):
     texts = [(i, " ".join([*words[: i % 119], f"x{i}", *words[i % 119 + 1 :]])) for i in range(900)]
     found = group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
     assert found.filter("class_id = 0").count() == 900
+    assert found.filter("n_links > 899").count() == 0
 
 
 def test_components_of_a_chain(spark):
