@@ -136,6 +136,8 @@ def similar_pairs(sets: list[np.ndarray], threshold: float) -> np.ndarray:
         some = shared[a : a + 16_384]
         holds = np.stack([np.isin(some, s, assume_unique=True) for s in sets]).astype(np.float32)
         common += holds @ holds.T
+    # ``common`` leaves out what only one set has, which matters for a set and itself alone.
+    np.fill_diagonal(common, sizes)
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 

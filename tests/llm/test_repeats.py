@@ -3,10 +3,12 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from sitesense.llm.components import connected_components
 from sitesense.llm.repeated_bytes import remove_repeated_bytes
 from sitesense.llm.repeated_phrases import remove_repeated_passages
-from sitesense.llm.similarity_join import group_near_duplicates
+from sitesense.llm.similarity_join import group_near_duplicates, similar_pairs
 
 
 def by_id(result, *columns):
@@ -65,6 +67,11 @@ def test_near_copies_share_a_class(spark, docs, rows):
     assert [(found[i].class_id, found[i].n_links) for i in (300, 301, 302)] == [(300, 0), (301, 0), (302, 0)]
 
 
+def test_sets_of_unlike_size_are_similar_both_ways():
+    similar = similar_pairs([np.arange(94, dtype=np.uint32), np.arange(14, 99, dtype=np.uint32), np.arange(200, 230, dtype=np.uint32)], 0.8)
+    assert similar.tolist() == [[True, True, False], [True, True, False], [False, False, True]]
+
+
 def test_more_near_copies_than_a_bucket_holds(spark):
     words = [f"w{i}" for i in range(120)]
     texts = [(i, " ".join([*words[: i % 119], f"x{i}", *words[i % 119 + 1 :]])) for i in range(900)]
