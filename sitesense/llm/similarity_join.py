@@ -31,9 +31,12 @@ MAX_DEPTH = 3
 # Sets that are compared in full.
 BUCKET_SETS = 200
 
-# Sets of a bucket that can't be split further that all its blocks are compared with.
-PIVOTS = 16
-EVERY_BLOCK = -1
+# A larger bucket that no sample splits is cut into blocks of this many sets, and every
+# two blocks are compared in full.
+BLOCK_SETS = 1_000
+
+# Columns of the table of sets and shingles that is multiplied at once.
+SHINGLES_AT_ONCE = 8_192
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +73,11 @@ def _sample_sets(texts: pa.Array) -> list[pa.Array]:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """A row for each set and bucket that it shares with others: ``node, doc_id, bucket, run, block, met``.
+    """A row for each set and comparison that it takes part in: ``node, doc_id, bucket, run, block, met``.
 
-    ``met`` says where the set is in every run: first each run's undivided bucket, then its
-    block there, EVERY_BLOCK for one that all blocks have. So two sets tell by themselves
-    whether an earlier run has compared them.
+    A bucket is compared at once or by pairs of its blocks; ``bucket`` is one such
+    comparison and ``block`` the set's own block. ``met`` has the set's whole bucket in
+    every run, so two sets tell by themselves whether an earlier run has compared them.
     """
     runs = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("samples", r * MAX_DEPTH + 1, MAX_DEPTH)))
     rest = sets.select("node", "doc_id", runs.alias("run", "path")).withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
@@ -90,19 +93,14 @@ def _buckets(sets: DataFrame) -> DataFrame:
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    # What no sample splits is nearly alike: cut it into blocks that have some sets in common.
-    blocks = F.ceil(F.col("size") / BUCKET_SETS).cast("int")
-    place = F.xxhash64("bucket", "node")
-    is_pivot = (blocks > 1) & (F.pmod(place, F.lit(1_000_003)) < F.lit(1_000_003.0 * PIVOTS) / F.col("size"))
-    own = F.when(is_pivot, EVERY_BLOCK).otherwise(F.pmod(F.shiftrightunsigned(place, 20), blocks)).cast("int")
-    spot = F.struct("run", "bucket", own.alias("own"), blocks.alias("blocks"))
+    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    spot = F.struct("run", "bucket", F.pmod(F.xxhash64("bucket", "node"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
     spots = out.groupBy("node", "doc_id").agg(*[F.max(F.when(F.col("run") == r, spot)).alias(f"in_{r}") for r in range(RUNS)])
-    whole = [F.coalesce(F.col(f"in_{r}.bucket"), F.xxhash64("node", F.lit(r))) for r in range(RUNS)]
-    part = [F.coalesce(F.col(f"in_{r}.own"), F.lit(0)).cast("long") for r in range(RUNS)]
-    each = spots.select("node", "doc_id", F.array(*whole, *part).alias("met"), F.explode(F.array_compact(F.array(*[f"in_{r}" for r in range(RUNS)]))).alias("at"))
-    every = F.sequence(F.lit(0), F.col("at.blocks") - 1)
-    block = F.explode(F.when(F.col("at.own") == EVERY_BLOCK, every).otherwise(F.array("at.own")))
-    return each.withColumn("block", block).select("node", "doc_id", F.xxhash64("at.bucket", "block").alias("bucket"), "at.run", "block", "met")
+    met = F.array(*[F.coalesce(F.col(f"in_{r}.bucket"), F.xxhash64("node", F.lit(r))) for r in range(RUNS)])
+    each = spots.select("node", "doc_id", met.alias("met"), F.explode(F.array_compact(F.array(*[f"in_{r}" for r in range(RUNS)]))).alias("at"))
+    paired = each.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.blocks") - 1)))
+    comparison = F.xxhash64("at.bucket", F.least("at.block", "other"), F.greatest("at.block", "other"))
+    return paired.select("node", "doc_id", comparison.alias("bucket"), "at.run", "at.block", "met")
 
 
 _MEMBER = pa.schema(
@@ -121,7 +119,7 @@ def _with_shingles(docs: pa.Table, members: pa.Table, parts: int) -> pa.Table:
     hashes, starts = _shingles(texts)
     small = (hashes >> np.uint64(32)).astype(np.uint32)
     sets = {doc: small[a:b].tobytes() for doc, a, b in zip(chosen, starts[:-1], starts[1:], strict=True)}
-    met = pc.list_flatten(members.column("met")).to_numpy().reshape(-1, 2 * RUNS)
+    met = pc.list_flatten(members.column("met")).to_numpy().reshape(-1, RUNS)
     packed = [pa.array([row.tobytes() for row in met], pa.binary()), pa.array([sets[d] for d in members.column("doc_id").to_pylist()], pa.binary())]
     return pa.table([*(members.column(c) for c in ("part", "bucket", "run", "block", "node")), *packed], schema=_MEMBER)
 
@@ -129,27 +127,29 @@ def _with_shingles(docs: pa.Table, members: pa.Table, parts: int) -> pa.Table:
 def similar_pairs(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """A square table: which of the sets have at least that Jaccard similarity."""
     sizes = np.array([len(s) for s in sets])
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    shared = values[counts > 1]
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = counts > 1
+    kept = several[place]
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[kept], (np.cumsum(several) - 1)[place[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for a in range(0, len(shared), 16_384):
-        some = shared[a : a + 16_384]
-        holds = np.stack([np.isin(some, s, assume_unique=True) for s in sets]).astype(np.float32)
+    for first in range(0, int(several.sum()), SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(column, [first, first + SHINGLES_AT_ONCE])
+        holds = np.zeros((len(sets), int(column[b - 1]) - first + 1), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
         common += holds @ holds.T
     # ``common`` leaves out what only one set has, which matters for a set and itself alone.
     np.fill_diagonal(common, sizes)
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
-def _first_meetings(whole: np.ndarray, part: np.ndarray, run: int, block: int) -> np.ndarray:
-    """A square table: which members of a block no earlier run or block has brought together."""
-    new = ~np.eye(len(whole), dtype=bool)
-    everywhere = part == EVERY_BLOCK
+def _first_meetings(met: np.ndarray, block: np.ndarray, run: int) -> np.ndarray:
+    """A square table: which members of a comparison no earlier run and no other comparison brings together."""
+    # Two sets of one block meet where that block is compared with itself.
+    new = block[:, None] != block[None, :] if (block != block[0]).any() else ~np.eye(len(block), dtype=bool)
     for r in range(run):
-        together = (part[:, None, r] == part[None, :, r]) | everywhere[:, None, r] | everywhere[None, :, r]
-        new &= ~(together & (whole[:, None, r] == whole[None, :, r]))
-    if block:
-        new &= ~(everywhere[:, None, run] & everywhere[None, :, run])
+        new &= met[:, None, r] != met[None, :, r]
     return new
 
 
@@ -161,7 +161,7 @@ def _compare(members: pa.Table) -> pa.Table:
     members = members.sort_by([("bucket", "ascending"), ("node", "ascending")])
     bucket, nodes = members.column("bucket").to_numpy(), members.column("node").to_pylist()
     sets = [np.unique(np.frombuffer(s, np.uint32)) for s in members.column("shingles").to_pylist()]
-    met = np.frombuffer(b"".join(members.column("met").to_pylist()), np.int64).reshape(-1, 2 * RUNS)
+    met = np.frombuffer(b"".join(members.column("met").to_pylist()), np.int64).reshape(-1, RUNS)
     run, block = members.column("run").to_numpy(), members.column("block").to_numpy()
     edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
     a, b, links = [], [], []
@@ -172,7 +172,7 @@ def _compare(members: pa.Table) -> pa.Table:
         label, before = np.arange(end - start), None
         while before is None or (label != before).any():
             before, label = label, np.where(similar, label, end).min(1)
-        new = similar & _first_meetings(met[start:end, :RUNS], met[start:end, RUNS:], int(run[start]), int(block[start]))
+        new = similar & _first_meetings(met[start:end], block[start:end], int(run[start]))
         for i in np.flatnonzero(similar.sum(1) > 1).tolist():
             a.append(nodes[start + i])
             b.append(nodes[start + int(label[i])])

@@ -1,10 +1,12 @@
 """Repeated passages and byte strings, and near duplicates, against plain rereadings of their rules."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 
+from sitesense.llm import similarity_join
 from sitesense.llm.components import connected_components
 from sitesense.llm.repeated_bytes import remove_repeated_bytes
 from sitesense.llm.repeated_phrases import remove_repeated_passages
@@ -80,6 +82,29 @@ def test_more_near_copies_than_a_bucket_holds(spark):
     assert found.filter("n_links > 899").count() == 0
 
 
+def test_copies_that_only_resemble_one_page(spark):
+    # Each copy replaces two passages of its own choice: 0.82 like the page, less like other copies.
+    rng = random.Random(4)
+    page = [f"w{i}" for i in range(204)]
+    texts = [(0, " ".join(page))]
+    for i in range(1, 3001):
+        copy = list(page)
+        for at in (rng.randrange(5, 90), rng.randrange(105, 190)):
+            copy[at : at + 6] = [f"x{i}n{at + k}" for k in range(6)]
+        texts.append((i, " ".join(copy)))
+    found = group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(8))
+    assert found.filter("doc_id = 0").first().n_links >= 0.95 * 3000
+    assert found.filter("class_id = 0").count() >= 0.95 * 3001
+
+
+def test_links_are_counted_once_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 70)
+    words = [f"w{i}" for i in range(300)]
+    texts = [(i, " ".join([*words[:i], f"x{i}", *words[i + 1 :]])) for i in range(290)]
+    found = group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 289)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (100, None)], "a long, b long")
     assert {r.node: r.label for r in connected_components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
