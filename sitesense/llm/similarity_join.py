@@ -4,8 +4,8 @@ A document is the set of its runs of SHINGLE_WORDS words. In every run of the jo
 sets go to the bucket of one sampled shingle, the same for sets that share it and
 sample alike; buckets that are still large split again by a further sample. Small
 buckets are compared in full. Two sets of similarity s meet in a run with chance s to
-the power of the depth, so RUNS runs miss a pair at the threshold with a chance
-of less than one in a thousand where one split is enough.
+the power of the depth, so sets whose buckets split go through more runs than others:
+as many as find a pair at the threshold with a chance of TARGET_RECALL.
 """
 
 from __future__ import annotations
@@ -25,9 +25,29 @@ from sitesense.llm.textscan import NOT_ALPHANUMERIC, mix, split_words, text_of,
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-RUNS = 5
+TARGET_RECALL = 0.999
 MAX_DEPTH = 3
 
+
+def runs_for(recall: float, similarity: float, depth: int) -> tuple[int, int]:
+    """How many runs all sets take part in, and how many those do whose buckets split.
+
+    A pair is missed for one of two reasons. Either one of its sets never was in a bucket
+    that split, and the two never shared a first sample in the runs of all sets; or both
+    take part in every run, and never shared the samples of all ``depth`` splits.
+    """
+    allowed = 1 - recall
+    first = 1
+    while (1 - similarity) ** first >= allowed / 2:
+        first += 1
+    every = first
+    while (1 - similarity) ** first + (1 - similarity**depth) ** every > allowed:
+        every += 1
+    return first, every
+
+
+FIRST_RUNS, RUNS = runs_for(TARGET_RECALL, MIN_SIMILARITY, MAX_DEPTH)
+
 # Sets that are compared in full.
 BUCKET_SETS = 200
 
@@ -72,16 +92,11 @@ def _sample_sets(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(digests, pa.binary()), pa.array(samples, pa.list_(pa.int64()))]
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """A row for each set and comparison that it takes part in: ``node, doc_id, bucket, run, block, met``.
-
-    A bucket is compared at once or by pairs of its blocks; ``bucket`` is one such
-    comparison and ``block`` the set's own block. ``met`` has the set's whole bucket in
-    every run, so two sets tell by themselves whether an earlier run has compared them.
-    """
-    runs = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("samples", r * MAX_DEPTH + 1, MAX_DEPTH)))
-    rest = sets.select("node", "doc_id", runs.alias("run", "path")).withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
-    done = []
+def _split(sets: DataFrame, first: int, end: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets of sets in the runs from ``first`` to before ``end``, and the sets whose first bucket was split."""
+    runs = F.explode(F.transform(F.sequence(F.lit(first), F.lit(end - 1)), lambda r: F.struct(r.alias("run"), F.slice("samples", r * MAX_DEPTH + 1, MAX_DEPTH).alias("path"))))
+    rest = sets.select("node", "doc_id", runs.alias("at")).select("node", "doc_id", "at.*").withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
+    done, split = [], None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = rest.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
         sized = rest.join(sizes, "bucket")
@@ -89,10 +104,26 @@ def _buckets(sets: DataFrame) -> DataFrame:
             done.append(sized)
         else:
             done.append(sized.filter(F.col("size") <= BUCKET_SETS))
-            rest = sized.filter(F.col("size") > BUCKET_SETS).drop("size").withColumn("bucket", F.xxhash64("bucket", F.col("path")[depth]))
+            # Written out, as each further split and the later runs start from it.
+            rest = sized.filter(F.col("size") > BUCKET_SETS).drop("size").checkpoint()
+            split = rest if split is None else split
+            rest = rest.withColumn("bucket", F.xxhash64("bucket", F.col("path")[depth]))
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
+    return out, split
+
+
+def _buckets(sets: DataFrame) -> DataFrame:
+    """A row for each set and comparison that it takes part in: ``node, doc_id, bucket, run, block, met``.
+
+    A bucket is compared at once or by pairs of its blocks; ``bucket`` is one such
+    comparison and ``block`` the set's own block. ``met`` has the set's whole bucket in
+    every run, so two sets tell by themselves whether an earlier run has compared them.
+    """
+    found, split = _split(sets, 0, FIRST_RUNS)
+    again, _ = _split(sets.join(split.select("node").distinct(), "node", "left_semi"), FIRST_RUNS, RUNS)
+    out = found.unionByName(again)
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     spot = F.struct("run", "bucket", F.pmod(F.xxhash64("bucket", "node"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
     spots = out.groupBy("node", "doc_id").agg(*[F.max(F.when(F.col("run") == r, spot)).alias(f"in_{r}") for r in range(RUNS)])

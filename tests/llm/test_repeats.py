@@ -93,8 +93,14 @@ def test_copies_that_only_resemble_one_page(spark):
             copy[at : at + 6] = [f"x{i}n{at + k}" for k in range(6)]
         texts.append((i, " ".join(copy)))
     found = group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(8))
-    assert found.filter("doc_id = 0").first().n_links >= 0.95 * 3000
-    assert found.filter("class_id = 0").count() >= 0.95 * 3001
+    assert found.filter("doc_id = 0").first().n_links >= 0.998 * 3000
+    assert found.filter("class_id = 0").count() >= 0.998 * 3001
+
+
+def test_runs_reach_the_recall():
+    first, every = similarity_join.runs_for(0.999, 0.8, 3)
+    assert 0.2**first + (1 - 0.8**3) ** every <= 0.001 < 0.2**first + (1 - 0.8**3) ** (every - 1)
+    assert (similarity_join.FIRST_RUNS, similarity_join.RUNS) == (first, every)
 
 
 def test_links_are_counted_once_over_blocks(spark, monkeypatch):
