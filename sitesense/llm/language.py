@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,20 +39,19 @@ MIN_MARGIN = 0.002
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A raw-content dictionary for each language of the labelled rows, most frequent first.
 
-    The sample is bounded: about SAMPLE_TEXTS different texts of each language,
-    chosen by a hash of the text, give at most SAMPLE_TEXT_BYTES each from their middle.
+    The sample has SAMPLE_TEXTS different texts of each language, or all if there are
+    fewer: those with the smallest hashes. They give at most SAMPLE_TEXT_BYTES each from their middle.
     Rows without a text or a language don't count. The same rows give the same dictionaries.
     """
     rows = labelled.select(F.lower(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text rlike '\\\\p{L}'")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
-    # Twice the wanted share, since copies of a text hash alike and count once.
-    share = F.create_map(*(x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, 2 * SAMPLE_TEXTS / n)))))
-    rank = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    hashed = rows.withColumn("rank", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    chosen = hashed.select("lang", "rank").distinct().withColumn("place", place).filter(F.col("place") <= SAMPLE_TEXTS).drop("place")
     sample = (
-        rows.withColumn("rank", rank)
-        .filter(F.col("rank") < share[F.col("lang")] * 1_000_000)
+        hashed.join(F.broadcast(chosen), ["lang", "rank"])
         .groupBy("lang", "rank")
         .agg(F.min("text").alias("text"))
         .withColumn("text", F.expr(f"substring(text, greatest(1, cast(length(text) / 2 as int) - {SAMPLE_TEXT_BYTES // 2}), {SAMPLE_TEXT_BYTES})"))
@@ -61,7 +60,7 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     for r in sample.collect():
         texts[r["lang"]].append((r["rank"], r["text"]))
     by_frequency = sorted(texts, key=lambda k: (-counts[k], k))
-    return {k: "\n".join(t for _, t in sorted(texts[k])[:SAMPLE_TEXTS]).encode()[-DICTIONARY_BYTES:] for k in by_frequency}
+    return {k: "\n".join(t for _, t in sorted(texts[k])).encode()[-DICTIONARY_BYTES:] for k in by_frequency}
 
 
 @lru_cache(maxsize=2)

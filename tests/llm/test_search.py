@@ -73,6 +73,12 @@ def test_language_of_held_out_texts(spark, docs, no_docs):
     assert language.learn_dictionaries(no_docs) == {}
 
 
+def test_language_sample_is_full_among_many_copies(spark):
+    texts = [(f"only text {i} ends", "aa") for i in range(1000)] + [("a copy ends", "aa")] * 9000
+    learned = language.learn_dictionaries(spark.createDataFrame(texts, "text string, lang string"))
+    assert len(set(learned["aa"].decode().split("\n"))) == language.SAMPLE_TEXTS
+
+
 def test_maximal_segments_match_brute_force():
     rng = random.Random(3)
     for _ in range(200):
