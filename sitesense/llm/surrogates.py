@@ -28,8 +28,8 @@ _TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 # What each kind of personal data looks like; an earlier kind wins.
 PATTERNS = {
     "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]{1,64}+@[\\p{L}\\p{N}-]{1,63}+(?:\\.[\\p{L}\\p{N}-]{1,63}+){1,8}",
-    "secret": f"{_EDGE}(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}}){_END}"
-    "|(?<=(?i:token|secret|password|passwd|api.?key)[\"']?\\s{0,3}[=:]\\s{0,3}[\"']?)[A-Za-z0-9/+_-]{8,128}+",
+    "secret": f"{_EDGE}(?:[0-9a-f]{{32,}}+|[0-9A-F]{{32,}}+){_END}"
+    "|(?<=(?i:token|secret|password|passwd|api.?key)[\"']?\\s{0,3}[=:]\\s{0,3}[\"']?)[A-Za-z0-9/+_-][A-Za-z0-9/+_.-]{6,}[A-Za-z0-9/+_-]",
     "ip": f"(?<![\\p{{L}}\\p{{N}}.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){{3}}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?!\\.?[\\p{{L}}\\p{{N}}])",
     "phone": f"(?<![\\p{{L}}\\p{{N}}+])(?:\\+\\d{{1,3}}[ .-]?\\(?\\d{{2,4}}\\)?(?:[ .-]?\\d{{2,4}}){{2,4}}|\\(\\d{{3}}\\) ?\\d{{3}}[ .-]\\d{{4}}|\\d{{3}}-\\d{{3}}-\\d{{4}}){_END}",
     "number": f"{_EDGE}(?:\\d{{4}}[ -]\\d{{4}}[ -]\\d{{4}}[ -]\\d{{1,7}}|\\d{{13,19}}|\\d{{3}}-\\d{{2}}-\\d{{4}}|[A-Z]{{2}}\\d{{2}}[A-Z0-9]{{11,30}}){_END}",
@@ -42,6 +42,9 @@ _HINT = f"[0-9@]|(?=[KPSTkpst])(?i:token|secret|passw|key)|(?=[DFHMPS])(?:{_TITL
 
 # Characters that stand in for each other, in lower case. Names keep vowels and consonants apart.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
+# Characters of a secret that are replaced together.
+SECRET_PIECE = 128
+
 HEX_ALPHABETS = ["0123456789", "abcdef"]
 NAME_ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αειου", "βγδζθκλμνξπρστφχψ"]
 
@@ -76,10 +79,22 @@ def _one_way(value: Column, key: Column, alphabets: list[str], fixed: int) -> Co
     return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), start, step, lambda state: state["out"])
 
 
-def _permute(value: Column, key: str, alphabets: list[str] = ALPHABETS, fixed: int = 0) -> Column:
+def _permute(value: Column, key: str | Column, alphabets: list[str] = ALPHABETS, fixed: int = 0) -> Column:
     """Both ways, so that every character depends on all others."""
-    back = F.reverse(_one_way(F.reverse(value), F.lit(f"{key}<"), alphabets, 0)) if not fixed else value
-    return _one_way(back, F.lit(f"{key}>"), alphabets, fixed)
+    key = F.lit(key) if isinstance(key, str) else key
+    back = F.reverse(_one_way(F.reverse(value), F.concat(key, F.lit("<")), alphabets, 0)) if not fixed else value
+    return _one_way(back, F.concat(key, F.lit(">")), alphabets, fixed)
+
+
+def _secret(value: Column, key: str, alphabets: list[str] = ALPHABETS) -> Column:
+    """Piece after piece, each by a key that follows from those before it, so that time grows with the length alone."""
+    start = F.struct(F.lit("").alias("out"), F.lit("").alias("before"))
+
+    def step(state: Column, piece: Column) -> Column:
+        new = _permute(piece, F.concat(F.lit(key), state["before"]), alphabets)
+        return let(new, lambda n: F.struct(F.concat(state["out"], n).alias("out"), F.sha2(F.concat(state["before"], n), 256).alias("before")))
+
+    return F.aggregate(F.regexp_extract_all(value, F.lit(f".{{1,{SECRET_PIECE}}}"), F.lit(0)), start, step, lambda state: state["out"])
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -127,8 +142,8 @@ def surrogate(value: Column, key: str) -> Column:
         .when(is_kind("phone"), of("phone", _permute(value, key, fixed=1)))
         .when(is_kind("number"), of("number", _permute(value, key, fixed=1)))
         .when(is_kind("name"), of("name", _name(value, key)))
-        .when(value.rlike("^[0-9A-Fa-f]+$"), of("secret", _permute(value, key, HEX_ALPHABETS)))
-        .otherwise(of("secret", _permute(value, key)))
+        .when(value.rlike("^[0-9A-Fa-f]+$"), of("secret", _secret(value, key, HEX_ALPHABETS)))
+        .otherwise(of("secret", _secret(value, key)))
     )
 
 

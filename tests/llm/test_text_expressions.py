@@ -1,5 +1,6 @@
 """Fingerprints, surrogates and mixing."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -62,6 +63,19 @@ def test_surrogates_keep_kind_form_and_identity(spark, docs):
     assert clean.select("doc_id", "text").exceptAll(docs.select("doc_id", "text")).count() == 0
 
 
+def test_long_secrets_go_as_a_whole(spark):
+    # Invented keys; the third has the form of a signed web token.
+    rng = random.Random(2)
+    draw = lambda n, letters="ABCDEFGHabcdefgh0123456789_-": "".join(rng.choices(letters, k=n - 1)) + "x"
+    keys = [draw(129), draw(2000), f"{draw(36)}.{draw(150)}.{draw(43)}", draw(201, "0123456789abcdef")[:-1]]
+    texts = [(i, f"{'' if i == 3 else 'token='}{k} stays. So does this.") for i, k in enumerate(keys)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "k")
+    for r in found.collect():
+        (entity,), key = r.entities, keys[r.doc_id]
+        assert r.text == texts[r.doc_id][1].replace(key, entity.text) and len(entity.text) == len(key)
+        assert all(entity.text[a : a + 20] != key[a : a + 20] for a in range(0, len(key) - 20, 20))
+
+
 def test_surrogates_of_one_form_never_meet(spark):
     ids = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("v"))
     assert ids.select(surrogates._permute(F.col("v"), "k").alias("s")).distinct().count() == 10_000
