@@ -24,6 +24,19 @@ FEMALE_NAMES = ["Mary", "Anna", "Emma", "Laura", "Julia", "Sarah", "Sophie", "Ma
 _EDGE = "(?<![\\p{L}\\p{N}])"
 _END = "(?![\\p{L}\\p{N}])"
 _TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+_GIVEN = "|".join(MALE_NAMES + FEMALE_NAMES)
+
+# National layouts: North American, French, Spanish, and area codes that start with 0.
+_NATIONAL_PHONE = "|".join([
+    "\\(\\d{3}\\) ?\\d{3}[ .-]\\d{4}",
+    "\\d{3}[ .-]\\d{3}[ .-]\\d{4}",
+    "0\\d(?:[ .-]?\\d{2}){4}",
+    "[6-9]\\d{2}(?:[ -]\\d{3}){2}",
+    "[6-9]\\d{2}(?:[ -]\\d{2}){3}",
+    "(?!\\d{3}-\\d{2}-\\d{4})(?=(?:[ /()-]{0,2}\\d){8})(?:\\(0\\d{1,4}\\)|0\\d{1,4}) ?[ /-]? ?\\d{2,8}(?:[ -]\\d{2,5}){0,3}",
+])
+
+_HEX_GROUPS = "[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 
 # What each kind of personal data looks like; an earlier kind wins.
 PATTERNS = {
@@ -31,14 +44,17 @@ PATTERNS = {
     "secret": f"{_EDGE}(?:[0-9a-f]{{32,}}+|[0-9A-F]{{32,}}+){_END}"
     "|(?<=(?i:token|secret|password|passwd|api.?key)[\"']?\\s{0,3}[=:]\\s{0,3}[\"']?)[A-Za-z0-9/+_-][A-Za-z0-9/+_.-]{6,}[A-Za-z0-9/+_-]",
     "ip": f"(?<![\\p{{L}}\\p{{N}}.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){{3}}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?!\\.?[\\p{{L}}\\p{{N}}])",
-    "phone": f"(?<![\\p{{L}}\\p{{N}}+])(?:\\+\\d{{1,3}}[ .-]?\\(?\\d{{2,4}}\\)?(?:[ .-]?\\d{{2,4}}){{2,4}}|\\(\\d{{3}}\\) ?\\d{{3}}[ .-]\\d{{4}}|\\d{{3}}-\\d{{3}}-\\d{{4}}){_END}",
+    # Short forms need a digit or three groups, as names in program code also have double colons.
+    "ip6": f"(?<![\\p{{L}}\\p{{N}}:])(?:{_HEX_GROUPS}{{7}}|(?=[A-Fa-f:]*\\d|(?:[A-Fa-f]{{1,4}}:+){{2}})(?:{_HEX_GROUPS}{{0,6}})?::(?:{_HEX_GROUPS}{{0,6}})?)(?![\\p{{L}}\\p{{N}}:])",
+    "phone": f"(?<![\\p{{L}}\\p{{N}}+])(?:\\+\\d{{1,3}}[ .-]?\\(?\\d{{2,4}}\\)?(?:[ .-]?\\d{{2,4}}){{2,4}}|(?<![\\p{{N}}][ .,/-])(?:{_NATIONAL_PHONE})(?![ .,/-]?\\p{{N}})){_END}",
     "number": f"{_EDGE}(?:\\d{{4}}[ -]\\d{{4}}[ -]\\d{{4}}[ -]\\d{{1,7}}|\\d{{13,19}}|\\d{{3}}-\\d{{2}}-\\d{{4}}|[A-Z]{{2}}\\d{{2}}[A-Z0-9]{{11,30}}){_END}",
-    "name": f"{_EDGE}(?:{_TITLE})\\.? \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+(?: \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+)?",
+    "name": f"{_EDGE}(?:{_TITLE})\\.? \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+(?: \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+)?"
+    f"|{_EDGE}(?:{_GIVEN}) \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # A text without any of these holds nothing that PATTERNS finds.
-_HINT = f"[0-9@]|(?=[KPSTkpst])(?i:token|secret|passw|key)|(?=[DFHMPS])(?:{_TITLE})\\.? \\p{{Lu}}"
+_HINT = f"[0-9@]|(?=[KPSTkpst])(?i:token|secret|passw|key)|(?=[DFHMPS])(?:{_TITLE})\\.? \\p{{Lu}}|::|(?:[A-Fa-f]{{1,4}}:){{7}}|(?=\\p{{Lu}})(?:{_GIVEN}) \\p{{Lu}}"
 
 # Characters that stand in for each other, in lower case. Names keep vowels and consonants apart.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
@@ -120,7 +136,7 @@ def _given_name(name: Column, names: list[str], key: str) -> Column:
 
 
 def _name(value: Column, key: str) -> Column:
-    """Title, then a given name of the same gender and letters of the same kind."""
+    """The title if there is one, then a given name of the same gender and letters of the same kind."""
     parts = F.split(value, " ")
     title = F.regexp_replace(parts[0], "\\.", "")
 
@@ -129,7 +145,9 @@ def _name(value: Column, key: str) -> Column:
         known = F.when(title.isin(MALE_TITLES), male).when(title.isin(FEMALE_TITLES), female).otherwise(F.coalesce(male, female))
         return F.coalesce(known, _one_way(part, F.lit(key), NAME_ALPHABETS, 0))
 
-    return F.concat_ws(" ", parts[0], F.array_join(F.transform(F.slice(parts, 2, 8), word), " "))
+    has_title = title.isin(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+    names = F.when(has_title, F.slice(parts, 2, 8)).otherwise(parts)
+    return F.concat_ws(" ", F.when(has_title, parts[0]), F.array_join(F.transform(names, word), " "))
 
 
 def surrogate(value: Column, key: str) -> Column:
@@ -139,6 +157,7 @@ def surrogate(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), of("email", _email(value, key)))
         .when(is_kind("ip"), of("ip", _ip(value, key)))
+        .when(is_kind("ip6"), of("ip", _permute(value, key, HEX_ALPHABETS)))
         .when(is_kind("phone"), of("phone", _permute(value, key, fixed=1)))
         .when(is_kind("number"), of("number", _permute(value, key, fixed=1)))
         .when(is_kind("name"), of("name", _name(value, key)))

@@ -76,6 +76,23 @@ def test_long_secrets_go_as_a_whole(spark):
         assert all(entity.text[a : a + 20] != key[a : a + 20] for a in range(0, len(key) - 20, 20))
 
 
+def test_national_phones_addresses_and_untitled_names(spark):
+    # Invented personal data.
+    wanted = {
+        "phone": ["555.123.4567", "555 123 4567", "06 12 34 56 78", "0612345678", "030 1234567", "(030) 1234567", "0171/2345678", "612 345 678", "612 34 56 78"],
+        "ip": ["2001:db8:0:1:1:1:1:7", "2001:db8::ff00:42:8329", "fe80::1", "dead:beef::cafe"],
+        "name": ["Anna Schmidt", "Pierre Dupont", "Ольга Петрова"],
+    }
+    items = [(kind, value) for kind, values in wanted.items() for value in values]
+    plain = ["on 2026-01-10 at 12:30:45", "std::vector and a::b", "Anna went home", "from 10 000 000 to 1 612 345 678 rows", "version 1.555.123.4567"]
+    texts = [(i, f"Here: {value}, and more.") for i, (_, value) in enumerate(items)] + [(100 + i, p) for i, p in enumerate(plain)]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "k").collect()}
+    for i, (kind, value) in enumerate(items):
+        assert [e.kind for e in found[i].entities] == [kind] and value not in found[i].text, value
+        assert found[i].text == f"Here: {found[i].entities[0].text}, and more."
+    assert [found[100 + i].text for i in range(len(plain))] == plain
+
+
 def test_surrogates_of_one_form_never_meet(spark):
     ids = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("v"))
     assert ids.select(surrogates._permute(F.col("v"), "k").alias("s")).distinct().count() == 10_000
