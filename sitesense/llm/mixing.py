@@ -35,6 +35,11 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def row_key(doc_id: str, source: str, text: str) -> Column:
+    """What tells rows apart, with or without an id. Only rows that are alike in all three share a key."""
+    return F.struct(*(F.xxhash64(F.lit(k), F.col(doc_id).isNull(), doc_id, F.col(source).isNull(), source, text).alias(f"k{k}") for k in range(2)))
+
+
 def share_targets(sources: DataFrame, total: Column, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``sources`` (source, size, weight) with the ``target`` of each in words.
 
@@ -53,15 +58,16 @@ def share_targets(sources: DataFrame, total: Column, max_repeats: int = MAX_REPE
     return rated.withColumn("target", F.when(F.col("free"), shared * F.col("weight")).otherwise(limit)).drop("rate", "free")
 
 
-def place_documents(docs: DataFrame, doc_id: str, source: str, size: str, seed: int) -> DataFrame:
+def place_documents(docs: DataFrame, doc_id: str, source: str, size: str, row: str, seed: int) -> DataFrame:
     """Where each document starts in the words of its source, as ``first``.
 
     A source of any share of the rows is laid out by many tasks: documents go to
-    stretches by a hash of their id, and stretches follow each other.
+    stretches by a hash of their id, or of their ``row`` key without one, and stretches
+    follow each other.
     """
     stretches = max(1, docs.count() // ROWS_PER_STRETCH)
-    dealt = docs.withColumn("stretch", F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(stretches)))
-    within = Window.partitionBy(source, "stretch").orderBy(doc_id, size).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = docs.withColumn("stretch", F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col(doc_id), F.col(row)["k0"])), F.lit(stretches)))
+    within = Window.partitionBy(source, "stretch").orderBy(doc_id, size, row).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = Window.partitionBy(source).orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = dealt.groupBy(source, "stretch").agg(F.sum(size).alias("words")).withColumn("before", F.sum("words").over(across) - F.col("words")).drop("words")
     placed = dealt.withColumn("upto", F.sum(size).over(within)).join(
@@ -105,13 +111,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame, epochs: float = 1.5, doc_id: s
     ``weights`` has a ``source`` and a ``weight`` for each source; the mix has ``epochs``
     times the words of all documents. Returns the sources with size and target, and
     the pieces of the mix: ``shard``, ``slot`` (of the source), ``source``, ``doc_id``,
-    ``first_word`` in the document and ``words``. Every source gives as many words as its
+    ``row`` (see ``row_key``), ``first_word`` in the document and ``words``. Every source gives as many words as its
     target says; for that, the last slot of a source may be shorter than a block.
     A document is repeated at most MAX_REPEATS times. A null source is a source like
     others; documents without words take no part. Rows that repeat an id are separate
     rows with that id. The same input and seed give the same mix.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")).checkpoint()
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), row_key(doc_id, source, text).alias("row")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"))
     known = weights.select(F.col("source").alias("weighted"), F.col("weight").cast("double").alias("weight"))
     whole = sized.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()["size"]
@@ -136,32 +142,34 @@ def plan_mix(docs: DataFrame, weights: DataFrame, epochs: float = 1.5, doc_id: s
     taken = repeat * F.col("size") + place * BLOCK_WORDS
     slot = slot.select("shard", "slot", "number", block.alias("block"), F.least(F.lit(BLOCK_WORDS), F.col("wanted") - taken).alias("most"))
 
-    placed = place_documents(sized.filter("size > 0"), "doc_id", "source", "size", seed)
+    placed = place_documents(sized.filter("size > 0"), "doc_id", "source", "size", "row", seed)
     last = F.col("first") + F.col("size") - 1
     numbered = placed.join(F.broadcast(mix.select("number", F.col("source").alias("named"))), F.col("source").eqNullSafe(F.col("named")))
-    held = numbered.select("number", "source", "doc_id", "first", last.alias("last"), F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS))).alias("block"))
+    held = numbered.select("number", "source", "doc_id", "row", "first", last.alias("last"), F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS))).alias("block"))
     start = F.greatest(F.col("first"), F.col("block") * BLOCK_WORDS)
     end = F.least(F.col("last") + 1, F.col("block") * BLOCK_WORDS + F.col("most"))
-    pieces = slot.join(held, ["number", "block"]).select("shard", "slot", "source", "doc_id", (start - F.col("first")).alias("first_word"), (end - start).alias("words"))
+    pieces = slot.join(held, ["number", "block"]).select("shard", "slot", "source", "doc_id", "row", (start - F.col("first")).alias("first_word"), (end - start).alias("words"))
     return sources, pieces.filter("words > 0")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.5, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0) -> DataFrame:
     """The blocks of the mix with their texts: ``shard``, ``slot``, ``source``, ``doc_ids``, ``words`` and ``text``.
 
-    See ``plan_mix``. A block's words are joined by single spaces. Ids must be unique,
-    or rows that share one also share their pieces.
+    See ``plan_mix``. A block's words are joined by single spaces. Rows without an
+    id and rows that share one give their own words.
     """
     _, pieces = plan_mix(docs, weights, epochs, doc_id, text, source, seed)
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    whole = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "source", "first_word", "words")).alias("pieces"))
+    # Rows that share a key have the same text, so one of them serves the pieces of all.
+    keyed = docs.select(row_key(doc_id, source, text).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = keyed.groupBy("row").agg(F.any_value("doc_id").alias("doc_id"), F.any_value("text").alias("text"))
+    whole = pieces.groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "source", "first_word", "words")).alias("pieces"))
 
     def cut(words: Column) -> Column:
         part = lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), " ")
         return F.transform("pieces", lambda p: p.withField("text", part(p)))
 
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    part = texts.join(whole, "doc_id").select("doc_id", F.explode(let(words, cut)).alias("piece")).select("doc_id", "piece.*")
+    part = texts.join(whole, "row").select("doc_id", F.explode(let(words, cut)).alias("piece")).select("doc_id", "piece.*")
     parts = F.array_sort(F.collect_list(F.struct(F.col("first_word") > 0, "doc_id", "first_word", "words", "text")))
     blocks = part.groupBy("shard", "source", "slot").agg(parts.alias("parts"))
     return blocks.select(

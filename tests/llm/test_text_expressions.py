@@ -122,6 +122,16 @@ def test_blocks_hold_the_words_of_their_documents(spark):
     assert max(b.words for b in blocks) == mixing.BLOCK_WORDS
 
 
+def test_rows_without_their_own_id_keep_their_words(spark):
+    text = lambda i: " ".join(f"d{i}w{k}" for k in range(97))
+    ids = [None] * 10 + [7] * 10 + list(range(100, 110))
+    rows = [(doc, text(i), "s") for i, doc in enumerate(ids)] + [(None, text(0), "s")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    blocks = mixing.mix_sources(made, spark.createDataFrame([("s", 1.0)], "source string, weight double"), epochs=1.0).collect()
+    assert sorted(w for b in blocks for w in b.text.split()) == sorted(w for r in rows for w in r[1].split())
+    assert all(len(b.text.split()) == b.words for b in blocks)
+
+
 def test_permutation(spark):
     for n in (1, 2, 7, 1000):
         places = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(9)).alias("p"))
