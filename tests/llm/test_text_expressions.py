@@ -24,6 +24,21 @@ def test_shared_runs_share_a_fingerprint(docs, no_docs):
     assert fingerprints.add_fingerprints(no_docs).count() == 0
 
 
+def test_likeness_of_short_texts_and_of_scripts_without_spaces(spark):
+    words = [f"w{i}" for i in range(60)]
+    # Invented text: characters in no order.
+    signs = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(300))
+    pairs = [
+        (" ".join(words[:10]), " ".join([*words[:8], "other", "end"]), 0.7),
+        (signs, signs[:150] + "中" + signs[151:], 0.8),
+        (" ".join(words[:33]), " ".join(words[:36]), 0.6),
+        ("one", "two", 0.0),
+    ]
+    made = spark.createDataFrame(pairs, "a string, b string, least double")
+    found = made.withColumn("like", fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))))
+    assert [(r.least, r.like) for r in found.collect() if r.like < r.least] == []
+
+
 def test_next_row_wraps_around(spark, no_docs):
     ids = [*range(0, 6000, 2), 10**12, -5]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(7)
