@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesense.config import work_root
-from sitesense.llm import decontamination, fingerprints, language, licenses, mixing, repeated_bytes, repeated_phrases, similarity_join, surrogates, toxicity
+from sitesense.llm import (
+    decontamination,
+    filter_audit,
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    repeated_bytes,
+    repeated_phrases,
+    similarity_join,
+    surrogates,
+    toxicity,
+    url_filters,
+    vector_codes,
+)
+from sitesense.llm.expressions import let
 from sitesense.llm.neighbours import with_next
+from sitesense.operators.joins import lookup_join
 from sitesense.sources.tables import read_table
 
 # Surrogates of personal data follow this key unless the session sets another one.
@@ -162,3 +180,59 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other."""
     work_root(spark)
     return similarity_join.group_near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding, and how much of it, and of all with its label, the code loses."""
+    vectors = read_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+    coded, books = vector_codes.compress_vectors(vectors)
+    # A struct around the label lets null labels meet.
+    coded = coded.withColumn("alike", F.struct("label")).checkpoint()
+    errors = coded.groupBy("alike").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(coded, errors, ["alike"]).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five filters on documents share their work, in each language and for every order they could run in.
+
+    A document fails A with under 200 words, B if less than half of its words differ, C
+    if more than 3% of its characters are capital letters from A to Z, D with one of the symbols
+    ``#$%&*|``, and E if a document with a smaller id has the same text.
+    """
+    work_root(spark)
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    counts = let(words, lambda w: F.struct(F.size(w).alias("words"), F.size(F.array_distinct(w)).alias("different")))
+    read = read_table(spark, data_dir, "documents", "doc_id", "text", "lang").select(
+        "doc_id",
+        F.coalesce("lang", F.lit("")).alias("part"),
+        F.unhex(F.sha2(text, 256)).alias("content"),
+        counts.alias("counts"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text)).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+    )
+    # The only pass over the texts; what follows reads a few short columns.
+    docs = read.withColumns({"A": F.expr("counts.words < 200"), "B": F.expr("100L * counts.different < 50L * counts.words")}).drop("counts").checkpoint()
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality", "toxic").filter("doc_id is not null")
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    compared = filter_audit.repeats_smaller_id(docs, "content", "doc_id", "E").drop("content")
+    marked = compared.filter("doc_id is not null").join(marks, "doc_id", "left")
+    marked = marked.unionByName(compared.filter("doc_id is null"), allowMissingColumns=True)
+    return filter_audit.audit_filters(marked, "part", ["A", "B", "C", "D", "E"], ["good", "toxic"])
+
+
+# Host, path and verdict; a longer rule overrides shorter ones.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed, and by which rule."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url")
+    return url_filters.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
