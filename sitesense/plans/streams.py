@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sitesense.config import BATCH_STORE_PREFIX, STREAM_STORE_PREFIX, run_folder
 from sitesense.operators import validate as V
 from sitesense.operators.messages import MESSAGE_KEY
+from sitesense.operators.tenant_code import load_codes
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
 from sitesense.streaming import analytics as SA
@@ -74,6 +75,23 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream_store(spark, paths)
 
 
+def tenant_code_ingest(spark: SparkSession, data_dir: str, codes: str | None = None) -> DataFrame:
+    """Every reading with what its tenant's own code made of it, and whether it was stored.
+
+    ``codes`` is a folder with a file ``<tenant>.py`` for each tenant that has code; a
+    new file is all that a new code needs. The default are the codes in ``sitesense/tenant_code``.
+    """
+    inp = Inputs(spark, data_dir)
+    paths = SI.IngestPaths(run_folder(spark, "tenant-code"))
+    sources = load_codes(codes or os.path.join(os.path.dirname(os.path.dirname(__file__)), "tenant_code"))
+    _await(SI.start_coded_ingest(topics.subscribe_table(spark, data_dir, "messages"), inp.sensors, inp.lookup, sources, paths))
+    key = "tenant string, topic string, partition int, offset bigint"
+    done = stores.read_store(spark, paths.coded, f"{key}, detail string").withColumn("stored", F.lit(True))
+    failed = stores.read_store(spark, paths.failed_code, key).withColumns({"detail": F.lit(None).cast("string"), "stored": F.lit(False)})
+    columns = ["tenant", *MESSAGE_KEY, "detail", "stored"]
+    return done.select(*columns).unionByName(failed.select(*columns))
+
+
 def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stream ingest stopped midway, restarted from its checkpoint with its last batch replayed.
 

@@ -28,12 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a partitioned store; an absent store reads as empty when a schema is given."""
+    """Read a partitioned store; an absent or empty store reads as empty when a schema is given."""
     if not exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 def touched_values(batch: DataFrame, column: str) -> list:

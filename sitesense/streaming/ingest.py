@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitesense.config import STREAM_STORE_PREFIX
 from sitesense.operators.messages import MESSAGE_KEY, decode_events, topic_route
-from sitesense.operators.validate import require_fields
+from sitesense.operators.tenant_code import run_tenant_code
+from sitesense.operators.validate import readings, require_fields
 from sitesense.sources.stores import append_new
 from sitesense.sources.tables import spread
 
@@ -58,6 +59,14 @@ class IngestPaths:
     def reports(self) -> str:
         return os.path.join(self.root, "reports")
 
+    @property
+    def coded(self) -> str:
+        return os.path.join(self.root, "coded_stores")
+
+    @property
+    def failed_code(self) -> str:
+        return os.path.join(self.root, "failed_code")
+
     @property
     def topics(self) -> str:
         return os.path.join(self.root, "topics")
@@ -177,3 +186,28 @@ def start_stream_append(messages: DataFrame, sensors: DataFrame, paths: IngestPa
         .trigger(availableNow=True)
         .start()
     )
+
+
+def coded_batch(batch: DataFrame, sensors: DataFrame, lookup: DataFrame, codes: dict[str, str], paths: IngestPaths) -> None:
+    """Run each tenant's own code on a micro-batch's readings, and store them with its results.
+
+    Readings on which the code failed go to a quarantine with the error instead.
+    """
+    coded = run_tenant_code(readings(require_fields(spread(batch), sensors, lookup)), codes)
+    coded = coded.withColumns({"store": F.concat(F.lit(STREAM_STORE_PREFIX), F.col("tenant")), "event_date": F.to_date("event_ts")}).persist()
+    try:
+        failed = F.col("code_error").isNotNull()
+        append_new(coded.filter(~failed).select(*STORE_COLUMNS, "detail"), paths.coded, MESSAGE_KEY, ["store", "event_date"], distinct=True)
+        append_new(coded.filter(failed).drop("detail"), paths.failed_code, MESSAGE_KEY, ["store", "event_date"], distinct=True)
+    finally:
+        coded.unpersist()
+
+
+def start_coded_ingest(messages: DataFrame, sensors: DataFrame, lookup: DataFrame, codes: dict[str, str], paths: IngestPaths) -> StreamingQuery:
+    """Start the checkpointed ingest that runs tenants' code between the stream and their stores."""
+    return (
+        messages.writeStream.option("checkpointLocation", paths.checkpoint("coded"))
+        .foreachBatch(lambda df, _id: coded_batch(df, sensors, lookup, codes, paths))
+        .trigger(availableNow=True)
+        .start()
+    )
