@@ -121,6 +121,18 @@ def running_sum(
     return joined.withColumn(out, (F.col("_carried") + F.col("_local")).cast("long")).drop(_B, "_carried", "_local")
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, *, ts_col: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the rows of the same keys up to and including this one."""
+    keys = list(keys)
+    df = df.withColumn(_B, epoch_bucket(F.col(ts_col), bucket_width(df, keys, ts_col)))
+    greatest = df.groupBy(*keys, _B).agg(F.max(value).alias("_m"))
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = greatest.select(*keys, _B, F.max("_m").over(earlier).alias("_carried"))
+    within = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = df.withColumn("_local", F.max(value).over(within)).join(carried, keys + [_B])
+    return joined.withColumn(out, F.greatest("_carried", "_local")).drop(_B, "_carried", "_local")
+
+
 def stays(room_readings: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Room readings with ``left_ts``: the person's next room reading's event time (null for the last)."""
     df = with_neighbours(room_readings, PERSON, ORDER, ["event_ts", "room"], bucket_seconds=bucket_seconds)

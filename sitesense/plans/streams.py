@@ -20,6 +20,7 @@ from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
 from sitesense.streaming import analytics as SA
 from sitesense.streaming import ingest as SI
+from sitesense.streaming.alerts import AlertWatch
 from sitesense.streaming.state import read_latest, upsert_latest
 
 # Event date rebuilt by ``store_day_rewrite`` when none is given.
@@ -31,6 +32,8 @@ ANALYTICS_TRIGGER = "6 seconds"
 ANALYTICS_PARTITIONS = 8
 # Files of the log in one micro-batch of the result streams; none for all there are.
 FILES_PER_BATCH: int | None = None
+# Turns in which the log comes to streams that stop and start again between them.
+RESTARTED_PARTS = 3
 # Readings of each tenant's window that the analytics stream shows.
 PREVIEW_ROWS = 10
 
@@ -92,6 +95,22 @@ def tenant_code_ingest(spark: SparkSession, data_dir: str, codes: str | None = N
     return done.select(*columns).unionByName(failed.select(*columns))
 
 
+def live_alerts(spark: SparkSession, data_dir: str, parts: int = RESTARTED_PARTS) -> DataFrame:
+    """Alerts on overfull rooms and silent sensors, each with when it opened and closed.
+
+    The log comes in ``parts`` turns, and the watching stream stops and starts again
+    from its checkpoint between them.
+    """
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "live-alerts")
+    log = os.path.join(root, "log")
+    watch = AlertWatch(spark, root, inp.sensors, inp.rooms, inp.lookup)
+    for _ in topics.publish_in_order(inp.messages(), log, parts):
+        writer = topics.subscribe(spark, log).writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+        _await(writer.foreachBatch(watch.run_batch).trigger(availableNow=True).start())
+    return watch.read_alerts()
+
+
 def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stream ingest stopped midway, restarted from its checkpoint with its last batch replayed.
 

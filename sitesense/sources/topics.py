@@ -8,7 +8,7 @@ broker connector (for example Kafka's), which is not exercised here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,3 +89,19 @@ def publish_log(messages: DataFrame, path: str, files: int) -> None:
     stream with ``maxFilesPerTrigger`` sees several micro-batches.
     """
     messages.repartitionByRange(files, "timestamp", "topic", "partition", "offset").write.mode("overwrite").parquet(path)
+
+
+def publish_in_order(messages: DataFrame, path: str, parts: int) -> Iterator[int]:
+    """Publish a message log in ``parts`` turns of about equal size, oldest messages first.
+
+    Yields after each turn, so that a stream can read what has come so far. Messages
+    of one instant come together.
+    """
+    shares = [n / parts for n in range(1, parts)]
+    cuts = messages.agg(F.percentile_approx(F.unix_micros("timestamp"), F.array(*map(F.lit, shares))).alias("at")).first()["at"] if shares else []
+    time = F.unix_micros("timestamp")
+    edges = [None, *(cuts or []), None]
+    for turn, (low, high) in enumerate(zip(edges, edges[1:])):
+        part = messages if low is None else messages.filter(time > low)
+        (part if high is None else part.filter(time <= high)).write.parquet(f"{path}/part={turn}")
+        yield turn

@@ -21,7 +21,8 @@ STATE_SCHEMA = (
 )
 
 
-def _version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The newest version that an earlier batch wrote."""
     earlier = [v for v in stores.versions(spark, root) if v < batch_id]
     return earlier[-1] if earlier else None
 
@@ -29,7 +30,7 @@ def _version_before(spark: SparkSession, root: str, batch_id: int) -> int | None
 def upsert_latest(spark: SparkSession, room_readings: DataFrame, root: str, batch_id: int) -> None:
     """Merge a batch's room readings into the state table as version ``batch_id``."""
     batch_latest = room_readings.groupBy("tenant", "part_id").agg(F.max(F.struct(*ORDER, "room")).alias("latest"))
-    prev = _version_before(spark, root, batch_id)
+    prev = version_before(spark, root, batch_id)
     merged = batch_latest
     if prev is not None:
         old = spark.read.schema(STATE_SCHEMA).parquet(stores.versioned_path(root, prev))
