@@ -21,6 +21,7 @@ from sitesense.sources import stores, topics
 from sitesense.streaming import analytics as SA
 from sitesense.streaming import ingest as SI
 from sitesense.streaming.alerts import AlertWatch
+from sitesense.streaming.arrivals import live_arrival_reports
 from sitesense.streaming.state import read_latest, upsert_latest
 
 # Event date rebuilt by ``store_day_rewrite`` when none is given.
@@ -111,6 +112,22 @@ def live_alerts(spark: SparkSession, data_dir: str, parts: int = RESTARTED_PARTS
     return watch.read_alerts()
 
 
+def arrival_closed_stream(spark: SparkSession, data_dir: str, parts: int = RESTARTED_PARTS) -> DataFrame:
+    """The arrival-closed reports of every topic, followed live while the log comes in ``parts`` turns.
+
+    The stream stops and starts again between turns. Each report is written once, when it closes.
+    """
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "arrival-closed")
+    log, reports = os.path.join(root, "log"), os.path.join(root, "reports")
+    for _ in topics.publish_in_order(inp.messages(), log, parts):
+        counted = V.require_fields(topics.subscribe(spark, log), inp.sensors, inp.lookup, extra=("n_fields",))
+        writer = live_arrival_reports(counted, inp.tenants).writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
+        _await(writer.trigger(availableNow=True).start(reports))
+    closed = spark.read.parquet(reports).withColumn("closed_at", F.timestamp_micros("closed_at_us"))
+    return closed.select("tenant", "topic", "report_no", "closed_at", "messages", "total_size", "average_ingestion_time")
+
+
 def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stream ingest stopped midway, restarted from its checkpoint with its last batch replayed.
 
