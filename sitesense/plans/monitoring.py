@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesense.config import STREAM_STORE_PREFIX, run_folder
+from sitesense.operators import latency_summaries as summaries
 from sitesense.operators import monitoring as Mo
 from sitesense.operators import sequences as S
 from sitesense.operators.messages import MESSAGE_KEY, decode_events, topic_owners
+from sitesense.operators.panes import count_panes, peaks_per_day
+from sitesense.operators.validate import readings, require_fields
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
 
 # Gap and as-of time of the silence report.
 SILENCE_GAP_SECONDS = 24 * 3600
 SILENCE_AS_OF = "2026-03-02 00:00:00"
+# Pace at which trailing windows are refreshed.
+PANE_SECONDS = 6
 
 
 def _periods(inp: Inputs) -> DataFrame:
@@ -139,3 +144,28 @@ def lost_message_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     if kept.count() != found:
         raise RuntimeError("messages were still missing after they had been written again")
     return kept.select(*columns)
+
+
+def latency_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Delay quantiles over the last ``days`` days of each day, from stored daily summaries.
+
+    The summaries of all days but the last are written first; the last day is then
+    added from its own messages alone.
+    """
+    inp = Inputs(spark, data_dir)
+    path = os.path.join(run_folder(spark, "latency"), "days")
+    columns = ("topic", "partition", "offset", "timestamp", "value")
+    last = inp.messages("timestamp").agg(F.date_trunc("day", F.max("timestamp")).alias("day")).first()["day"]
+    for part in (F.col("timestamp") < last, F.col("timestamp") >= last) if last else ():
+        checked = require_fields(inp.messages(*columns).filter(part), inp.sensors, inp.lookup)
+        summaries.store_days(readings(checked), path)
+    if not stores.exists(spark, path):
+        return summaries.latency_over(spark.createDataFrame([], summaries.SUMMARY_SCHEMA), days)
+    return summaries.latency_over(summaries.read_summaries(spark, path), days)
+
+
+def window_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each tenant's trailing window gets on each day, refreshed every six seconds."""
+    inp = Inputs(spark, data_dir)
+    panes = count_panes(inp.readings(), PANE_SECONDS).checkpoint()
+    return peaks_per_day(panes, inp.tenants, PANE_SECONDS)
