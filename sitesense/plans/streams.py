@@ -8,20 +8,24 @@ The same code runs with a processing-time trigger against a live topic folder.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesense.config import BATCH_STORE_PREFIX, STREAM_STORE_PREFIX, run_folder
 from sitesense.operators import validate as V
+from sitesense.operators.joins import lookup_join
 from sitesense.operators.messages import MESSAGE_KEY
 from sitesense.operators.tenant_code import load_codes
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
+from sitesense.sources.commits import CommittedTables
 from sitesense.streaming import analytics as SA
 from sitesense.streaming import ingest as SI
 from sitesense.streaming.alerts import AlertWatch
 from sitesense.streaming.arrivals import live_arrival_reports
+from sitesense.streaming.atomic_ingest import QUARANTINE, REPORTS, SCHEMAS, STORES, ingest_together
 from sitesense.streaming.state import read_latest, upsert_latest
 
 # Event date rebuilt by ``store_day_rewrite`` when none is given.
@@ -128,6 +132,39 @@ def arrival_closed_stream(spark: SparkSession, data_dir: str, parts: int = RESTA
     return closed.select("tenant", "topic", "report_no", "closed_at", "messages", "total_size", "average_ingestion_time")
 
 
+class _Stopped(Exception):
+    """Stands for a crash in a drill."""
+
+
+def crash_safe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see while the log is ingested week by week and each week's first attempt breaks off.
+
+    The first attempt stops after the stores are written and before anything else is;
+    the second one completes. Numbers are those of rows that a reader finds after each.
+    """
+    inp = Inputs(spark, data_dir)
+    tables = CommittedTables(spark, run_folder(spark, "crash-safe"))
+    sensors = inp.sensors.join(F.broadcast(inp.tenants.select("tenant")), "tenant", "left_semi")
+    week = F.date_trunc("week", "timestamp")
+    sent = lookup_join(inp.messages("topic", "timestamp"), sensors.select("topic").distinct(), ["topic"], "left_semi")
+
+    def stop() -> None:
+        raise _Stopped
+
+    seen = []
+    for number, start in enumerate(sorted(r.week for r in sent.select(week.alias("week")).distinct().collect())):
+        messages = inp.messages().filter((F.col("timestamp") >= start) & (F.col("timestamp") < start + timedelta(weeks=1)))
+        for attempt in (1, 2):
+            try:
+                ingest_together(messages, sensors, inp.lookup, inp.tenants, tables, number, stop if attempt == 1 else lambda: None)
+            except _Stopped:
+                pass
+            stored, quarantined, reports = (tables.read(name, SCHEMAS[name]) for name in (STORES, QUARANTINE, REPORTS))
+            reported = reports.agg(F.coalesce(F.sum("messages"), F.lit(0))).first()[0]
+            seen.append((start.date(), attempt, stored.count(), quarantined.count(), reported))
+    return spark.createDataFrame(seen, "week_start date, attempt int, stored long, quarantined long, reported long")
+
+
 def exactly_once_ingest(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Stream ingest stopped midway, restarted from its checkpoint with its last batch replayed.
 
