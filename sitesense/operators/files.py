@@ -198,6 +198,12 @@ def tenant_route(scanned: DataFrame, tenants: DataFrame, prefix: str = "batch_")
     return known.select("source_path", "line_no", "tenant", F.concat(F.lit(prefix), F.col("tenant")).alias("store"))
 
 
+def unrouted_rows(scanned: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Number of parsed rows that ``tenant_route`` rejects, for each tenant without configuration."""
+    unknown = scanned.join(F.broadcast(tenants.select("tenant")), ["tenant"], "left_anti")
+    return unknown.groupBy("tenant").agg(F.count("*").alias("rows"))
+
+
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _greedy_pieces(sizes: pd.Series, header: pd.Series, limit: pd.Series) -> pd.Series:
     """Piece number of each line when lines are packed greedily, in order, under ``limit`` bytes."""

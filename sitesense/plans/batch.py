@@ -20,6 +20,9 @@ from sitesense.operators import files as Fi
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
 
+# Unknown tenants named in the output of the routing job; the table it writes has all.
+SHOWN_REJECTS = 20
+
 BATCH_STORE_COLUMNS = [
     "store", "tenant", "event_date", "source_path", "line_no", "part_id", "event_ts", "room", "x", "y", "z",
 ]
@@ -91,10 +94,24 @@ def csv_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fi.csv_reject_rows(_validated_lines(Inputs(spark, data_dir)))
 
 
+def run_tenant_route(spark: SparkSession, scanned: DataFrame, tenants: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write where parsed rows go, and how many of each unknown tenant go nowhere; both are read back."""
+    scanned = scanned.select("source_path", "line_no", "tenant").persist()
+    tables = []
+    for name, rows in (("routes", Fi.tenant_route(scanned, tenants)), ("rejects", Fi.unrouted_rows(scanned, tenants))):
+        rows.write.parquet(os.path.join(root, name))
+        tables.append(spark.read.schema(rows.schema).parquet(os.path.join(root, name)))
+    scanned.unpersist()
+    return tables[0], tables[1]
+
+
 def tenant_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rows routed to their tenant's batch store."""
+    """Parsed rows routed to their tenant's batch store; rows of unknown tenants are counted as rejects."""
     inp = Inputs(spark, data_dir)
-    return Fi.tenant_route(_scanned(inp), inp.tenants)
+    routes, rejects = run_tenant_route(spark, _scanned(inp), inp.tenants, run_folder(spark, "tenant-route"))
+    for row in rejects.orderBy(F.desc("rows")).limit(SHOWN_REJECTS).collect():
+        print(f"{row['rows']} rows of {row['tenant']} have no store")
+    return routes
 
 
 def batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:

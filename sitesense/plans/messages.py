@@ -21,6 +21,8 @@ SLIDING_WINDOW_END = "2026-02-20 12:00:00"
 KEYED_BUCKETS = 16
 # Tasks that ``repartition_stream`` deals the stream to.
 STREAM_PARTS = 5
+# Folders that copies of topics are spread over.
+COPY_BUCKETS = 64
 
 
 def topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,12 +241,13 @@ def _stream_copy(spark: SparkSession, data_dir: str, topic_list: list[str], name
 def _run_copy(spark: SparkSession, src: DataFrame, name: str) -> DataFrame:
     root = run_folder(spark, name)
     out = os.path.join(root, "copy")
+    # However many topics there are, a micro-batch touches a few of a fixed number of folders.
+    bucket = F.pmod(F.crc32("topic"), F.lit(COPY_BUCKETS)).cast("int")
     q = (
         src.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(lambda df, _id: stores.append_new(df, out, M.MESSAGE_KEY, ["topic"]))
+        .foreachBatch(lambda df, _id: stores.append_new(df.withColumn("bucket", bucket), out, M.MESSAGE_KEY, ["bucket"]))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    # The explicit schema keeps topic names such as "00000042" as text.
     return topics.read_topic(spark, out)

@@ -201,7 +201,7 @@ def stream_analytics(
     spark: SparkSession,
     data_dir: str,
     tenants: list[str] | None = None,
-    trigger: str | None = None,
+    trigger: str | None = ANALYTICS_TRIGGER,
     partitions: int = ANALYTICS_PARTITIONS,
 ) -> DataFrame:
     """Each tenant's readings received within its trailing window (by ingestion time) at the end of the stream.
@@ -209,7 +209,7 @@ def stream_analytics(
     Per micro-batch the readings are stored, the first ten readings of each
     tenant's window are printed, and window counts are published to
     ``results-<tenant>``. The stream is dealt to ``partitions`` tasks. ``trigger``
-    (for example ``ANALYTICS_TRIGGER``) runs micro-batches at that pace; either
+    is the pace of the micro-batches, none for one right after the other; either
     way the stream stops when it has read what is there.
     """
     inp = Inputs(spark, data_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from sitesense.config import STREAM_STORE_PREFIX
 from sitesense.operators.messages import MESSAGE_KEY, decode_events, topic_route
 from sitesense.operators.tenant_code import run_tenant_code
 from sitesense.operators.validate import readings, require_fields
-from sitesense.sources.stores import append_new
+from sitesense.sources.stores import append_new, overwrite_partitions, touched_values
 from sitesense.sources.tables import spread
 
 STORE_COLUMNS = [
@@ -59,6 +59,10 @@ class IngestPaths:
     def reports(self) -> str:
         return os.path.join(self.root, "reports")
 
+    @property
+    def report_days(self) -> str:
+        return os.path.join(self.root, "report_days")
+
     @property
     def coded(self) -> str:
         return os.path.join(self.root, "coded_stores")
@@ -102,19 +106,29 @@ def update_reports(batch_ledger: DataFrame, tenants: DataFrame, paths: IngestPat
     periods = periods.withColumn("average_ingestion_time", F.col("report_period_s") / F.col("messages"))
     periods = periods.withColumn("report_date", F.to_date("period_start")).checkpoint(eager=True)
     merge_keyed(spark, periods, paths.reports, ["tenant", "period_start"], ["report_date"])
-    reports = read_reports(spark, paths).join(touched.drop("report_period_s"), ["tenant", "period_start"], "left_semi")
+    dates = touched_values(periods, "report_date")
+    whole_days = spark.read.parquet(paths.reports).filter(F.col("report_date").isin(dates))
+    overwrite_partitions(whole_days.groupBy("tenant", "report_date").agg(F.sum("period_fields").alias("day_fields")), paths.report_days, ["report_date"])
+    reports = read_reports(spark, paths, dates).join(touched.drop("report_period_s"), ["tenant", "period_start"], "left_semi")
     messages = report_messages(reports)
-    topics.publish(topics.as_messages(messages, F.col("topic"), F.col("value")).withColumn("offset", F.lit(batch_id).cast("long")), paths.topics)
+    published = topics.as_messages(messages, F.col("topic"), F.col("value")).withColumn("offset", F.lit(batch_id).cast("long"))
+    # A batch that runs again replaces what it published.
+    published.write.mode("overwrite").parquet(os.path.join(paths.topics, f"batch={batch_id}"))
 
 
-def read_reports(spark, paths: IngestPaths) -> DataFrame:
-    """The report table with the running total_size of each tenant (computed on read)."""
-    from pyspark.sql import Window
+def read_reports(spark, paths: IngestPaths, dates: list | None = None) -> DataFrame:
+    """The report table, or that of some dates, with each tenant's running total_size.
 
-    w = Window.partitionBy("tenant").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    Earlier dates count through one total for each tenant and date.
+    """
     df = spark.read.parquet(paths.reports)
-    return df.select(
-        "tenant", "period_start", "messages", F.sum("period_fields").over(w).cast("long").alias("total_size"),
+    if dates is not None:
+        df = df.filter(F.col("report_date").isin(dates))
+    earlier = Window.partitionBy("tenant").orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spark.read.parquet(paths.report_days).select("tenant", "report_date", F.coalesce(F.sum("day_fields").over(earlier), F.lit(0)).alias("carried"))
+    day = Window.partitionBy("tenant", "report_date").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    return df.join(carried, ["tenant", "report_date"]).select(
+        "tenant", "period_start", "messages", (F.col("carried") + F.sum("period_fields").over(day)).cast("long").alias("total_size"),
         "period_bytes", "average_ingestion_time", (F.col("messages") / F.col("report_period_s")).alias("rate"), "advice",
     )
 
