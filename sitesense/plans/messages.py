@@ -14,6 +14,7 @@ from sitesense.operators import validate as V
 from sitesense.operators.joins import lookup_join
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
+from sitesense.sources.offset_log import OffsetLog
 
 # End of the trailing window served by ``sliding_window``.
 SLIDING_WINDOW_END = "2026-02-20 12:00:00"
@@ -23,6 +24,8 @@ KEYED_BUCKETS = 16
 STREAM_PARTS = 5
 # Folders that copies of topics are spread over.
 COPY_BUCKETS = 64
+# Turns in which a subscribed topic comes.
+SUBSCRIBED_PARTS = 2
 
 
 def topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,11 +218,20 @@ def busiest_topic(inp: Inputs) -> str:
     return row["topic"]
 
 
-def topic_subscribe(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """Stream one topic (default: the busiest) into a copy, once per message, and read it back."""
+def topic_subscribe(spark: SparkSession, data_dir: str, topic: str | None = None, parts: int = SUBSCRIBED_PARTS) -> DataFrame:
+    """Stream one topic (default: the busiest) by its offsets into a copy, once per message, and read it back.
+
+    The topic's messages come in ``parts`` turns; the subscriber stops after each and
+    goes on at the offsets it stored.
+    """
     inp = Inputs(spark, data_dir)
-    topic = topic or busiest_topic(inp)
-    return _stream_copy(spark, data_dir, [topic], "subscribe")
+    spark.dataSource.register(OffsetLog)
+    root = run_folder(spark, "subscribe")
+    log = os.path.join(root, "log")
+    own = inp.messages().filter(F.col("topic") == (topic or busiest_topic(inp)))
+    for _ in topics.publish_in_order(own, log, parts, partition_by=("partition",)):
+        copy = _run_copy(spark, topics.subscribe(spark, log, fmt=OffsetLog.name()), root)
+    return copy
 
 
 def multi_topic_stream(spark: SparkSession, data_dir: str, tenants: list[str] | None = None) -> DataFrame:
@@ -230,16 +242,11 @@ def multi_topic_stream(spark: SparkSession, data_dir: str, tenants: list[str] |
         owners = owners.filter(F.col("tenant").isin(tenants))
     src = topics.subscribe_table(spark, data_dir, "messages")
     src = lookup_join(src, owners.select("topic"), ["topic"], "left_semi")
-    return _run_copy(spark, src, "multi-topic")
-
-
-def _stream_copy(spark: SparkSession, data_dir: str, topic_list: list[str], name: str) -> DataFrame:
-    src = topics.subscribe_table(spark, data_dir, "messages", topic_list)
-    return _run_copy(spark, src, name)
+    return _run_copy(spark, src, run_folder(spark, "multi-topic"))
 
 
-def _run_copy(spark: SparkSession, src: DataFrame, name: str) -> DataFrame:
-    root = run_folder(spark, name)
+def _run_copy(spark: SparkSession, src: DataFrame, root: str) -> DataFrame:
+    """Copy what a stream brings, each message once, and read the copy; runs with one ``root`` go on where the last one ended."""
     out = os.path.join(root, "copy")
     # However many topics there are, a micro-batch touches a few of a fixed number of folders.
     bucket = F.pmod(F.crc32("topic"), F.lit(COPY_BUCKETS)).cast("int")

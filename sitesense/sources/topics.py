@@ -91,7 +91,7 @@ def publish_log(messages: DataFrame, path: str, files: int) -> None:
     messages.repartitionByRange(files, "timestamp", "topic", "partition", "offset").write.mode("overwrite").parquet(path)
 
 
-def publish_in_order(messages: DataFrame, path: str, parts: int) -> Iterator[int]:
+def publish_in_order(messages: DataFrame, path: str, parts: int, partition_by: Sequence[str] = ()) -> Iterator[int]:
     """Publish a message log in ``parts`` turns of about equal size, oldest messages first.
 
     Yields after each turn, so that a stream can read what has come so far. Messages
@@ -103,5 +103,5 @@ def publish_in_order(messages: DataFrame, path: str, parts: int) -> Iterator[int
     edges = [None, *(cuts or []), None]
     for turn, (low, high) in enumerate(zip(edges, edges[1:])):
         part = messages if low is None else messages.filter(time > low)
-        (part if high is None else part.filter(time <= high)).write.parquet(f"{path}/part={turn}")
+        (part if high is None else part.filter(time <= high)).write.partitionBy(*partition_by).parquet(f"{path}/part={turn}")
         yield turn
