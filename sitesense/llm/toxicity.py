@@ -34,9 +34,6 @@ PRIOR_WORDS = 1_000.0
 # What a word's log-likelihood ratio must have beyond the best that chance gives.
 SAFETY = 4.0
 
-# Words kept at most, the most significant first.
-MAX_WORDS = 20_000
-
 # What every other word takes from a segment's score.
 NEUTRAL_COST = 0.25
 
@@ -116,7 +113,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         .withColumn("ratio", ratio)
         .filter((F.col("score") > 0) & (F.col("ratio") > 2 * np.log(max(tried, 1)) + SAFETY))
         .orderBy(F.desc("ratio"), "word")
-        .limit(MAX_WORDS)
         .collect()
     )
     if not kept:
