@@ -21,10 +21,9 @@ from sitesense.llm.rows import add_scanned_columns
 
 UNDETERMINED = "und"
 
-# The labelled sample a dictionary is made of: texts a language, bytes of each, and in all.
+# The labelled sample a dictionary is made of: texts a language, and characters of each.
 SAMPLE_TEXTS = 400
-SAMPLE_TEXT_BYTES = 1_000
-DICTIONARY_BYTES = 256_000
+SAMPLE_TEXT_CHARS = 1_000
 
 COMPRESSION_LEVEL = 3
 
@@ -40,7 +39,7 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     """A raw-content dictionary for each language of the labelled rows, most frequent first.
 
     The sample has SAMPLE_TEXTS different texts of each language, or all if there are
-    fewer: those with the smallest hashes. They give at most SAMPLE_TEXT_BYTES each from their middle.
+    fewer: those with the smallest hashes. They give at most SAMPLE_TEXT_CHARS characters each from their middle.
     Rows without a text or a language don't count. The same rows give the same dictionaries.
     """
     rows = labelled.select(F.lower(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text rlike '\\\\p{L}'")
@@ -54,13 +53,13 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
         hashed.join(F.broadcast(chosen), ["lang", "rank"])
         .groupBy("lang", "rank")
         .agg(F.min("text").alias("text"))
-        .withColumn("text", F.expr(f"substring(text, greatest(1, cast(length(text) / 2 as int) - {SAMPLE_TEXT_BYTES // 2}), {SAMPLE_TEXT_BYTES})"))
+        .withColumn("text", F.expr(f"substring(text, greatest(1, cast(length(text) / 2 as int) - {SAMPLE_TEXT_CHARS // 2}), {SAMPLE_TEXT_CHARS})"))
     )
     texts: dict[str, list[tuple[int, str]]] = {k: [] for k in counts}
     for r in sample.collect():
         texts[r["lang"]].append((r["rank"], r["text"]))
     by_frequency = sorted(texts, key=lambda k: (-counts[k], k))
-    return {k: "\n".join(t for _, t in sorted(texts[k])).encode()[-DICTIONARY_BYTES:] for k in by_frequency}
+    return {k: "\n".join(t for _, t in sorted(texts[k])).encode() for k in by_frequency}
 
 
 @lru_cache(maxsize=2)
