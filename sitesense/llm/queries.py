@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from sitesense.llm.neighbours import with_next
 from sitesense.operators.joins import lookup_join
 from sitesense.sources.tables import read_table
 
-# Surrogates of personal data follow this key unless the session sets another one.
-SURROGATE_KEY = ("spark.sitesense.surrogateKey", "sitesense")
+# Session setting with the secret key that surrogates of personal data follow.
+SURROGATE_KEY = "spark.sitesense.surrogateKey"
+# Keys of applications that set none.
+_OWN_KEYS: dict[str, str] = {}
 
 
 def _fold(column: str, folds: int) -> Column:
@@ -37,6 +40,11 @@ def _fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % folds
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that the session sets, else a random one that nobody can know after the application ends."""
+    return spark.conf.get(SURROGATE_KEY, None) or _OWN_KEYS.setdefault(spark.sparkContext.applicationId, secrets.token_hex(32))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
@@ -137,7 +145,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    found = surrogates.replace_personal_data(docs, spark.conf.get(*SURROGATE_KEY))
+    found = surrogates.replace_personal_data(docs, surrogate_key(spark))
     return found.select("doc_id", "text", F.size("entities").alias("n_entities"), F.array_distinct("entities.kind").alias("kinds"), "distinct")
 
 

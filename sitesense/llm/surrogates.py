@@ -40,7 +40,7 @@ _HEX_GROUPS = "[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 
 # What each kind of personal data looks like; an earlier kind wins.
 PATTERNS = {
-    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]{1,64}+@[\\p{L}\\p{N}-]{1,63}+(?:\\.[\\p{L}\\p{N}-]{1,63}+){1,8}",
+    "email": "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]{1,64}+@[\\p{L}\\p{N}-]{1,63}+(?:\\.[\\p{L}\\p{N}-]{1,63}+){1,126}",
     "secret": f"{_EDGE}(?:[0-9a-f]{{32,}}+|[0-9A-F]{{32,}}+){_END}"
     "|(?<=(?i:token|secret|password|passwd|api.?key)[\"']?\\s{0,3}[=:]\\s{0,3}[\"']?)[A-Za-z0-9/+_-][A-Za-z0-9/+_.-]{6,}[A-Za-z0-9/+_-]",
     "ip": f"(?<![\\p{{L}}\\p{{N}}.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){{3}}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?!\\.?[\\p{{L}}\\p{{N}}])",
@@ -48,8 +48,8 @@ PATTERNS = {
     "ip6": f"(?<![\\p{{L}}\\p{{N}}:])(?:{_HEX_GROUPS}{{7}}|(?=[A-Fa-f:]*\\d|(?:[A-Fa-f]{{1,4}}:+){{2}})(?:{_HEX_GROUPS}{{0,6}})?::(?:{_HEX_GROUPS}{{0,6}})?)(?![\\p{{L}}\\p{{N}}:])",
     "phone": f"(?<![\\p{{L}}\\p{{N}}+])(?:\\+\\d{{1,3}}[ .-]?\\(?\\d{{2,4}}\\)?(?:[ .-]?\\d{{2,4}}){{2,4}}|(?<![\\p{{N}}][ .,/-])(?:{_NATIONAL_PHONE})(?![ .,/-]?\\p{{N}})){_END}",
     "number": f"{_EDGE}(?:\\d{{4}}[ -]\\d{{4}}[ -]\\d{{4}}[ -]\\d{{1,7}}|\\d{{13,19}}|\\d{{3}}-\\d{{2}}-\\d{{4}}|[A-Z]{{2}}\\d{{2}}[A-Z0-9]{{11,30}}){_END}",
-    "name": f"{_EDGE}(?:{_TITLE})\\.? \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+(?: \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+)?"
-    f"|{_EDGE}(?:{_GIVEN}) \\p{{Lu}}[\\p{{L}}'-]{{1,40}}+",
+    "name": f"{_EDGE}(?:{_TITLE})\\.? \\p{{Lu}}[\\p{{L}}'-]++(?: \\p{{Lu}}[\\p{{L}}'-]++)?"
+    f"|{_EDGE}(?:{_GIVEN}) \\p{{Lu}}[\\p{{L}}'-]++",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -150,12 +150,13 @@ def _name(value: Column, key: str) -> Column:
     return F.concat_ws(" ", F.when(has_title, parts[0]), F.array_join(F.transform(names, word), " "))
 
 
-def surrogate(value: Column, key: str) -> Column:
-    """The kind of an entity and its surrogate."""
+def surrogate(value: Column, key: str, families: Column) -> Column:
+    """The kind of an entity and its surrogate; ``families`` are the last words of the text's names."""
     is_kind = lambda kind: value.rlike(f"^(?:{PATTERNS[kind].replace(_EDGE, '')})$")
     of = lambda kind, new: F.struct(F.lit(kind).alias("kind"), new.alias("text"))
     return (
-        F.when(value.contains("@"), of("email", _email(value, key)))
+        F.when(F.array_contains(families, value), of("name", _name(value, key)))
+        .when(value.contains("@"), of("email", _email(value, key)))
         .when(is_kind("ip"), of("ip", _ip(value, key)))
         .when(is_kind("ip6"), of("ip", _permute(value, key, HEX_ALPHABETS)))
         .when(is_kind("phone"), of("phone", _permute(value, key, fixed=1)))
@@ -172,19 +173,26 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     Adds ``entities`` (kind and surrogate of each, in reading order) and ``distinct``
     (whether the text has as many different surrogates as it had entities). A null
     text stays null and an empty one empty, without entities. The key decides the
-    surrogates; the same key gives the same ones in every run and document.
+    surrogates; the same key gives the same ones in every run and document. Where a
+    full name is found, its last word is replaced wherever it stands alone, too.
     Columns named like the new ones are replaced.
     """
     content = F.col(text)
     has_any = F.coalesce(content.rlike(_HINT), F.lit(False))
     none = F.array().cast("array<string>")
     found = docs.drop("entities", "distinct").withColumn("entities found", F.when(has_any, F.regexp_extract_all(content, F.lit(_ANY), F.lit(0))).otherwise(none))
-    replaced = found.withColumn("entities", F.transform("entities found", lambda e: surrogate(e, key)))
-    gaps = F.split(content, _ANY, -1)
+    names = F.filter("entities found", lambda e: e.rlike(f"^(?:{PATTERNS['name'].replace(_EDGE, '')})$"))
+    found = found.withColumn("families", F.array_distinct(F.transform(names, lambda name: F.element_at(F.split(name, " "), -1))))
+    # Only texts with names are read again, for places where the family name stands alone.
+    named = F.size("families") > 0
+    pattern = F.concat(F.lit(f"{_ANY}|{_EDGE}(?:"), F.array_join("families", "|"), F.lit(f"){_END}"))
+    found = found.withColumn("entities found", F.when(named, F.regexp_extract_all(content, pattern, F.lit(0))).otherwise(F.col("entities found")))
+    replaced = found.withColumn("entities", F.transform("entities found", lambda e: surrogate(e, key, F.col("families"))))
+    gaps = F.when(named, F.split(content, pattern, -1)).otherwise(F.split(content, _ANY, -1))
     joined = F.array_join(F.zip_with(gaps, F.col("entities.text"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     # However it is punctuated or capitalised, an entity is its letters and digits.
     different = lambda values: F.size(F.array_distinct(F.transform(values, lambda v: F.regexp_replace(F.lower(v), "[^\\p{L}\\p{N}]", ""))))
     return replaced.withColumns({
         text: F.when(F.size("entities") > 0, joined).otherwise(content),
         "distinct": different(F.col("entities found")) == different(F.col("entities.text")),
-    }).drop("entities found")
+    }).drop("entities found", "families")

@@ -108,6 +108,23 @@ def test_national_phones_addresses_and_untitled_names(spark):
     assert [found[100 + i].text for i in range(len(plain))] == plain
 
 
+def test_long_names_and_domains_and_later_mentions_of_a_name(spark):
+    # Invented personal data.
+    long_name, long_domain = "Wolfe" + "schlegel" * 8, ".".join(["mail"] * 30) + ".example.org"
+    texts = [
+        f"Mr. {long_name} came.",
+        f"Write to jo@{long_domain} now.",
+        "Anna Schmidt spoke. Then Schmidt left, and Frau Schmidt with her friend Schmidtke stayed with Mary Smith; Smith slept.",
+    ]
+    found = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k")
+    named, mailed, spoken = (r.text for r in found.orderBy("doc_id").collect())
+    assert long_name[-20:] not in named and re.fullmatch(r"Mr\. \w+ came\.", named)
+    assert "mail" not in mailed and mailed.endswith(".org now.") and mailed.count(".") == texts[1].count(".")
+    form = r"\w+ (\w+) spoke\. Then (\w+) left, and Frau (\w+) with her friend Schmidtke stayed with \w+ (\w+); (\w+) slept\."
+    first, then, frau, other, again = re.fullmatch(form, spoken).groups()
+    assert first == then == frau != "Schmidt" and other == again != "Smith" and first != other
+
+
 def test_surrogates_of_one_form_never_meet(spark):
     ids = spark.range(0, 10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("v"))
     assert ids.select(surrogates._permute(F.col("v"), "k").alias("s")).distinct().count() == 10_000
