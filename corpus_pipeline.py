@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitesense.config import run_folder, work_root
 from sitesense.llm import decontamination, language, mixing, similarity_join, surrogates
-from sitesense.llm.queries import SURROGATE_KEY, cycling_weights
+from sitesense.llm.queries import cycling_weights, surrogate_key
 from sitesense.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
-    replaced = surrogates.replace_personal_data(docs, spark.conf.get(*SURROGATE_KEY))
+    replaced = surrogates.replace_personal_data(docs, surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
