@@ -218,6 +218,37 @@ def room_peak_occupancy(occupancy: DataFrame, rooms: DataFrame) -> DataFrame:
     return out
 
 
+def space_use(room_readings: DataFrame, rooms: DataFrame, first: str, last: str) -> DataFrame:
+    """Seconds that each room is in use, empty and overfull on each date from ``first`` to ``last``.
+
+    Stays without an end don't count. Event times are whole seconds, so a room has at
+    most as many changes in a day as the day has seconds.
+    """
+    low, high = F.to_date(F.lit(first)), F.to_date(F.lit(last))
+    closed = stays(room_readings).filter(F.col("left_ts").isNotNull())
+    start, end = F.greatest("event_ts", low.cast("timestamp")), F.least("left_ts", F.date_add(high, 1).cast("timestamp"))
+    closed = closed.select("tenant", "room", start.alias("start"), end.alias("end"))
+    pieces = closed.filter("start < end").select("*", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("event_date"))
+    day = ["tenant", "room", "event_date"]
+    sides = F.array(
+        F.struct(F.greatest("start", F.col("event_date").cast("timestamp")).alias("ts"), F.lit(1).alias("net")),
+        F.struct(F.least("end", F.date_add("event_date", 1).cast("timestamp")).alias("ts"), F.lit(-1).alias("net")),
+    )
+    changes = pieces.select(*day, F.inline(sides)).groupBy(*day, "ts").agg(F.sum("net").alias("net"))
+    order = Window.partitionBy(*day).orderBy("ts")
+    spans = changes.select(*day, F.sum("net").over(order).alias("people"), (F.unix_seconds(F.lead("ts").over(order)) - F.unix_seconds("ts")).alias("seconds"))
+    capacity = rooms.groupBy("tenant", "room").agg(F.min("capacity").alias("capacity"))
+    seconds = lambda where: F.coalesce(F.sum(F.when(where, F.col("seconds"))), F.lit(0))
+    used = spans.join(F.broadcast(capacity), ["tenant", "room"]).groupBy(*day).agg(
+        seconds(F.col("people") > 0).alias("used_seconds"),
+        seconds(F.col("people") > F.col("capacity")).alias("crowded_seconds"),
+        F.coalesce(F.sum(F.col("people") * F.col("seconds")), F.lit(0)).alias("person_seconds"),
+    )
+    every_day = capacity.select("tenant", "room", F.explode(F.sequence(low, high)).alias("event_date"))
+    counted = every_day.join(used, day, "left").na.fill(0, ["used_seconds", "crowded_seconds", "person_seconds"])
+    return counted.select(*day, "used_seconds", (86_400 - F.col("used_seconds")).alias("empty_seconds"), "crowded_seconds", "person_seconds")
+
+
 def sensor_silence(readings: DataFrame, gap_seconds: int, as_of: str) -> DataFrame:
     """Periods longer than ``gap_seconds`` without a valid reading per topic, up to ``as_of``."""
     order = ["event_ts", "ingest_ts", "partition", "offset"]

@@ -15,7 +15,7 @@ from sitesense.sources import topics
 
 # Tenant shown by the visit matrix when none is given.
 DEFAULT_MATRIX_TENANT = "alder_house"
-# Calendar of the daily trend report.
+# Calendar of the reports by day.
 TREND_FIRST_DAY = "2026-02-02"
 TREND_LAST_DAY = "2026-03-01"
 
@@ -146,3 +146,9 @@ def contact_trace(
 def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the published figures of each room and day changed as late readings came in."""
     return A.daily_restatement(Inputs(spark, data_dir).room_readings())
+
+
+def space_use_report(spark: SparkSession, data_dir: str, first: str = TREND_FIRST_DAY, last: str = TREND_LAST_DAY) -> DataFrame:
+    """How long each room stood in use, empty or overfull on each date."""
+    inp = Inputs(spark, data_dir)
+    return S.space_use(inp.room_readings_once(), inp.rooms, first, last)
