@@ -121,10 +121,12 @@ def running_sum(
     return joined.withColumn(out, (F.col("_carried") + F.col("_local")).cast("long")).drop(_B, "_carried", "_local")
 
 
-def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, *, ts_col: str) -> DataFrame:
+def running_max(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, *, ts_col: str, bucket_seconds: int | None = None
+) -> DataFrame:
     """Add ``out``: the greatest ``value`` of the rows of the same keys up to and including this one."""
     keys = list(keys)
-    df = df.withColumn(_B, epoch_bucket(F.col(ts_col), bucket_width(df, keys, ts_col)))
+    df = df.withColumn(_B, epoch_bucket(F.col(ts_col), bucket_seconds or bucket_width(df, keys, ts_col)))
     greatest = df.groupBy(*keys, _B).agg(F.max(value).alias("_m"))
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = greatest.select(*keys, _B, F.max("_m").over(earlier).alias("_carried"))

@@ -193,6 +193,32 @@ ranked AS (SELECT *, sum(c) OVER (PARTITION BY tenant, part_id, hour) AS n,
 SELECT tenant, part_id, hour, n, room, c / n AS probability FROM ranked WHERE rn = 1"""
 )
 
+ROUTINE_CHANGE_SQL = (
+    VALIDATED_CTE
+    + f""", past AS (
+  SELECT DISTINCT h.tenant, h.part_id, strptime(h.ts_date || h.ts_time, '%Y%m%d%H:%M:%S') AS event_ts, l.canonical AS room
+  FROM room_history h JOIN lookup l ON l.tenant = h.tenant AND l.name_key = {_norm('h.room')}
+  WHERE h.part_id IS NOT NULL AND regexp_full_match(h.ts_date, '[0-9]{{8}}') AND try_strptime(h.ts_date, '%Y%m%d') IS NOT NULL
+    AND regexp_full_match(h.ts_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+),
+weeks AS (
+  SELECT tenant, part_id, CAST(date_trunc('week', event_ts) AS DATE) AS week_start, count(*) AS readings
+  FROM room_readings SEMI JOIN past USING (tenant, part_id) GROUP BY ALL
+),
+used AS (SELECT tenant, part_id, CAST(date_trunc('week', event_ts) AS DATE) AS week_start, room, count(*) AS n FROM room_readings GROUP BY ALL),
+habits AS (SELECT tenant, part_id, room, count(*) AS n, sum(count(*)) OVER (PARTITION BY tenant, part_id) AS total FROM past GROUP BY tenant, part_id, room),
+places AS (SELECT tenant, part_id, room FROM used UNION SELECT tenant, part_id, room FROM habits),
+shares AS (
+  SELECT w.*, p.room, coalesce(u.n, 0) * t.total - coalesce(h.n, 0) * w.readings AS grown, w.readings * t.total AS whole
+  FROM weeks w JOIN places p USING (tenant, part_id)
+  JOIN (SELECT DISTINCT tenant, part_id, total FROM habits) t USING (tenant, part_id)
+  LEFT JOIN used u USING (tenant, part_id, week_start, room) LEFT JOIN habits h USING (tenant, part_id, room)
+)
+SELECT tenant, part_id, week_start, readings, sum(abs(grown)) / any_value(whole) / 2 AS change,
+       (array_agg(room ORDER BY grown DESC, room) FILTER (grown > 0))[1] AS more_in
+FROM shares GROUP BY tenant, part_id, week_start, readings"""
+)
+
 _STAYS = f""", stays AS (
   SELECT *, lead(event_ts) OVER (PARTITION BY tenant, part_id ORDER BY {_ORDER}) AS left_ts,
             lag(room) OVER (PARTITION BY tenant, part_id ORDER BY {_ORDER}) AS prev_room

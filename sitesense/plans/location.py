@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitesense.config import run_folder
 from sitesense.operators import analytics as A
+from sitesense.operators import outbreaks
 from sitesense.operators import sequences as S
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import topics
@@ -143,6 +144,25 @@ def contact_trace(
     return S.contact_trace(readings, tenant, person, start, end)
 
 
+def outbreak_spread(
+    spark: SparkSession,
+    data_dir: str,
+    tenant: str = DEFAULT_MATRIX_TENANT,
+    person: int = TRACED_PERSON,
+    start: str = TRACE_START,
+    end: str = TRACE_END,
+) -> DataFrame:
+    """Who may have caught an infection that ``person`` has from ``start`` on, when, and over how many people."""
+    readings = Inputs(spark, data_dir, tenants=[tenant]).room_readings_once()
+    return outbreaks.outbreak_spread(S.room_visits(readings), person, start, end)
+
+
+def routine_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose use of rooms departs from their habits of earlier weeks, week by week."""
+    inp = Inputs(spark, data_dir)
+    return A.routine_change(inp.room_readings(), inp.past_room_readings())
+
+
 def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the published figures of each room and day changed as late readings came in."""
     return A.daily_restatement(Inputs(spark, data_dir).room_readings())

@@ -9,7 +9,7 @@ import pytest
 
 from sitesense.plans import batch, duckdb_sql, location, messages, models, monitoring, streams
 
-TABLES = ["messages", "sensors", "rooms", "room_aliases", "tenants", "landing_files", "store_receipts"]
+TABLES = ["messages", "sensors", "rooms", "room_aliases", "tenants", "landing_files", "store_receipts", "room_history"]
 
 CASES = {
     "require_fields": (messages.require_fields, duckdb_sql.REQUIRE_FIELDS_SQL),
@@ -20,6 +20,7 @@ CASES = {
     "room_daily_trend": (location.room_daily_trend, duckdb_sql.ROOM_DAILY_TREND_SQL),
     "current_location": (location.current_location, duckdb_sql.CURRENT_LOCATION_SQL),
     "likely_room": (location.likely_room, duckdb_sql.LIKELY_ROOM_SQL),
+    "routine_change": (location.routine_change, duckdb_sql.ROUTINE_CHANGE_SQL),
     "dwell_profile": (location.dwell_profile, duckdb_sql.DWELL_PROFILE_SQL),
     "room_transitions": (location.room_transitions, duckdb_sql.ROOM_TRANSITIONS_SQL),
     "room_visits": (location.room_visits, duckdb_sql.ROOM_VISITS_SQL),
