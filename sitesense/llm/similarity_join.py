@@ -3,7 +3,9 @@
 A document is the set of its runs of SHINGLE_WORDS words. In every run of the join,
 sets go to the bucket of one sampled shingle, the same for sets that share it and
 sample alike; buckets that are still large split again by a further sample. Small
-buckets are compared in full. Two sets of similarity s meet in a run with chance s to
+buckets are compared in full. Sets of buckets that stay large, such as pages that share a
+long form text, are grouped by their rarest shingles instead: similar sets have one of
+those in common, pages with only the form in common don't. Two sets of similarity s meet in a run with chance s to
 the power of the depth, so sets whose buckets split go through more runs than others:
 as many as find a pair at the threshold with a chance of TARGET_RECALL.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitesense.llm.components import connected_components
-from sitesense.llm.exchange import Chunks
+from sitesense.llm.exchange import Chunks, Packed, send
 from sitesense.llm.rows import add_scanned_columns
 from sitesense.llm.textscan import NOT_ALPHANUMERIC, mix, split_words, text_of, window_hashes, window_rows
 
@@ -51,8 +53,8 @@ FIRST_RUNS, RUNS = runs_for(TARGET_RECALL, MIN_SIMILARITY, MAX_DEPTH)
 # Sets that are compared in full.
 BUCKET_SETS = 200
 
-# A larger bucket that no sample splits is cut into blocks of this many sets, and every
-# two blocks are compared in full.
+# Sets that are still compared in full after the last split. Of a larger bucket, those that
+# share rare shingles are cut into blocks of this many, and every two blocks are compared.
 BLOCK_SETS = 1_000
 
 # Columns of the table of sets and shingles that is multiplied at once.
@@ -92,8 +94,11 @@ def _sample_sets(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(digests, pa.binary()), pa.array(samples, pa.list_(pa.int64()))]
 
 
-def _split(sets: DataFrame, first: int, end: int) -> tuple[DataFrame, DataFrame]:
-    """The buckets of sets in the runs from ``first`` to before ``end``, and the sets whose first bucket was split."""
+def _split(sets: DataFrame, first: int, end: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The buckets of sets in the runs from ``first`` to before ``end``.
+
+    Also the sets whose first bucket was split, and those whose last bucket is still too large.
+    """
     runs = F.explode(F.transform(F.sequence(F.lit(first), F.lit(end - 1)), lambda r: F.struct(r.alias("run"), F.slice("samples", r * MAX_DEPTH + 1, MAX_DEPTH).alias("path"))))
     rest = sets.select("node", "doc_id", runs.alias("at")).select("node", "doc_id", "at.*").withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
     done, split = [], None
@@ -101,7 +106,8 @@ def _split(sets: DataFrame, first: int, end: int) -> tuple[DataFrame, DataFrame]
         sizes = rest.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
         sized = rest.join(sizes, "bucket")
         if depth == MAX_DEPTH:
-            done.append(sized)
+            done.append(sized.filter(F.col("size") <= BLOCK_SETS))
+            crowded = sized.filter(F.col("size") > BLOCK_SETS).select("node", "doc_id").distinct()
         else:
             done.append(sized.filter(F.col("size") <= BUCKET_SETS))
             # Written out, as each further split and the later runs start from it.
@@ -111,31 +117,97 @@ def _split(sets: DataFrame, first: int, end: int) -> tuple[DataFrame, DataFrame]
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out, split
+    return out, split, crowded
+
+
+def _count_shingles(chunk: int, docs: pa.Table, parts: int) -> pa.Table:
+    keys, counts = np.unique(_shingles(docs.column("text"))[0], return_counts=True)
+    return send(chunk, keys, counts, parts)
+
 
+def _shared_shingles(sent: Packed) -> pa.Table:
+    """How many sets hold each shingle, for those that several hold."""
+    _, which = np.unique(sent.keys, return_inverse=True)
+    totals = np.bincount(which, weights=sent.values).astype(np.int64)[which]
+    return sent.reply(totals > 1, totals)
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """A row for each set and comparison that it takes part in: ``node, doc_id, bucket, run, block, met``.
+
+_RARE = pa.schema([("doc_id", pa.int64()), ("hub", pa.int64()), ("shingle", pa.int64())])
+
+
+def rarest(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which shingles are among the rarest of their set, so many that similar sets share one.
+
+    A set of n shingles has at least MIN_SIMILARITY * n in common with a similar one, so
+    the first to be shared, from the rarest on, comes no later than after all others.
+    """
+    sizes = np.diff(starts)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, counts, row))
+    needed = sizes - np.ceil(MIN_SIMILARITY * sizes - 1e-6).astype(np.int64) + 1
+    chosen = np.zeros(len(hashes), bool)
+    chosen[order] = np.arange(len(hashes)) - starts[:-1][row] < needed[row]
+    return chosen
+
+
+def _link_by_rare(docs: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
+    """Links within a chunk between sets that share a rare shingle, and a holder of each such shingle."""
+    if not len(docs) or not len(replies):
+        return _RARE.empty_table()
+    shared = Packed(replies)
+    order = np.argsort(shared.keys)
+    keys, totals = shared.keys[order], shared.values[order]
+    hashes, starts = _shingles(docs.column("text"))
+    slot = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    counts = np.where(keys[slot] == hashes, totals[slot], 1)
+    chosen = rarest(hashes, starts, counts) & (counts > 1)
+    owner = np.repeat(docs.column("doc_id").to_numpy(), np.diff(starts))[chosen]
+    shingle, holder, which = np.unique(hashes[chosen], return_index=True, return_inverse=True)
+    local = np.unique(np.stack([owner, owner[holder][which]], 1), axis=0)
+    within = pa.table([pa.array(local[:, 0]), pa.array(local[:, 1]), pa.nulls(len(local), pa.int64())], schema=_RARE)
+    holders = pa.table([pa.array(owner[holder]), pa.nulls(len(holder), pa.int64()), pa.array(shingle.view(np.int64))], schema=_RARE)
+    return pa.concat_tables([within, holders])
+
+
+def _group_by_rare(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sets in groups that hold all their similar sets: ``node, doc_id, bucket, size``."""
+    chunks = Chunks(texts.join(crowded, "doc_id", "left_semi").checkpoint(), "doc_id")
+    shared = chunks.reply(chunks.ask(_count_shingles), _shared_shingles)
+    rare = chunks.then(shared, _link_by_rare, "doc_id long, hub long, shingle long").checkpoint()
+    holders = rare.filter("shingle is not null").select("doc_id", "shingle")
+    first = holders.groupBy("shingle").agg(F.min("doc_id").alias("hub"))
+    links = rare.filter("shingle is null").select("doc_id", "hub").union(holders.join(first, "shingle").select("doc_id", "hub"))
+    groups = connected_components(links, "doc_id", "hub").select(F.col("node").alias("doc_id"), F.col("label").alias("bucket"))
+    sizes = groups.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    return crowded.join(groups, "doc_id").join(sizes, "bucket")
+
+
+def _buckets(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """A row for each set and comparison that it takes part in: ``node, doc_id, bucket, run, block, blocks, met``.
 
     A bucket is compared at once or by pairs of its blocks; ``bucket`` is one such
     comparison and ``block`` the set's own block. ``met`` has the set's whole bucket in
     every run, so two sets tell by themselves whether an earlier run has compared them.
+    Groups by rare shingles come after all runs.
     """
-    found, split = _split(sets, 0, FIRST_RUNS)
-    again, _ = _split(sets.join(split.select("node").distinct(), "node", "left_semi"), FIRST_RUNS, RUNS)
-    out = found.unionByName(again)
+    found, split, crowded = _split(sets, 0, FIRST_RUNS)
+    again, _, more = _split(sets.join(split.select("node").distinct(), "node", "left_semi"), FIRST_RUNS, RUNS)
+    out = found.unionByName(again).select("node", "doc_id", "run", "bucket", "size")
+    crowded = crowded.union(more).distinct().checkpoint()
+    if not crowded.isEmpty():
+        out = out.unionByName(_group_by_rare(crowded, texts).withColumn("run", F.lit(RUNS)))
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     spot = F.struct("run", "bucket", F.pmod(F.xxhash64("bucket", "node"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
-    spots = out.groupBy("node", "doc_id").agg(*[F.max(F.when(F.col("run") == r, spot)).alias(f"in_{r}") for r in range(RUNS)])
+    spots = out.groupBy("node", "doc_id").agg(*[F.max(F.when(F.col("run") == r, spot)).alias(f"in_{r}") for r in range(RUNS + 1)])
     met = F.array(*[F.coalesce(F.col(f"in_{r}.bucket"), F.xxhash64("node", F.lit(r))) for r in range(RUNS)])
-    each = spots.select("node", "doc_id", met.alias("met"), F.explode(F.array_compact(F.array(*[f"in_{r}" for r in range(RUNS)]))).alias("at"))
+    each = spots.select("node", "doc_id", met.alias("met"), F.explode(F.array_compact(F.array(*[f"in_{r}" for r in range(RUNS + 1)]))).alias("at"))
     paired = each.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.blocks") - 1)))
     comparison = F.xxhash64("at.bucket", F.least("at.block", "other"), F.greatest("at.block", "other"))
-    return paired.select("node", "doc_id", comparison.alias("bucket"), "at.run", "at.block", "met")
+    return paired.select("node", "doc_id", comparison.alias("bucket"), "at.run", "at.block", "at.blocks", "met")
 
 
 _MEMBER = pa.schema(
-    [("part", pa.int32()), ("bucket", pa.int64()), ("run", pa.int32()), ("block", pa.int32()), ("node", pa.binary()), ("met", pa.binary()), ("shingles", pa.binary())]
+    [("part", pa.int64()), ("bucket", pa.int64()), ("run", pa.int32()), ("block", pa.int32()), ("node", pa.binary()), ("met", pa.binary()), ("shingles", pa.binary())]
 )
 
 
@@ -226,8 +298,10 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = described.filter("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("samples").alias("samples"))
     chunks = Chunks(texts, "doc_id")
     parts = chunks.count
-    members = _buckets(sets).select(chunks.chunk_of("doc_id").alias("chunk"), "doc_id", "node", "bucket", "run", "block", "met", F.pmod("bucket", F.lit(parts)).cast("int").alias("part"))
-    filled = chunks.then(members, _with_shingles, "part int, bucket long, run int, block int, node binary, met binary, shingles binary")
+    # Comparisons of blocks are large enough to come alone.
+    part = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(parts)))
+    members = _buckets(sets, texts).select(chunks.chunk_of("doc_id").alias("chunk"), "doc_id", "node", "bucket", "run", "block", "met", part.alias("part"))
+    filled = chunks.then(members, _with_shingles, "part long, bucket long, run int, block int, node binary, met binary, shingles binary")
     links = filled.groupBy("part").applyInArrow(_compare, "a binary, b binary, links long").checkpoint()
     labels = connected_components(links)
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

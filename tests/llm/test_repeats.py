@@ -111,6 +111,42 @@ def test_links_are_counted_once_over_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found.collect()} == {(0, 289)}
 
 
+def test_pages_that_share_a_form(spark, monkeypatch):
+    # Three fifths of every page are one form text; some pages have a near copy or two.
+    monkeypatch.setattr(similarity_join, "BUCKET_SETS", 20)
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 40)
+    compared = []
+    group = similarity_join._group_by_rare
+    monkeypatch.setattr(similarity_join, "_group_by_rare", lambda *a: compared.append(group(*a).checkpoint()) or compared[-1])
+    form = [f"form{i}" for i in range(120)]
+    texts, copies = [], 0
+    for i in range(1500):
+        own = [f"page{i}n{k}" for k in range(80)]
+        texts.append((10 * i, " ".join(form + own)))
+        for k in range(1, 1 + (i % 5 == 0) + (i % 10 == 0)):
+            copies += 1
+            texts.append((10 * i + k, " ".join([*form, *own[: 20 * k], "changed", *own[20 * k + 1 :]])))
+    found = group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.class_id // 10 == r.doc_id // 10 for r in found)
+    assert sum(r.class_id != r.doc_id for r in found) >= 0.998 * copies
+    expected = {0: 2, 5: 1}
+    assert sum(r.n_links != expected.get(r.doc_id // 10 % 10, 0) for r in found) <= 0.004 * copies
+    # Pages with nothing but the form in common were never compared in full.
+    assert compared and compared[0].count() > 0 and compared[0].filter("size > 3").isEmpty()
+
+
+def test_rarest_shingles_of_similar_sets_meet():
+    rng = random.Random(2)
+    for _ in range(200):
+        base = rng.sample(range(1000), rng.randint(1, 60))
+        other = [*rng.sample(base, len(base) - len(base) // 10), *rng.sample(range(1000, 2000), len(base) // 10)]
+        hashes, starts = np.array(sorted(base) + sorted(other), np.uint64), np.array([0, len(base), 2 * len(base)])
+        counts = (hashes * np.uint64(7)) % np.uint64(11)
+        chosen = similarity_join.rarest(hashes, starts, counts)
+        similar = len(set(base) & set(other)) >= 0.8 * len(set(base) | set(other))
+        assert not similar or set(hashes[: len(base)][chosen[: len(base)]]) & set(hashes[len(base) :][chosen[len(base) :]])
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (100, None)], "a long, b long")
     assert {r.node: r.label for r in connected_components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
