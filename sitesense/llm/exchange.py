@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from sitesense.config import ship_package
 
-# Documents in a chunk on average, and chunks for each part of the hash range.
+# Documents and bytes of text in a chunk on average, at most, and chunks for each part of the hash range.
 CHUNK_DOCUMENTS = 500
+CHUNK_BYTES = 4 << 20
 CHUNKS_PER_PART = 4
 
 # Packed hashes with a number for each, between a chunk and a part.
@@ -58,8 +59,8 @@ def send(chunk: int, keys: np.ndarray, values: np.ndarray, parts: int) -> pa.Tab
     """Messages of one chunk: its keys by part, with a number for each."""
     part = (keys % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    counts = np.bincount(part, minlength=parts)
-    return _messages(np.full(parts, chunk), np.arange(parts), keys[order], values[order], counts)
+    filled, counts = np.unique(part, return_counts=True)
+    return _messages(np.full(len(filled), chunk), filled, keys[order], values[order], counts)
 
 
 def keep_for_later(chunk: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
@@ -70,11 +71,14 @@ def keep_for_later(chunk: int, keys: np.ndarray, values: np.ndarray) -> pa.Table
 class Chunks:
     """Documents in chunks, ready for rounds of questions and replies."""
 
-    def __init__(self, docs: DataFrame, doc_id: str):
+    def __init__(self, docs: DataFrame, doc_id: str, text: str = "text"):
         ship_package(docs.sparkSession)
-        self.count = max(1, -(-docs.count() // CHUNK_DOCUMENTS))
+        size = docs.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")).first()
+        self.count = max(1, -(-size.documents // CHUNK_DOCUMENTS), -(-size.bytes // CHUNK_BYTES))
         self.parts = max(1, self.count // CHUNKS_PER_PART)
-        self.docs = docs.withColumn("chunk", self.chunk_of(doc_id))
+        # Rows without an id are dealt by their text.
+        by_text = F.pmod(F.xxhash64(text), F.lit(self.count)).cast("int")
+        self.docs = docs.withColumn("chunk", F.when(F.col(doc_id).isNull(), by_text).otherwise(self.chunk_of(doc_id)))
 
     def chunk_of(self, doc_id: str) -> Column:
         """The chunk that a document is in."""

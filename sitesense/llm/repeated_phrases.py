@@ -100,10 +100,9 @@ def _windows_of(docs: pa.Table, replies: pa.Table, parts: int) -> pa.Table:
     if not len(docs) or not len(replies):
         return send(0, np.zeros(0, np.uint64), np.zeros(0, np.int64), parts)
     words, row, smallest = _scan(docs)
-    recurring = np.unique(Packed(replies).keys)
-    phrase = window_hashes(words.hash, PHRASE_WORDS)
-    at = np.flatnonzero(recurring[np.minimum(np.searchsorted(recurring, phrase), len(recurring) - 1)] == phrase)
-    at = at[np.unique(phrase[at], return_index=True)[1]]
+    # The words of each recurring phrase, from one place; the automaton finds all others.
+    phrases, place = np.unique(window_hashes(words.hash, PHRASE_WORDS), return_index=True)
+    at = place[np.searchsorted(phrases, np.unique(Packed(replies).keys))]
     starts = _locate(words, words.hash[at[:, None] + np.arange(PHRASE_WORDS)])
     # A window holds the phrase if it starts at most so many words before it.
     before = WINDOW_WORDS - PHRASE_WORDS

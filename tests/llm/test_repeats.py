@@ -8,6 +8,7 @@ import numpy as np
 
 from sitesense.llm import similarity_join
 from sitesense.llm.components import connected_components
+from sitesense.llm.exchange import CHUNK_BYTES, Chunks
 from sitesense.llm.repeated_bytes import remove_repeated_bytes
 from sitesense.llm.repeated_phrases import remove_repeated_passages
 from sitesense.llm.similarity_join import group_near_duplicates, similar_pairs
@@ -147,6 +148,14 @@ def test_rarest_shingles_of_similar_sets_meet():
         assert not similar or set(hashes[: len(base)][chosen[: len(base)]]) & set(hashes[len(base) :][chosen[len(base) :]])
 
 
+def test_chunks_are_bounded_by_bytes_and_spread_rows_without_id(spark):
+    long = spark.range(60).selectExpr("id as doc_id", "repeat('long text ', 100000) as text")
+    sizes = Chunks(long, "doc_id").docs.groupBy("chunk").count().collect()
+    assert len(sizes) > 5 and Chunks(long, "doc_id").count == -(-60 * 1_000_000 // CHUNK_BYTES)
+    unnamed = spark.range(5000).selectExpr("cast(null as long) as doc_id", "concat('text ', id) as text")
+    assert [r["count"] < 700 for r in Chunks(unnamed, "doc_id").docs.groupBy("chunk").count().collect()] == [True] * 10
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (100, None)], "a long, b long")
     assert {r.node: r.label for r in connected_components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
