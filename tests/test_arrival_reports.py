@@ -76,3 +76,13 @@ def test_many_topics_equal_times_and_long_jumps(spark, max_chunk_rows):
         assert [(r.closed_at, r.messages, r.total_size) for r in mine] == [
             (base + dt.timedelta(seconds=tt), c, tot) for tt, c, tot, _ in want
         ]
+
+
+def test_day_chunks_are_processed_many_at_a_time(spark):
+    """The number of Python calls follows the messages, not the number of topics and days."""
+    base = dt.datetime(2026, 2, 10)
+    rows = [("A", f"t{k}", 0, i, base + dt.timedelta(hours=11 * i), 2) for k in range(300) for i in range(20)]
+    reports = arrival_closed_reports(spark.createDataFrame(rows, SCHEMA), tenants(spark))
+    plan = reports._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" not in plan
+    assert reports.count() == 300 * 19
