@@ -9,6 +9,7 @@ micro-batch or a re-delivered message adds nothing.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,14 @@ def touched_values(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
+def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows dealt by the partitions they are written to, so that a partition gets few files.
+
+    Otherwise every task adds a file to every partition. Spark splits large partitions again.
+    """
+    return rows.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else rows
+
+
 def append_new(
     batch: DataFrame, path: str, key: list[str], partition_by: list[str], *, distinct: bool = False
 ) -> None:
@@ -60,13 +69,13 @@ def append_new(
             values = touched_values(batch, col)
             stored = stored.filter(F.col(col).isin(values))
         fresh = batch.join(stored.select(*key, *partition_by), key + partition_by, "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    by_partition(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
