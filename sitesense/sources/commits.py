@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitesense.sources.stores import exists
+from sitesense.sources.stores import by_partition, exists
 
 
 class CommittedTables:
@@ -53,7 +53,7 @@ class Attempt:
         self.written: dict[str, str] = {}
 
     def write(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(os.path.join(self.tables.root, table, self.folder))
+        by_partition(rows, partition_by).write.partitionBy(*partition_by).parquet(os.path.join(self.tables.root, table, self.folder))
         self.written[table] = self.folder
 
     def commit(self, batch: int) -> None:

@@ -6,6 +6,7 @@ import os
 
 from sitesense.config import run_folder
 from sitesense.sources import stores
+from sitesense.sources.commits import CommittedTables
 
 
 def dated(spark):
@@ -24,3 +25,12 @@ def test_a_partition_gets_one_file_and_not_one_from_every_task(spark):
     stores.overwrite_partitions(dated(spark), path, ["day"])
     assert files_per_day(path) == {1}
     assert spark.read.parquet(path).count() == 400
+
+
+def test_tables_that_change_together_get_few_files(spark):
+    tables = CommittedTables(spark, run_folder(spark, "few-committed-files"))
+    attempt = tables.begin()
+    attempt.write("dated", dated(spark), ("day",))
+    attempt.commit(0)
+    assert files_per_day(tables.folders("dated")[0]) == {1}
+    assert tables.read("dated", "id long, day date").count() == 400
