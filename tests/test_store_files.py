@@ -5,6 +5,7 @@ import glob
 import os
 
 from sitesense.config import run_folder
+from sitesense.plans.batch import backfill_lines, csv_backfill
 from sitesense.sources import stores
 from sitesense.sources.commits import CommittedTables
 
@@ -34,3 +35,19 @@ def test_tables_that_change_together_get_few_files(spark):
     attempt.commit(0)
     assert files_per_day(tables.folders("dated")[0]) == {1}
     assert tables.read("dated", "id long, day date").count() == 400
+
+
+def test_several_streams_load_dropped_files_one_at_a_time(spark, tmp_path):
+    # Files made up for the test.
+    files = [(f"landing/A/d/{n}.csv", "A", f"part_id,room\n{n},hall\n{n},attic\n".encode()) for n in range(6)]
+    rows = [(path, tenant, len(content), dt.datetime(2026, 2, 1), content) for path, tenant, content in files]
+    landing = spark.createDataFrame(rows, "path string, tenant string, size_bytes long, modified_at timestamp, content binary")
+    landing.write.parquet(str(tmp_path / "landing_files.parquet"))
+    spark.createDataFrame([("A", 1, 10)], "tenant string, max_files int, max_file_bytes long").write.parquet(str(tmp_path / "tenants.parquet"))
+    loaded = csv_backfill(spark, str(tmp_path), streams=3)
+    columns = ["topic", "source_path", "line_no", "value"]
+    want = backfill_lines(spark, str(tmp_path)).select(*columns)
+    assert sorted(map(tuple, loaded.select(*columns).collect())) == sorted(map(tuple, want.collect()))
+    batches = {os.path.dirname(os.path.dirname(f)) for f in loaded.inputFiles()}
+    assert len(batches) == 6
+    assert len({os.path.dirname(b) for b in batches}) > 1
