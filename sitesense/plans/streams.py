@@ -347,9 +347,12 @@ def results_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["tenant", "window_start", "window_end"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _windowed(V.readings(V.require_fields(df, inp.sensors, inp.lookup)), inp.tenants)
-        updates = SA.recount(rows, os.path.join(root, "rows"), key, F.count("*").alias("events"))
-        SA.publish_updates(updates, os.path.join(root, "topics"), batch_id)
+        rows = _windowed(V.readings(V.require_fields(df, inp.sensors, inp.lookup)), inp.tenants).persist()
+        try:
+            updates = SA.recount(rows, os.path.join(root, "rows"), key, F.count("*").alias("events"))
+            SA.publish_updates(updates, os.path.join(root, "topics"), batch_id)
+        finally:
+            rows.unpersist()
 
     _run_batches(spark, data_dir, root, batch)
     return SA.read_results_feed(spark, os.path.join(root, "topics"))
