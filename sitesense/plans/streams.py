@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitesense.config import BATCH_STORE_PREFIX, STREAM_STORE_PREFIX, run_folder
 from sitesense.operators import validate as V
 from sitesense.operators.joins import lookup_join
-from sitesense.operators.messages import MESSAGE_KEY
+from sitesense.operators.messages import MESSAGE_KEY, may_be_dated
 from sitesense.operators.tenant_code import load_codes
 from sitesense.plans.inputs import Inputs
 from sitesense.sources import stores, topics
@@ -394,7 +394,8 @@ def store_day_rewrite(spark: SparkSession, data_dir: str, day: str = REWRITE_DAY
     paths = SI.IngestPaths(run_folder(spark, "day-rewrite"))
     run_stream_ingest(spark, data_dir, paths)
     for _ in range(2):
-        rows = V.readings(inp.validated()).filter(F.to_date("event_ts") == F.to_date(F.lit(day)))
+        dated = inp.messages().filter(may_be_dated(F.col("value"), day))
+        rows = V.readings(V.require_fields(dated, inp.sensors, inp.lookup)).filter(F.to_date("event_ts") == F.to_date(F.lit(day)))
         rows = rows.select(
             F.concat(F.lit(STREAM_STORE_PREFIX), F.col("tenant")).alias("store"),
             F.to_date("event_ts").alias("event_date"),

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from sitesense.operators.messages import may_be_dated
 from sitesense.plans import streams
 
 READINGS = "tenant string, part_id long, event_ts timestamp, ingest_ts timestamp, topic string, partition int, offset long, room string"
@@ -39,3 +40,10 @@ def test_feed_validates_a_batch_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(streams.V, "require_fields", watched)
     assert streams.results_feed(spark, small_dir).count() > 0
     assert seen.value == sum(sizes)
+
+
+def test_payloads_that_may_hold_a_date(spark):
+    # Payloads made up for the test; the third writes a digit of the date as an escape.
+    texts = ['{"ts_date":"20260210"}', '{"ts_date":"20260211"}', '{"ts_date":"2026021\\u0030"}', "{}"]
+    rows = spark.createDataFrame([(t.encode(),) for t in texts], "value binary")
+    assert [r[0] for r in rows.select(may_be_dated(F.col("value"), "2026-02-10")).collect()] == [True, False, True, False]
