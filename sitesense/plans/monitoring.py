@@ -130,11 +130,12 @@ def lost_message_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "recovery")
     store, written = os.path.join(root, "stores"), os.path.join(root, "receipts")
-    received = decode_events(inp.routed(), extra=("ingest_ts",)).withColumn("store", F.concat(F.lit(STREAM_STORE_PREFIX), F.col("tenant")))
+    received = inp.routed("topic", "partition", "offset", "timestamp", "value").withColumn("store", F.concat(F.lit(STREAM_STORE_PREFIX), F.col("tenant")))
     columns = ["store", "tenant", "topic", "partition", "offset", "ingest_ts", "part_id", "ts_date", "ts_time", "room", "x", "y", "z"]
     receipts = inp.store_receipts.select(*Mo.STORE_KEY)
     for number in range(2):
-        lost = received.join(receipts, Mo.STORE_KEY, "left_anti").select(*columns)
+        # Only what no receipt names is decoded.
+        lost = decode_events(received.join(receipts, Mo.STORE_KEY, "left_anti"), extra=("ingest_ts", "store")).select(*columns)
         stores.append_new(lost, store, MESSAGE_KEY, ["store"], distinct=True)
         kept = spark.read.schema(lost.schema).parquet(store)
         if number == 0:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from sitesense.operators.messages import may_be_dated
-from sitesense.plans import streams
+from sitesense.plans import monitoring, streams
 
 READINGS = "tenant string, part_id long, event_ts timestamp, ingest_ts timestamp, topic string, partition int, offset long, room string"
 
@@ -47,3 +47,17 @@ def test_payloads_that_may_hold_a_date(spark):
     texts = ['{"ts_date":"20260210"}', '{"ts_date":"20260211"}', '{"ts_date":"2026021\\u0030"}', "{}"]
     rows = spark.createDataFrame([(t.encode(),) for t in texts], "value binary")
     assert [r[0] for r in rows.select(may_be_dated(F.col("value"), "2026-02-10")).collect()] == [True, False, True, False]
+
+
+def test_recovery_decodes_lost_messages_only(spark, small_dir, monkeypatch):
+    decode, sizes = monitoring.decode_events, []
+
+    def watched(messages, **kwargs):
+        sizes.append(messages.dropDuplicates(["topic", "partition", "offset"]).count())
+        return decode(messages, **kwargs)
+
+    monkeypatch.setattr(monitoring, "decode_events", watched)
+    found = monitoring.lost_message_recovery(spark, small_dir).count()
+    received = monitoring.Inputs(spark, small_dir).routed().count()
+    assert found <= sizes[0] < received / 2
+    assert sizes[1] == sizes[0] - found
