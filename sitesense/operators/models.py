@@ -180,11 +180,12 @@ def room_demand_forecast(room_readings: DataFrame, rooms: DataFrame, horizon_day
     counts for a tenant when any of its rooms was used; the last day, which may
     still be going on, doesn't.
     """
-    dated = room_readings.withColumn("date", F.to_date("event_ts")).withColumn("dow", F.dayofweek("date"))
+    used = room_readings.groupBy("tenant", "room", F.to_date("event_ts").alias("date"), F.hour("event_ts").alias("hour"))
+    dated = used.agg(F.count("*").alias("visits")).withColumn("dow", F.dayofweek("date")).checkpoint()
     last = F.lit(dated.agg(F.max("date").alias("d")).first()["d"])
     history = dated.filter(F.col("date") < last)
     days = history.groupBy("tenant", "dow").agg(F.count_distinct("date").alias("days"))
-    counts = history.groupBy("tenant", "room", "dow", F.hour("event_ts").alias("hour")).agg(F.count("*").alias("visits"))
+    counts = history.groupBy("tenant", "room", "dow", "hour").agg(F.sum("visits").alias("visits"))
     rate = counts.join(days, ["tenant", "dow"]).withColumn("expected_visits", F.col("visits") / F.col("days")).drop("days")
     grid = (
         rooms.select("tenant", "room").distinct()

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from sitesense.operators import models
 from sitesense.operators.messages import may_be_dated
 from sitesense.plans import monitoring, streams
 
@@ -61,3 +62,12 @@ def test_recovery_decodes_lost_messages_only(spark, small_dir, monkeypatch):
     received = monitoring.Inputs(spark, small_dir).routed().count()
     assert found <= sizes[0] < received / 2
     assert sizes[1] == sizes[0] - found
+
+
+def test_forecast_reads_its_readings_once(spark):
+    seen, readings = spark.sparkContext.accumulator(0), some_readings(spark)
+    rooms = readings.select("tenant", "room").distinct()
+    forecast = models.room_demand_forecast(counted(readings, seen), rooms).collect()
+    # One full day, a Monday, came before the last day: each room had one visitor an hour.
+    assert sum(r.expected_visits for r in forecast) == 48
+    assert seen.value == readings.count()
