@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from sitesense.functions.time import epoch_bucket
 from sitesense.operators.joins import lookup_join
-from sitesense.operators.sequences import PERSON, running_max, running_sum, with_neighbours
+from sitesense.operators.sequences import PERSON, bucket_width, running_max, running_sum, with_neighbours
 from sitesense.operators.validate import require_fields, room_readings
 from sitesense.sources import stores, topics
+from sitesense.sources.tables import spread
 from sitesense.streaming.state import ORDER, STATE_SCHEMA, upsert_latest, version_before
 
 SILENT_AFTER_HOURS = 24
@@ -37,26 +38,32 @@ def room_changes(readings: DataFrame, latest: DataFrame) -> DataFrame:
     """People who come into or leave a room: ``tenant, room, ts, net``, the readings of one instant together.
 
     A person is in the room of the latest reading received so far; ``latest`` holds
-    those received before.
+    those received before. The ordered steps pass over their input several times, so it is kept meanwhile.
     """
-    instants = readings.groupBy(*PERSON, F.col("ingest_ts").alias("ts")).agg(F.max(F.struct(*ORDER, "room")).alias("read"))
-    known = running_max(instants, PERSON, ["ts"], "read", "newest", ts_col="ts")
+    instants = readings.groupBy(*PERSON, F.col("ingest_ts").alias("ts")).agg(F.max(F.struct(*ORDER, "room")).alias("read")).persist()
+    width = bucket_width(instants, PERSON, "ts")
+    known = running_max(instants, PERSON, ["ts"], "read", "newest", ts_col="ts", bucket_seconds=width)
     known = lookup_join(known.drop("read"), latest, PERSON, "left")
-    known = known.withColumn("now", F.greatest("newest", "latest")).select(*PERSON, "ts", "latest", F.col("now.room").alias("room"))
-    moved = with_neighbours(known, PERSON, ["ts"], ["room"], ts_col="ts").withColumn("left", F.coalesce("prev_room", "latest.room"))
+    known = known.withColumn("now", F.greatest("newest", "latest")).select(*PERSON, "ts", "latest", F.col("now.room").alias("room")).persist()
+    moved = with_neighbours(known, PERSON, ["ts"], ["room"], ts_col="ts", bucket_seconds=width).withColumn("left", F.coalesce("prev_room", "latest.room"))
     moved = moved.filter(~F.col("room").eqNullSafe(F.col("left")))
     sides = F.array(F.struct(F.col("room").alias("room"), F.lit(1).alias("net")), F.struct(F.col("left").alias("room"), F.lit(-1).alias("net")))
     changes = moved.select("tenant", "ts", F.inline(sides)).filter(F.col("room").isNotNull())
-    return changes.groupBy(*ROOM, "ts").agg(F.sum("net").cast("long").alias("net"))
+    try:
+        return changes.groupBy(*ROOM, "ts").agg(F.sum("net").cast("long").alias("net")).checkpoint()
+    finally:
+        known.unpersist()
+        instants.unpersist()
 
 
 def crowded(changes: DataFrame, before: DataFrame, rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Alerts that the changes open or close, and every room's state after them."""
     capacity = rooms.groupBy(*ROOM).agg(F.min("capacity").alias("capacity"))
     state = capacity.join(before, ROOM, "left").withColumn("people", F.coalesce("people", F.lit(0)))
-    counted = running_sum(changes, ROOM, ["ts"], "net", "more", ts_col="ts").join(F.broadcast(state), ROOM)
+    width = bucket_width(changes, ROOM, "ts")
+    counted = running_sum(changes, ROOM, ["ts"], "net", "more", ts_col="ts", bucket_seconds=width).join(F.broadcast(state), ROOM)
     counted = counted.withColumn("over", F.col("people") + F.col("more") > F.col("capacity"))
-    turns = with_neighbours(counted, ROOM, ["ts"], ["over"], ts_col="ts")
+    turns = with_neighbours(counted, ROOM, ["ts"], ["over"], ts_col="ts", bucket_seconds=width)
     turns = turns.filter(F.col("over") != F.coalesce("prev_over", F.col("over_since").isNotNull())).select(*ROOM, "ts", "over", "over_since").checkpoint()
     order = Window.partitionBy(*ROOM).orderBy("ts")
     spans = turns.withColumns({"next": F.lead("ts").over(order), "place": F.row_number().over(order)})
@@ -109,12 +116,12 @@ class AlertWatch:
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Find and publish what a micro-batch changes, then keep the state that follows."""
-        checked = require_fields(batch, self.sensors, self.lookup).persist()
+        checked = require_fields(spread(batch), self.sensors, self.lookup).persist()
         try:
             now = batch.agg(F.max("timestamp").alias("now"))
             heard = checked.select("tenant", "topic", "ingest_ts")
             quiet, last = silent(heard, self._before("topics", TOPICS_SCHEMA, batch_id), now)
-            changes = room_changes(room_readings(checked), self._before("people", STATE_SCHEMA, batch_id)).checkpoint()
+            changes = room_changes(room_readings(checked), self._before("people", STATE_SCHEMA, batch_id))
             full, counts = crowded(changes, self._before("rooms", ROOMS_SCHEMA, batch_id), self.rooms)
             self.publish(full.unionByName(quiet), batch_id)
             self._keep("topics", last, batch_id)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from sitesense.operators import models
 from sitesense.operators.messages import may_be_dated
 from sitesense.plans import monitoring, streams
+from sitesense.streaming.alerts import room_changes
+from sitesense.streaming.state import STATE_SCHEMA
 
 READINGS = "tenant string, part_id long, event_ts timestamp, ingest_ts timestamp, topic string, partition int, offset long, room string"
 
@@ -71,3 +73,11 @@ def test_forecast_reads_its_readings_once(spark):
     # One full day, a Monday, came before the last day: each room had one visitor an hour.
     assert sum(r.expected_visits for r in forecast) == 48
     assert seen.value == readings.count()
+
+
+def test_room_changes_read_their_input_once(spark):
+    seen, readings = spark.sparkContext.accumulator(0), some_readings(spark)
+    changes = room_changes(counted(readings, seen), spark.createDataFrame([], STATE_SCHEMA))
+    # Both people enter a room at first; from then on they swap, which changes no headcount.
+    assert sorted((r.room, r.net) for r in changes.collect() if r.net) == [("den", 1), ("hall", 1)]
+    assert seen.value == readings.count()
