@@ -61,3 +61,11 @@ def test_decoded_members(spark, text, part_id, room, x):
     df = spark.createDataFrame([(text.encode("utf-8"),)], "value binary")
     row = decoded_columns(with_payload(df)).select("part_id", "room", "x").first()
     assert (row["part_id"], row["room"], row["x"]) == (part_id, room, x)
+
+
+def test_members_by_name_keep_their_types(spark):
+    df = spark.createDataFrame([('{"a": "1", "A": 1, "c": null}',)], "text string")
+    found = df.select(J.members_by_name(J.parse(F.col("text")), ["A", "a", "b", "c"]).alias("m"))
+    assert tuple(found.select(*[F.schema_of_variant(f"m.{name}") for name in ("b", "c")]).first()) == (None, "VOID")
+    # Names that differ in case only are different members.
+    assert found.select(F.to_json("m")).first()[0] == '{"A":1,"a":"1","c":null}'
