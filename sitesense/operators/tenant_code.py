@@ -1,10 +1,12 @@
 """Run the code that tenants supply on their own readings.
 
 A tenant's code is a Python file with a function ``transform``, which takes an Arrow
-batch of the tenant's readings and returns a text for each. It runs inside the tasks
-that hold the readings, in a process of its own: code that raises an error, ends its
-process, never returns or changes global state harms neither other readings nor other
-tenants. When a batch fails, its halves are tried, down to the readings that fail alone.
+batch of the tenant's readings and returns a text for each, or in a list an exception for
+a reading that it can't handle. It runs inside the tasks that hold the readings, in a
+process of its own: code that raises an error, ends its process, never returns or changes
+global state harms neither other readings nor other tenants. When a whole batch fails, its
+halves are tried, down to the readings that fail alone. That takes many calls where many
+readings fail, so code that expects failures does better to return them.
 """
 
 from __future__ import annotations
@@ -32,34 +34,46 @@ def load_codes(folder: str | Path) -> dict[str, str]:
     return {file.stem: file.read_text() for file in sorted(Path(folder).glob("*.py")) if file.stem != "__init__"}
 
 
-def _texts(result: object, count: int) -> list[str]:
+def _described(error: BaseException) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _outcomes(result: object, count: int) -> list[tuple[str | None, str | None]]:
+    """Text or error of each reading, from what the code returned."""
+    errors = {i: _described(r) for i, r in enumerate(result) if isinstance(r, Exception)} if isinstance(result, list) else {}
+    if errors:
+        result = [None if i in errors else r for i, r in enumerate(result)]
     texts = (result if isinstance(result, (pa.Array, pa.ChunkedArray)) else pa.array(result)).cast(pa.string()).to_pylist()
     if len(texts) != count:
         raise ValueError(f"returned {len(texts)} texts for {count} readings")
-    if None in texts:
-        raise ValueError("returned no text for a reading")
-    return texts
+    missing = "ValueError: returned no text for a reading"
+    return [(text, errors.get(i, missing) if text is None else None) for i, text in enumerate(texts)]
 
 
 def _serve(pipe: Connection, source: str) -> None:
-    """Answer batches with texts or an error, for as long as the pipe is open."""
+    """Answer ranges of batches with the outcome of each reading or an error, for as long as the pipe is open.
+
+    A batch comes with the first question about it only.
+    """
     problem, transform = None, None
     try:
         namespace: dict = {}
         exec(compile(source, "tenant code", "exec"), namespace)
         transform = namespace["transform"]
     except BaseException as error:
-        problem = f"{type(error).__name__}: {error}"
+        problem = _described(error)
     pipe.send("ready")
     while True:
-        with pa.ipc.open_stream(pipe.recv_bytes()) as stream:
-            batch = stream.read_next_batch()
+        sent, start, count = pipe.recv()
+        if sent is not None:
+            with pa.ipc.open_stream(sent) as stream:
+                batch = stream.read_next_batch()
         answer = (None, problem)
         if problem is None:
             try:
-                answer = (_texts(transform(batch), batch.num_rows), None)
+                answer = (_outcomes(transform(batch.slice(start, count)), count), None)
             except BaseException as error:
-                answer = (None, f"{type(error).__name__}: {error}")
+                answer = (None, _described(error))
         pipe.send(answer)
 
 
@@ -69,13 +83,15 @@ class CodeProcess:
     def __init__(self, source: str, seconds: float = CALL_SECONDS):
         self.source, self.seconds = source, seconds
         self.process, self.starts = None, 0
+        # The batch that the process holds.
+        self.held: pa.RecordBatch | None = None
 
     def _wait(self) -> object:
         if not self.pipe.poll(self.seconds):
             raise TimeoutError(f"no answer within {self.seconds:g} seconds")
         return self.pipe.recv()
 
-    def _ask(self, batch: pa.RecordBatch) -> tuple[list[str] | None, str | None]:
+    def _ask(self, batch: pa.RecordBatch, start: int, count: int) -> tuple[list[tuple[str | None, str | None]] | None, str | None]:
         if self.process is None and self.starts > MAX_RESTARTS:
             return None, f"not run: the code broke down {self.starts} times before"
         try:
@@ -87,33 +103,38 @@ class CodeProcess:
                 self.process.start()
                 theirs.close()
                 self._wait()
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as stream:
-                stream.write_batch(batch)
-            self.pipe.send_bytes(sink.getvalue())
+            sent = None
+            if self.held is not batch:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema) as stream:
+                    stream.write_batch(batch)
+                sent = sink.getvalue().to_pybytes()
+            self.pipe.send((sent, start, count))
+            self.held = batch
             return self._wait()
         except (EOFError, OSError) as error:
             self.close()
             return None, str(error) if isinstance(error, TimeoutError) else "the code ended its process"
 
-    def run(self, batch: pa.RecordBatch) -> Iterator[tuple[str | None, str | None]]:
-        """Text or error of each reading, in order."""
-        texts, error = self._ask(batch)
-        if texts is not None:
-            yield from ((text, None) for text in texts)
-        elif batch.num_rows == 1 or (self.process is None and self.starts > MAX_RESTARTS):
-            yield from ((None, error) for _ in range(batch.num_rows))
+    def run(self, batch: pa.RecordBatch, start: int = 0, count: int | None = None) -> Iterator[tuple[str | None, str | None]]:
+        """Text or error of each reading, in order; of ``count`` readings from ``start`` when given."""
+        count = batch.num_rows if count is None else count
+        outcomes, error = self._ask(batch, start, count)
+        if outcomes is not None:
+            yield from outcomes
+        elif count == 1 or (self.process is None and self.starts > MAX_RESTARTS):
+            yield from ((None, error) for _ in range(count))
         else:
-            half = batch.num_rows // 2
-            yield from self.run(batch.slice(0, half))
-            yield from self.run(batch.slice(half))
+            half = count // 2
+            yield from self.run(batch, start, half)
+            yield from self.run(batch, start + half, count - half)
 
     def close(self) -> None:
         if self.process is not None:
             self.process.kill()
             self.process.join()
             self.pipe.close()
-            self.process = None
+            self.process = self.held = None
 
 
 def run_tenant_code(readings: DataFrame, codes: dict[str, str], seconds: float = CALL_SECONDS) -> DataFrame:

@@ -42,6 +42,14 @@ def test_broken_code_fails_all_readings_of_its_tenant_only(readings):
     assert {(r[0], r[3]) for r in found} == {("one", "SyntaxError"), ("two", "ValueError"), (None, None), ("three", None)}
 
 
+def test_failing_readings_take_one_call():
+    calls = "calls = 0\ndef transform(readings):\n    global calls\n    calls += 1\n    return [{'a': str(calls), 'b': None}.get(r, KeyError(r)) for r in readings['room'].to_pylist()]"
+    code = tenant_code.CodeProcess(calls)
+    batch = pa.RecordBatch.from_pydict({"room": ["a", "c", "b", "a"]})
+    assert list(code.run(batch)) == [("1", None), (None, "KeyError: 'c'"), (None, "ValueError: returned no text for a reading"), ("1", None)]
+    code.close()
+
+
 def test_code_that_ends_or_blocks_its_process(monkeypatch):
     code = tenant_code.CodeProcess(DEADLY, seconds=2)
     batch = lambda rooms: pa.RecordBatch.from_pydict({"room": rooms})
