@@ -252,19 +252,20 @@ def space_use(room_readings: DataFrame, rooms: DataFrame, first: str, last: str)
 
 
 def sensor_silence(readings: DataFrame, gap_seconds: int, as_of: str) -> DataFrame:
-    """Periods longer than ``gap_seconds`` without a valid reading per topic, up to ``as_of``."""
-    order = ["event_ts", "ingest_ts", "partition", "offset"]
-    df = with_neighbours(readings.select("tenant", "topic", *order), ["tenant", "topic"], order, ["event_ts"])
-    gaps = df.filter(F.col("next_event_ts").isNotNull()).select(
-        "tenant", "topic", F.col("event_ts").alias("silent_from"), F.col("next_event_ts").alias("silent_until")
-    )
-    gaps = gaps.filter(F.unix_micros("silent_until") - F.unix_micros("silent_from") > gap_seconds * 1_000_000)
-    as_of_ts = F.to_timestamp(F.lit(as_of))
-    last = readings.groupBy("tenant", "topic").agg(F.max("event_ts").alias("silent_from"))
-    tail = last.select("tenant", "topic", "silent_from", as_of_ts.alias("silent_until")).filter(
-        F.unix_micros("silent_until") - F.unix_micros("silent_from") > gap_seconds * 1_000_000
+    """Periods longer than ``gap_seconds`` without a valid reading per topic, up to ``as_of``.
+
+    Event times are whole seconds, so readings of one time bucket no wider than the gap are
+    never that far apart: the first and last of each bucket show every silence.
+    """
+    topic = ["tenant", "topic"]
+    width = min(ORDER_BUCKET_SECONDS, max(1, gap_seconds))
+    heard = readings.groupBy(*topic, epoch_bucket(F.col("event_ts"), width).alias(_B)).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("silent_from")
     )
-    out = gaps.unionByName(tail)
+    # After the last reading the silence lasts until now.
+    until = F.lead("first", 1).over(Window.partitionBy(*topic).orderBy(_B))
+    spans = heard.select(*topic, "silent_from", F.coalesce(until, F.to_timestamp(F.lit(as_of))).alias("silent_until"))
+    out = spans.filter(F.unix_micros("silent_until") - F.unix_micros("silent_from") > gap_seconds * 1_000_000)
     return out.withColumn("silent_seconds", (F.unix_seconds("silent_until") - F.unix_seconds("silent_from")).cast("long"))
 
 

@@ -127,3 +127,11 @@ def test_sensor_silence_gaps_and_tail(spark):
         (t0 + dt.timedelta(hours=1), gap_end, 29 * 3600),
         (tail_from, as_of, int((as_of - tail_from).total_seconds())),
     ]
+
+
+def test_sensor_silence_needs_no_pass_of_its_own_over_readings(spark):
+    df = readings(spark, [("A", 1, at(9, 0), "hall"), ("A", 1, at(9, 5), "hall"), ("A", 1, at(9, 20), "hall"), ("A", 1, at(11, 0), "hall")])
+    spark.sparkContext.setJobGroup("silence", "plan only")
+    found = S.sensor_silence(df, 600, "2026-02-10 11:10:00")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("silence")
+    assert sorted((r.silent_from, r.silent_until, r.silent_seconds) for r in found.collect()) == [(at(9, 5), at(9, 20), 900), (at(9, 20), at(11, 0), 6000)]
