@@ -50,25 +50,28 @@ def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else rows
 
 
+def not_stored(batch: DataFrame, path: str, key: list[str], partition_by: list[str]) -> DataFrame:
+    """Rows of a batch whose key is not stored yet; only partitions whose values occur in the batch are read."""
+    spark = batch.sparkSession
+    if not exists(spark, path):
+        return batch
+    # Read with the batch's schema so partition values keep their types (topic "007" stays text).
+    stored = spark.read.schema(batch.schema).parquet(path)
+    for col in partition_by:
+        stored = stored.filter(F.col(col).isin(touched_values(batch, col)))
+    return batch.join(stored.select(*key, *partition_by), key + partition_by, "left_anti")
+
+
 def append_new(
     batch: DataFrame, path: str, key: list[str], partition_by: list[str], *, distinct: bool = False
 ) -> None:
-    """Append rows whose key is not stored yet.
+    """Append rows whose key is not stored yet (see ``not_stored``).
 
-    Only the store partitions whose values occur in the batch are read. The
-    batch is de-duplicated on the key unless ``distinct`` says it already is.
+    The batch is de-duplicated on the key unless ``distinct`` says it already is.
     """
-    spark = batch.sparkSession
     if not distinct:
         batch = batch.dropDuplicates(key)
-    fresh = batch
-    if exists(spark, path):
-        # Read with the batch's schema so partition values keep their types (topic "007" stays text).
-        stored = spark.read.schema(batch.schema).parquet(path)
-        for col in partition_by:
-            values = touched_values(batch, col)
-            stored = stored.filter(F.col(col).isin(values))
-        fresh = batch.join(stored.select(*key, *partition_by), key + partition_by, "left_anti")
+    fresh = not_stored(batch, path, key, partition_by)
     by_partition(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesense.operators import analytics as A
 from sitesense.operators import models, sequences
+from sitesense.operators.messages import deal
 from sitesense.plans import location, messages, monitoring
 
 READING = "tenant string, part_id long, event_ts timestamp, ingest_ts timestamp, topic string, partition int, offset long, room string"
@@ -77,6 +78,14 @@ def test_stream_is_dealt_evenly(spark, small_dir):
     assert {(r.topic, r.offset, r.tenant) for r in one} == {(r.topic, r.offset, r.tenant) for r in routed.collect()}
 
 
+def test_tasks_that_messages_are_dealt_to_do_not_sort_them(spark):
+    sent = spark.range(1000).selectExpr("'t' as topic", "0 as partition", "id as offset").dropDuplicates(["topic", "partition", "offset"])
+    dealt = deal(sent, 4)
+    handled = dealt._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[0]
+    assert "Sort" not in handled and "Aggregate" not in handled
+    assert {r.part for r in dealt.collect()} == {0, 1, 2, 3}
+
+
 def test_keyed_topics_name_one_person(spark, small_dir):
     back = messages.keyed_split_topics(spark, small_dir)
     assert back.count() == messages.keyed_split(spark, small_dir).count() > 0
