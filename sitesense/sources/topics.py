@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesense.sources.stores import is_folder
+from sitesense.sources.stores import by_partition, is_folder
 from sitesense.sources.tables import MESSAGE_SCHEMA, table_path
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -79,7 +79,7 @@ def as_messages(df: DataFrame, topic: F.Column, value: F.Column, key: F.Column |
 
 def publish(messages: DataFrame, path: str, partition_by: Sequence[str] = ("topic",)) -> None:
     """Append messages to a topic folder, one sub-folder per topic."""
-    messages.write.mode("append").partitionBy(*partition_by).parquet(path)
+    by_partition(messages, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def publish_log(messages: DataFrame, path: str, files: int) -> None:

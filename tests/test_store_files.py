@@ -6,7 +6,8 @@ import os
 
 from sitesense.config import run_folder
 from sitesense.plans.batch import backfill_lines, csv_backfill
-from sitesense.sources import stores
+from sitesense.plans import messages
+from sitesense.sources import stores, topics
 from sitesense.sources.commits import CommittedTables
 
 
@@ -51,3 +52,18 @@ def test_several_streams_load_dropped_files_one_at_a_time(spark, tmp_path):
     batches = {os.path.dirname(os.path.dirname(f)) for f in loaded.inputFiles()}
     assert len(batches) == 6
     assert len({os.path.dirname(b) for b in batches}) > 1
+
+
+def test_a_published_topic_gets_one_file_and_not_one_from_every_task(spark):
+    path = run_folder(spark, "few-topic-files")
+    topics.publish(dated(spark), path, ["day"])
+    assert files_per_day(path) == {1}
+
+
+def test_topics_of_people_get_one_file_a_folder(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = messages.keyed_split(spark, small_dir).inputFiles()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({os.path.dirname(file) for file in files}) == len(files)
