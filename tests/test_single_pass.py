@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from sitesense.operators import models
-from sitesense.operators.messages import may_be_dated
+from sitesense.operators.messages import distinct_messages, may_be_dated
 from sitesense.plans import monitoring, streams
 from sitesense.streaming.alerts import room_changes
 from sitesense.streaming.state import STATE_SCHEMA
@@ -81,3 +81,11 @@ def test_room_changes_read_their_input_once(spark):
     # Both people enter a room at first; from then on they swap, which changes no headcount.
     assert sorted((r.room, r.net) for r in changes.collect() if r.net) == [("den", 1), ("hall", 1)]
     assert seen.value == readings.count()
+
+
+def test_messages_are_not_sorted_before_they_are_dealt(spark):
+    rows = spark.createDataFrame([("1", 0, 5, "a"), ("1", 0, 5, "a"), ("1", 0, 6, "b")], "topic string, partition int, offset long, room string")
+    once = distinct_messages(rows)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning")
+    assert sorted(r.room for r in once.collect()) == ["a", "b"]
