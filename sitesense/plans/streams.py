@@ -302,7 +302,8 @@ def _keep_counts(
         readings = V.readings(V.require_fields(df, inp.sensors, inp.lookup))
         rows = rows_of(readings, inp.tenants).persist()
         try:
-            updates = SA.recount(rows, os.path.join(root, "rows"), key, count)
+            # The merge goes over the counts several times.
+            updates = SA.recount(rows, os.path.join(root, "rows"), key, count).checkpoint()
             SA.merge_keyed(spark, updates, table, key, ["day"])
         finally:
             rows.unpersist()

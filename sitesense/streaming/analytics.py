@@ -30,12 +30,12 @@ def window_counts(readings: DataFrame, tenants: DataFrame) -> DataFrame:
 def recount(batch: DataFrame, path: str, key: list[str], count: Column) -> DataFrame:
     """Store a batch's new rows and count the keys that it touches again, over all rows stored.
 
-    ``batch`` has the message identity, the ``key`` columns and ``day``, a date
-    that the key determines. Only the days that the batch touches are read. A
+    ``batch`` holds each message once, with its identity, the ``key`` columns and
+    ``day``, a date that the key determines. Only the days that the batch touches are read. A
     message counts once however late or often it comes, so neither the order of
     batches nor a repeated batch changes the result.
     """
-    stores.append_new(batch, path, MESSAGE_KEY, ["day"])
+    stores.append_new(batch, path, MESSAGE_KEY, ["day"], distinct=True)
     days = stores.touched_values(batch, "day")
     stored = batch.sparkSession.read.schema(batch.schema).parquet(path).filter(F.col("day").isin(days))
     return stored.join(batch.select(*key).distinct(), key, "left_semi").groupBy("day", *key).agg(count)
