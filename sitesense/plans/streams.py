@@ -228,7 +228,7 @@ def stream_analytics(
             seen = v.groupBy("tenant").agg(F.max("ingest_ts").alias("t"))
             _keep_max(spark, seen, latest, batch_id)
             good = V.readings(v).withColumn("ingest_date", F.to_date("ingest_ts"))
-            stores.append_new(good.select(*STREAM_COLUMNS, "ingest_date"), store, MESSAGE_KEY, ["tenant", "ingest_date"])
+            stores.append_new(good.select(*STREAM_COLUMNS, "ingest_date"), store, MESSAGE_KEY, ["tenant", "ingest_date"], distinct=True)
             window = _window_rows(spark, store, latest, tenant_cfg)
             order = Window.partitionBy("tenant").orderBy("ingest_ts", "topic", "partition", "offset")
             first = window.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PREVIEW_ROWS)
