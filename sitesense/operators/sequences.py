@@ -80,13 +80,12 @@ def with_neighbours(
         F.lead(_B).over(w).alias("_next_b"),
     )
     # The first row of a bucket closes the previous bucket; the last row opens the next one.
-    closing = edges.filter(F.col("_prev_b").isNotNull()).select(
-        *keys, F.col("_prev_b").alias(_B), *[F.col(f"_first.{c}").alias(c) for c in fields]
+    across = F.array(
+        F.struct(F.col("_prev_b").alias(_B), F.col("_first").alias("_row")), F.struct(F.col("_next_b").alias(_B), F.col("_last").alias("_row"))
     )
-    opening = edges.filter(F.col("_next_b").isNotNull()).select(
-        *keys, F.col("_next_b").alias(_B), *[F.col(f"_last.{c}").alias(c) for c in fields]
+    sentinels = edges.select(*keys, F.inline(across)).filter(F.col(_B).isNotNull()).select(
+        *keys, _B, *[F.col(f"_row.{c}").alias(c) for c in fields if c not in keys], F.lit(True).alias(_S)
     )
-    sentinels = closing.unionByName(opening).withColumn(_S, F.lit(True))
     rows = df.withColumn(_S, F.lit(False))
     both = rows.unionByName(sentinels, allowMissingColumns=True)
     wb = Window.partitionBy(*keys, _B).orderBy(*order)
@@ -187,11 +186,12 @@ def room_transitions(room_readings: DataFrame) -> DataFrame:
 
 def room_occupancy(room_readings: DataFrame) -> DataFrame:
     """People in each room at every instant a stay in it opens or exits."""
-    s = stays(room_readings)
-    entries = s.select("tenant", "room", F.col("event_ts").alias("ts"), F.lit(1).alias("delta"))
-    exits = s.filter(F.col("left_ts").isNotNull()).select("tenant", "room", F.col("left_ts").alias("ts"), F.lit(-1).alias("delta"))
+    sides = F.array(
+        F.struct(F.col("event_ts").alias("ts"), F.lit(1).alias("delta")), F.struct(F.col("left_ts").alias("ts"), F.lit(-1).alias("delta"))
+    )
+    changes = stays(room_readings).select("tenant", "room", F.inline(sides)).filter(F.col("ts").isNotNull())
     # One row a second at most, so an hour of a room stays small however busy it is.
-    net = entries.unionByName(exits).groupBy("tenant", "room", "ts").agg(F.sum("delta").cast("long").alias("net"))
+    net = changes.groupBy("tenant", "room", "ts").agg(F.sum("delta").cast("long").alias("net"))
     occ = running_sum(net, ["tenant", "room"], ["ts"], "net", "people", ts_col="ts", bucket_seconds=ORDER_BUCKET_SECONDS)
     return occ.select("tenant", "room", "ts", "people")
 

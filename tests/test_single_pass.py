@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from sitesense.operators import models
+from sitesense.operators import models, sequences
 from sitesense.operators.messages import distinct_messages, may_be_dated
 from sitesense.plans import monitoring, streams
 from sitesense.streaming.alerts import room_changes
@@ -83,6 +83,15 @@ def test_room_changes_read_their_input_once(spark):
     assert seen.value == readings.count()
 
 
+def test_occupancy_finds_entries_and_exits_together(spark):
+    seen, readings = spark.sparkContext.accumulator(0), some_readings(spark)
+    occupancy = sequences.room_occupancy(counted(readings, seen)).collect()
+    # Both people change rooms every hour, so each room always has one of them.
+    assert len(occupancy) == 96 and {r.people for r in occupancy} == {1}
+    # Once for the width of time buckets, then at most twice for the edges of buckets and the rows between them.
+    assert seen.value <= 5 * readings.count(), seen.value / readings.count()
+
+
 def test_messages_are_not_sorted_before_they_are_dealt(spark):
     rows = spark.createDataFrame([("1", 0, 5, "a"), ("1", 0, 5, "a"), ("1", 0, 6, "b")], "topic string, partition int, offset long, room string")
     once = distinct_messages(rows)
