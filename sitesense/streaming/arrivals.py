@@ -25,11 +25,20 @@ def follow_topic(key: tuple[str, str, int], frames: Iterator[pd.DataFrame], stat
     tenant, topic, period = key[0], key[1], int(key[2])
     start, pending, total, reports, partitions, offsets = state.get if state.exists else (None, 0, 0, 0, [], [])
     seen = dict(zip(partitions, offsets))
-    new = pd.concat(frames).drop_duplicates(["partition", "offset"])
-    new = new[new["offset"] > new["partition"].map(seen).fillna(-1)].sort_values(["ingest_us", "partition", "offset"])
-    if new.empty:
+    # Most topics bring few messages at a time, for which plain arrays cost far less than data frames.
+    parts = [[frame[column].to_numpy() for column in ("partition", "offset", "ingest_us", "n_fields")] for frame in frames]
+    columns = np.array([np.concatenate(column) for column in zip(*parts)], dtype="int64")
+    columns = columns[:, np.lexsort((columns[1], columns[0]))]
+    is_copy = np.append(False, (np.diff(columns[:2]) == 0).all(axis=0))
+    known, place = np.unique(columns[0], return_inverse=True)
+    last_read = np.array([seen.get(partition, -1) for partition in known.tolist()])
+    new = columns[:, ~is_copy & (columns[1] > last_read[place])]
+    if not new.size:
         return
-    times, sizes = new["ingest_us"].to_numpy(), total + new["n_fields"].to_numpy().cumsum()
+    # What is left is in order of partition and offset, which a stable sort keeps among equal times.
+    seen |= dict(zip(new[0].tolist(), new[1].tolist()))
+    new = new[:, np.argsort(new[2], kind="stable")]
+    times, sizes = new[2], total + new[3].cumsum()
     start = int(times[0]) if start is None else start
     closes, done = [], 0
     while (at := int(np.searchsorted(times, start + period * 1_000_000))) < len(times):
@@ -38,7 +47,6 @@ def follow_topic(key: tuple[str, str, int], frames: Iterator[pd.DataFrame], stat
         messages, reports = pending + at + 1 - done, reports + 1
         closes.append((tenant, topic, reports, int(times[at]), messages, int(sizes[at]), period / messages))
         start, pending, done = int(times[at]), 0, at + 1
-    seen |= new.groupby("partition")["offset"].max().to_dict()
     state.update((start, pending + len(times) - done, int(sizes[-1]), reports, list(map(int, seen)), list(map(int, seen.values()))))
     yield pd.DataFrame(closes, columns=[field.split()[0] for field in REPORT_SCHEMA.split(", ")])
 
